@@ -210,3 +210,20 @@ FROM rep
 """
 
 QUALITY_GATE_REPORT_SQL = "WITH " + _GATE_FLAGS.replace("{flagged}", flagged_cte())
+
+_REPAIRED = f"""
+  SELECT coalesce(parsed, TIMESTAMP '2022-11-23 00:00:00') AS time, parsed IS NOT NULL AS time_is_valid,
+         value, field, robot_id, run_key,
+         coalesce(sensor_type, CASE WHEN field IN ('x', 'y', 'z') THEN 'encoder'
+                                    WHEN field IN ('fx', 'fy', 'fz') THEN 'load_cell' END) AS sensor_type,
+         is_valid_range
+  FROM (SELECT f.*, f.time AS parsed FROM ({flagged_cte()}) f)"""
+
+CLEAN_READINGS_REPAIRED_SQL = f"""
+SELECT time, value, field, robot_id, {_RUN} AS run_uuid, sensor_type, time_is_valid, is_valid_range
+FROM ({_REPAIRED})
+WHERE value IS NOT NULL AND NOT isnan(value) AND field IS NOT NULL AND robot_id IS NOT NULL
+  AND run_key IS NOT NULL AND sensor_type IS NOT NULL AND is_valid_range
+  AND robot_id IN (1, 2) AND field IN ('x', 'y', 'z', 'fx', 'fy', 'fz')
+  AND sensor_type IN ('encoder', 'load_cell')
+"""
