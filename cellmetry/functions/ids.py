@@ -27,14 +27,38 @@ def _round_significant(dec: Column, ndigits: Column, p: int) -> Column:
     return (F.round(dec / scale, 0) * scale).cast("decimal(38,0)")
 
 
-def render_run_id(d: Column) -> Column:
+def _java_digits(d: Column) -> Column:
+    """Digits of the JVM's own double-to-text conversion, expanded without exponent."""
+    s = F.abs(d).cast("string")
+    mant = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).cast("int")
+    whole = F.substring_index(mant, ".", 1)
+    frac = F.regexp_replace(F.substring_index(mant, ".", -1), "0+$", "")
+    expanded = F.concat(whole, frac, F.repeat(F.lit("0"), exp - F.length(frac)))
+    plain = F.round(F.abs(d)).cast("decimal(38,0)").cast("string")
+    return F.when(s.contains("E") & (exp >= F.length(frac)), expanded).otherwise(plain)
+
+
+def render_run_id(d: Column, style: str = "shortest") -> Column:
     """Shortest round-trip decimal digits of a float id, zero-padded, no exponent.
 
     ``1.2405186538561671e19`` becomes ``'12405186538561671000'``: the fewest
     significant digits (15, 16 or 17) that read back to the same double,
     followed by zeros. Distinct doubles give distinct texts. Null, NaN and
     infinite ids give null; a fractional id is rounded half up first.
+
+    ``style="java"`` instead expands the JVM's double-to-text digits, which on
+    some JDKs carry a 17th digit that is not needed to round-trip
+    (``7.5822930809914696e18`` gives ``'7582293080991469600'`` rather than
+    ``'7582293080991470000'``); use it to match ids published by jobs that
+    formatted ids with ``%.0f`` on such a JVM.
     """
+    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(3.8e25))
+    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+    if style == "java":
+        return F.when(finite, F.concat(sign, _java_digits(d)))
+    if style != "shortest":
+        raise ValueError("style must be 'shortest' or 'java'")
     dec = _exact_integer(d)
     nd = F.length(dec.cast("string"))
     a = F.round(F.abs(d))
@@ -43,6 +67,4 @@ def render_run_id(d: Column) -> Column:
         r = _round_significant(dec, nd, p)
         candidates.append(F.when(r.cast("double") == a, r))
     digits = F.coalesce(*candidates, dec).cast("string")
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(3.8e25))
     return F.when(finite, F.concat(sign, digits))

@@ -24,16 +24,20 @@ class QualityGateError(ValueError):
 # ---------------------------------------------------------------- casts and schema
 
 def cast_readings(raw: DataFrame, render: bool = True) -> DataFrame:
-    """Cast raw columns to the cleaning contract: text, double, text, int, run id, text."""
-    run = render_run_id(F.col("run_uuid")) if render else F.col("run_uuid")
-    return raw.select(
-        F.col("time").cast("string").alias("time"),
-        F.col("value").cast("double").alias("value"),
-        F.col("field").cast("string").alias("field"),
-        F.col("robot_id").try_cast("int").alias("robot_id"),
-        run.alias("run_uuid"),
-        F.col("sensor_type").cast("string").alias("sensor_type"),
-    )
+    """Cast raw columns to the cleaning contract: text, double, text, int, run id, text.
+
+    Columns keep their input order and any extra column passes through
+    unchanged, so the schema check sees the input's real shape.
+    """
+    casts = {
+        "time": F.col("time").cast("string"),
+        "value": F.col("value").cast("double"),
+        "field": F.col("field").cast("string"),
+        "robot_id": F.col("robot_id").try_cast("int"),
+        "run_uuid": render_run_id(F.col("run_uuid")) if render else F.col("run_uuid"),
+        "sensor_type": F.col("sensor_type").cast("string"),
+    }
+    return raw.select(*[casts[c].alias(c) if c in casts else F.col(c) for c in raw.columns])
 
 
 def schema_report_rows(schema: T.StructType, expected: T.StructType = CAST_SCHEMA) -> list:
