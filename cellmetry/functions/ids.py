@@ -21,10 +21,12 @@ def _exact_integer(d: Column) -> Column:
             + lo.cast("long").cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
-def _round_significant(dec: Column, ndigits: Column, p: int) -> Column:
-    """Round a non-negative integer decimal to ``p`` significant digits (half up)."""
-    scale = F.pow(F.lit(10.0), F.greatest(ndigits - F.lit(p), F.lit(0))).cast("decimal(38,0)")
-    return (F.round(dec / scale, 0) * scale).cast("decimal(38,0)")
+def _rounded_text(digits: Column, ndigits: Column, p: int) -> Column:
+    """Integer text of the exact digits rounded half up to ``p`` significant digits (same magnitude)."""
+    head = F.substring(digits, 1, p).cast("long")
+    up = (F.substring(digits, p + 1, 1) >= F.lit("5")).cast("long")
+    zeros = F.repeat(F.lit("0"), F.greatest(ndigits - F.lit(p), F.lit(0)))
+    return F.when(ndigits <= p, digits).otherwise(F.concat((head + up).cast("string"), zeros))
 
 
 def _java_digits(d: Column) -> Column:
@@ -59,12 +61,37 @@ def render_run_id(d: Column, style: str = "shortest") -> Column:
         return F.when(finite, F.concat(sign, _java_digits(d)))
     if style != "shortest":
         raise ValueError("style must be 'shortest' or 'java'")
-    dec = _exact_integer(d)
-    nd = F.length(dec.cast("string"))
+    return F.when(finite, F.concat(sign, shortest_from_digits(d, exact_digits(d))))
+
+
+def exact_digits(d: Column) -> Column:
+    """Decimal digits of the exact integer value of round(|d|)."""
+    a = F.round(F.abs(d))
+    return F.when(a < F.lit(9.2e18), a.cast("long").cast("string")) \
+            .otherwise(_exact_integer(d).cast("string"))
+
+
+def shortest_from_digits(d: Column, digits: Column) -> Column:
+    """Shortest round-trip text of ``d`` given its exact integer digits (a cheap column reference)."""
+    nd = F.length(digits)
     a = F.round(F.abs(d))
     candidates = []
-    for p in (15, 16, 17):
-        r = _round_significant(dec, nd, p)
+    for p in (15, 16):
+        r = _rounded_text(digits, nd, p)
         candidates.append(F.when(r.cast("double") == a, r))
-    digits = F.coalesce(*candidates, dec).cast("string")
-    return F.when(finite, F.concat(sign, digits))
+    return F.coalesce(*candidates, _rounded_text(digits, nd, 17))
+
+
+def render_run_id_frame(df, column: str = "run_uuid"):
+    """Replace a double id column of a DataFrame by its shortest text, in two projections.
+
+    Materialising the exact digits first keeps each row at one digit
+    conversion, since Spark does not share subexpressions across the
+    branches of a conditional.
+    """
+    d = F.col(column)
+    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(3.8e25))
+    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+    staged = df.withColumn("__id_digits", F.when(finite, exact_digits(d)))
+    text = F.when(finite, F.concat(sign, shortest_from_digits(d, F.col("__id_digits"))))
+    return staged.withColumn(column, text).drop("__id_digits")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from cellmetry.functions import parse_time, render_run_id
+from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.sources.readers import bounds_from_table
 from cellmetry.spec import CAST_SCHEMA, CLEAN_COLUMNS, DEFAULT_SPEC, TelemetrySpec
 
@@ -200,7 +201,7 @@ def clean_flagged(flagged: DataFrame, repair: bool = False) -> DataFrame:
 
 def render_ids(df: DataFrame, column: str = "run_uuid") -> DataFrame:
     """Replace a raw double run id column by its digit text, keeping column order."""
-    return df.withColumn(column, render_run_id(F.col(column)))
+    return render_run_id_frame(df, column)
 
 
 def clean_readings(raw: DataFrame, bounds: DataFrame | None = None, spec: TelemetrySpec = DEFAULT_SPEC,

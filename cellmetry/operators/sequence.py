@@ -96,12 +96,13 @@ def with_neighbors(df: DataFrame, keys: list, order: str, cols: list,
     chunk_us = _chunk_us(chunk_seconds)
     part = keys if chunk_us is None else keys + [_CHUNK]
     base = df if chunk_us is None else df.withColumn(_CHUNK, _chunk_of(order, chunk_us))
-    w = Window.partitionBy(*part).orderBy(order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Both directions use growing (running) frames, which Spark evaluates in one pass;
+    # a frame reaching to the partition end would be re-evaluated for every row.
+    before = Window.partitionBy(*part).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
     inner = base.select("*",
                         *[F.last(c, ignorenulls=True).over(before).alias(f"__p_{c}") for c in cols],
-                        *[F.first(c, ignorenulls=True).over(after).alias(f"__n_{c}") for c in cols])
+                        *[F.last(c, ignorenulls=True).over(after).alias(f"__n_{c}") for c in cols])
     if chunk_us is None:
         return inner.select(*df.columns, *[F.col(f"__p_{c}").alias(f"{c}__prev") for c in cols],
                             *[F.col(f"__n_{c}").alias(f"{c}__next") for c in cols])
@@ -110,13 +111,12 @@ def with_neighbors(df: DataFrame, keys: list, order: str, cols: list,
         *[F.max_by(c, F.when(F.col(c).isNotNull(), ordv)).alias(f"__last_{c}") for c in cols],
         *[F.min_by(c, F.when(F.col(c).isNotNull(), ordv)).alias(f"__first_{c}") for c in cols],
     )
-    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
+    wb = Window.partitionBy(*keys).orderBy(F.col(_CHUNK).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    wa = Window.partitionBy(*keys).orderBy(F.col(_CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *part,
-        *[F.last(f"__last_{c}", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1))
-          .alias(f"__cp_{c}") for c in cols],
-        *[F.first(f"__first_{c}", ignorenulls=True).over(wc.rowsBetween(1, Window.unboundedFollowing))
-          .alias(f"__cn_{c}") for c in cols],
+        *[F.last(f"__last_{c}", ignorenulls=True).over(wb).alias(f"__cp_{c}") for c in cols],
+        *[F.last(f"__first_{c}", ignorenulls=True).over(wa).alias(f"__cn_{c}") for c in cols],
     )
     joined = inner.join(carry, part, "left")
     return joined.select(*df.columns,
