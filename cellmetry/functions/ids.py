@@ -65,10 +65,23 @@ def render_run_id(d: Column, style: str = "shortest") -> Column:
 
 
 def exact_digits(d: Column) -> Column:
-    """Decimal digits of the exact integer value of round(|d|)."""
+    """Decimal digits of the exact integer value of round(|d|), for |d| < 2**85, in long arithmetic.
+
+    With a = hi * 2**32 + lo (both parts exact), split hi = h1 * 1e9 + h0; then
+    a = (h1 * 2**32 + carry) * 1e9 + rest, and every partial product fits in a long.
+    """
     a = F.round(F.abs(d))
-    return F.when(a < F.lit(9.2e18), a.cast("long").cast("string")) \
-            .otherwise(_exact_integer(d).cast("string"))
+    hi = F.floor(a / F.lit(_TWO_32)).cast("long")
+    lo = (a - F.floor(a / F.lit(_TWO_32)) * F.lit(_TWO_32)).cast("long")
+    billion = F.lit(1_000_000_000).cast("long")
+    # Exact multiples of 1e9 divided in floating point and rounded give the exact quotient.
+    h0 = F.pmod(hi, billion)
+    h1 = F.round((hi - h0) / billion).cast("long")
+    low = h0 * F.lit(4294967296).cast("long") + lo
+    rest = F.pmod(low, billion)
+    high = h1 * F.lit(4294967296).cast("long") + F.round((low - rest) / billion).cast("long")
+    big = F.concat(high.cast("string"), F.lpad(rest.cast("string"), 9, "0"))
+    return F.when(a < F.lit(9.2e18), a.cast("long").cast("string")).otherwise(big)
 
 
 def shortest_from_digits(d: Column, digits: Column) -> Column:

@@ -77,3 +77,13 @@ def test_floor_to_bin(spark):
     assert got == [base, base + dt.timedelta(milliseconds=10), base + dt.timedelta(milliseconds=10)]
     again = df.select(floor_to_bin(floor_to_bin(F.col("t"), 10), 10)).collect()
     assert [r[0] for r in again] == got
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(min_value=2**63, max_value=10**20), min_size=300, max_size=500))
+def test_exact_digits_above_long_range(spark, ints):
+    from cellmetry.functions.ids import exact_digits
+    vals = [float(i) for i in ints] + [float(999999999 * 4294967296 + 4294967295)]
+    rows = spark.createDataFrame([(v,) for v in vals], "d double").select(
+        "d", exact_digits(F.col("d")).alias("e")).collect()
+    assert all(r.e == str(int(r.d)) for r in rows)
