@@ -199,9 +199,24 @@ def clean_flagged(flagged: DataFrame, repair: bool = False) -> DataFrame:
     return flagged.filter(keep).select(*CLEAN_COLUMNS)
 
 
-def render_ids(df: DataFrame, column: str = "run_uuid") -> DataFrame:
-    """Replace a raw double run id column by its digit text, keeping column order."""
-    return render_run_id_frame(df, column)
+def render_ids(df: DataFrame, column: str = "run_uuid", ids: DataFrame | None = None,
+               max_lookup_ids: int = 500_000) -> DataFrame:
+    """Replace a raw double run id column by its digit text, keeping column order.
+
+    With ``ids`` (a DataFrame whose ``column`` holds every id that can occur,
+    typically a one-column scan of the input), each distinct id is rendered once
+    and attached by a broadcast join, which is far cheaper per row than the
+    rendering expression. The distinct ids are counted first; above
+    ``max_lookup_ids`` the per-row expression is used instead.
+    """
+    if ids is None:
+        return render_run_id_frame(df, column)
+    distinct = ids.select(F.col(column).alias("__id_key")).filter(F.col("__id_key").isNotNull()).distinct()
+    if distinct.limit(max_lookup_ids + 1).count() > max_lookup_ids:
+        return render_run_id_frame(df, column)
+    lookup = render_run_id_frame(distinct.withColumn("__id_text", F.col("__id_key")), "__id_text")
+    joined = df.join(F.broadcast(lookup), df[column] == lookup["__id_key"], "left")
+    return joined.select(*[F.col("__id_text").alias(c) if c == column else df[c] for c in df.columns])
 
 
 def clean_readings(raw: DataFrame, bounds: DataFrame | None = None, spec: TelemetrySpec = DEFAULT_SPEC,

@@ -19,13 +19,15 @@ render = quality.render_ids
 def clean_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings: schema check, all gates (raising on failure), complete in-range rows."""
     raw = common.raw_readings(spark, data_dir)
-    return quality.clean_readings(raw, read_channel_bounds(spark, data_dir))
+    clean = quality.clean_readings(raw, read_channel_bounds(spark, data_dir), render=False)
+    return common.render(clean, spark, data_dir)
 
 
 def clean_readings_repaired_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning with repair: default sensor types and times filled, out-of-list readings dropped."""
     raw = common.raw_readings(spark, data_dir)
-    return quality.clean_readings(raw, read_channel_bounds(spark, data_dir), repair=True)
+    clean = quality.clean_readings(raw, read_channel_bounds(spark, data_dir), repair=True, render=False)
+    return common.render(clean, spark, data_dir)
 
 
 def quality_gate_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,23 +42,23 @@ def schema_check_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_wide_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings pivoted to one row per (time, run) and one column per channel."""
-    return render(common.sparse_internal(spark, data_dir))
+    return common.render(common.sparse_internal(spark, data_dir), spark, data_dir)
 
 
 def aligned_wide_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse rows aligned to 10 ms bins; only bins holding all twelve channels."""
-    return render(common.aligned_internal(spark, data_dir))
+    return common.render(common.aligned_internal(spark, data_dir), spark, data_dir)
 
 
 def aligned_wide_custom_widths_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alignment with each run's configured bin width (default 10 ms)."""
     sparse = common.sparse_internal(spark, data_dir)
-    return render(align_bins(sparse, DEFAULT_SPEC, widths=read_bin_widths(spark, data_dir)))
+    return common.render(align_bins(sparse, DEFAULT_SPEC, widths=read_bin_widths(spark, data_dir)), spark, data_dir)
 
 
 def run_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time gaps, velocities, accelerations and magnitudes for each aligned bin."""
-    return render(common.features_internal(spark, data_dir))
+    return common.render(common.features_internal(spark, data_dir), spark, data_dir)
 
 
 def run_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +68,12 @@ def run_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robot_path_steps_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each robot's step distances between consecutive complete position points."""
-    return render(path_steps(common.sparse_internal(spark, data_dir)))
+    return common.render(path_steps(common.sparse_internal(spark, data_dir)), spark, data_dir)
 
 
 def fill_neighbor_mean_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse rows with each missing channel value filled from its nearest neighbours in the run."""
-    return render(fill_neighbor_mean(common.sparse_internal(spark, data_dir)))
+    return common.render(fill_neighbor_mean(common.sparse_internal(spark, data_dir)), spark, data_dir)
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -44,3 +44,17 @@ def features_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
 
 def statistics_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
     return run_statistics(sparse_internal(spark, data_dir, enforce, spec), spec)
+
+
+def run_ids(spark: SparkSession, data_dir: str, tables: tuple = ("readings",)) -> DataFrame:
+    """Every raw run id of the given tables: a one-column scan used to render ids once per run."""
+    out = None
+    for t in tables:
+        part = raw_readings(spark, data_dir, t).select("run_uuid")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def render(df: DataFrame, spark: SparkSession, data_dir: str, tables: tuple = ("readings",)) -> DataFrame:
+    """Render the run id column of a large result through the per-run lookup."""
+    return quality.render_ids(df, ids=run_ids(spark, data_dir, tables))
