@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cellmetry.functions import floor_to_bin, render_run_id
+from cellmetry.sources.readers import broadcast_if_small
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 
@@ -45,7 +46,7 @@ def range_violations_by_field(flagged: DataFrame, bounds: DataFrame) -> DataFram
     """Per bounded field: complete rows below, within and above the inclusive range (all fields listed)."""
     b = bounds.select("field", "min_value", "max_value")
     v = F.col("value")
-    counts = flagged.filter(F.col("complete")).join(b, "field", "inner").groupBy("field").agg(
+    counts = flagged.filter(F.col("complete")).join(broadcast_if_small(b), "field", "inner").groupBy("field").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(v < F.col("min_value")).alias("n_below"),
         F.count_if(v > F.col("max_value")).alias("n_above"))
@@ -59,7 +60,7 @@ def range_violations_by_field(flagged: DataFrame, bounds: DataFrame) -> DataFram
 def unlisted_runs(clean: DataFrame, widths: DataFrame) -> DataFrame:
     """Runs of the clean readings without a configured bin width, with their clean row counts."""
     per_run = clean.groupBy("run_uuid").agg(F.count(F.lit(1)).alias("n_readings"))
-    listed = widths.select("run_uuid")
+    listed = broadcast_if_small(widths.select("run_uuid"))
     return per_run.join(listed, "run_uuid", "left_anti")
 
 
@@ -91,7 +92,7 @@ def run_exclusions(sparse: DataFrame, aligned: DataFrame, spec: TelemetrySpec =
     chans = list(spec.channels)
     per_run = sparse.groupBy("run_uuid").agg(F.count(F.lit(1)).alias("n_sparse_rows"),
                                              *[F.count(c).alias(c) for c in chans])
-    kept = aligned.select("run_uuid").distinct()
+    kept = broadcast_if_small(aligned.select("run_uuid").distinct())
     out = per_run.join(kept, "run_uuid", "left_anti")
     missing = F.array_sort(F.filter(
         F.array(*[F.when(F.col(c) == 0, F.lit(c)) for c in chans]), lambda x: x.isNotNull()))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cellmetry.sources.readers import broadcast_if_small
+
 KEY = ["run_uuid", "time", "field", "robot_id"]
 
 
@@ -15,7 +17,7 @@ def classify_late_readings(main_clean: DataFrame, late_clean: DataFrame) -> Data
     is shuffled against the (much smaller) late batch in one join.
     """
     late = late_clean.groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("n_late"))
-    runs = late.select("run_uuid").distinct()
+    runs = broadcast_if_small(late.select("run_uuid").distinct())
     main = main_clean.join(runs, "run_uuid", "left_semi").select(*KEY, F.col("value").alias("main_value")) \
                      .distinct()
     j = late.join(main, KEY, "left")
@@ -32,8 +34,8 @@ def touched_runs(late_clean: DataFrame) -> DataFrame:
 
 
 def readings_of_runs(clean: DataFrame, runs: DataFrame) -> DataFrame:
-    """Clean readings restricted to the given runs (a semi join; the run list is the small side)."""
-    return clean.join(runs, "run_uuid", "left_semi")
+    """Clean readings restricted to the given runs (a semi join; the run list is broadcast when small)."""
+    return clean.join(broadcast_if_small(runs), "run_uuid", "left_semi")
 
 
 def merge_partitions(df: DataFrame, path: str, partition_col: str = "run_uuid") -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cellmetry.functions import parse_time, render_run_id, utc_date
 from cellmetry.operators.sequence import earliest_per_key, with_lags
+from cellmetry.sources.readers import broadcast_if_small
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 RAW_COLUMNS = ("time", "value", "field", "robot_id", "run_uuid", "sensor_type")
@@ -46,17 +47,24 @@ def profile_nulls(raw: DataFrame) -> DataFrame:
 
 
 def profile_distinct(raw: DataFrame) -> DataFrame:
-    """Distinct values (null included) of field, robot_id, run_uuid and sensor_type, with counts."""
-    texts = {"field": F.col("field"), "robot_id": F.col("robot_id").cast("string"),
-             "run_uuid": render_run_id(F.col("run_uuid")), "sensor_type": F.col("sensor_type")}
-    # Aggregate on raw values first, so the id is rendered once per distinct value.
-    parts = [raw.groupBy(c).agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit(c).alias("column"), e.alias("value"), "n")
-             for c, e in texts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Distinct values (null included) of field, robot_id, run_uuid and sensor_type, with counts.
+
+    One scan: every row is unpivoted into its four (column, value) pairs and a
+    single aggregate counts them; run ids are grouped as doubles and rendered
+    once per distinct id afterwards.
+    """
+    def pair(column, text, id_):
+        return F.struct(F.lit(column).alias("column"), text.alias("text"), id_.alias("id"))
+
+    no_text, no_id = F.lit(None).cast("string"), F.lit(None).cast("double")
+    pairs = F.array(pair("field", F.col("field"), no_id),
+                    pair("robot_id", F.col("robot_id").cast("string"), no_id),
+                    pair("run_uuid", no_text, F.col("run_uuid")),
+                    pair("sensor_type", F.col("sensor_type"), no_id))
+    counts = raw.select(F.explode(pairs).alias("p")).groupBy("p.column", "p.text", "p.id") \
+                .agg(F.count(F.lit(1)).alias("n"))
+    value = F.when(F.col("column") == "run_uuid", render_run_id(F.col("id"))).otherwise(F.col("text"))
+    return counts.select("column", value.alias("value"), "n")
 
 
 def value_stats(raw: DataFrame, by: list) -> DataFrame:
@@ -71,12 +79,12 @@ def value_stats(raw: DataFrame, by: list) -> DataFrame:
 def value_outliers(raw: DataFrame, by: list, k: float = 3.0) -> DataFrame:
     """Raw rows strictly outside mean +/- k standard deviations of their group.
 
-    The per-group statistics are one row per group; the join lets adaptive
-    execution broadcast them when they are small, and shuffle otherwise.
+    The per-group statistics (one row per group) are broadcast after a size
+    check, so the raw rows are filtered in place without a shuffle.
     """
     stats = value_stats(raw, by).select(*by, "mean", "stddev").filter(F.col("stddev").isNotNull())
     v = F.col("value")
-    out = raw.filter(v.isNotNull() & ~F.isnan(v)).join(stats, by, "inner")
+    out = raw.filter(v.isNotNull() & ~F.isnan(v)).join(broadcast_if_small(stats), by, "inner")
     return out.filter((v < F.col("mean") - k * F.col("stddev")) | (v > F.col("mean") + k * F.col("stddev"))) \
               .select(*RAW_COLUMNS)
 

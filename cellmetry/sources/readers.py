@@ -63,3 +63,16 @@ def with_bin_width(df: DataFrame, widths: DataFrame | None, default_ms: int, key
     out = df.join(w, df[key] == w["__w_run"], "left")
     return out.withColumn("bin_width_ms", F.coalesce(F.col("__w_ms"), F.lit(int(default_ms)))) \
               .drop("__w_run", "__w_ms")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """A small join side, materialised and broadcast when it has at most ``max_rows`` rows.
+
+    The rows are collected once under the size check and rebuilt as a local
+    relation, so the side is computed only once; larger sides are returned
+    unchanged for a shuffle join.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
