@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from cellmetry.functions import render_run_id
+from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -32,7 +32,7 @@ def approx_run_time_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     gap = F.when(F.col("n_times_approx") > 1,
                  (F.unix_micros("last_time") - F.unix_micros("first_time")) / F.lit(1e6)
                  / (F.col("n_times_approx") - 1))
-    return g.select(render_run_id(F.col("run_uuid")).alias("run_uuid"), "first_time", "last_time",
+    return render_run_id_frame(g).select("run_uuid", "first_time", "last_time",
                     "n_times_approx", gap.alias("mean_gap_seconds"))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from cellmetry.functions import floor_to_bin, render_run_id
+from cellmetry.functions import floor_to_bin
+from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.sources.readers import broadcast_if_small
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
@@ -17,7 +18,7 @@ def run_quality_summary(with_reason: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_raw"), F.count_if(r.isNull()).alias("n_clean"),
         F.count_if(r == "bad_time").alias("n_bad_time"), F.count_if(missing).alias("n_missing"),
         F.count_if(r == "out_of_range").alias("n_out_of_range"))
-    return g.withColumn("run_uuid", render_run_id(F.col("run_uuid")))
+    return render_run_id_frame(g)
 
 
 def duplicate_reading_conflicts(clean: DataFrame) -> DataFrame:

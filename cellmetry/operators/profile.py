@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cellmetry.functions import parse_time, render_run_id, utc_date
+from cellmetry.functions import parse_time, utc_date
+from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.operators.sequence import earliest_per_key, with_lags
 from cellmetry.sources.readers import broadcast_if_small
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
@@ -63,8 +64,8 @@ def profile_distinct(raw: DataFrame) -> DataFrame:
                     pair("sensor_type", F.col("sensor_type"), no_id))
     counts = raw.select(F.explode(pairs).alias("p")).groupBy("p.column", "p.text", "p.id") \
                 .agg(F.count(F.lit(1)).alias("n"))
-    value = F.when(F.col("column") == "run_uuid", render_run_id(F.col("id"))).otherwise(F.col("text"))
-    return counts.select("column", value.alias("value"), "n")
+    staged = render_run_id_frame(counts.withColumn("id_text", F.col("id")), "id_text")
+    return staged.select("column", F.coalesce("text", "id_text").alias("value"), "n")
 
 
 def value_stats(raw: DataFrame, by: list) -> DataFrame:
@@ -111,8 +112,9 @@ def date_range(raw: DataFrame) -> DataFrame:
 
 def normalize_run_ids(raw: DataFrame) -> DataFrame:
     """Each distinct raw run id with its digit text; rendering runs once per distinct id."""
-    return raw.groupBy("run_uuid").agg(F.count(F.lit(1)).alias("n_readings")).select(
-        "run_uuid", render_run_id(F.col("run_uuid")).alias("run_uuid_text"), "n_readings")
+    g = raw.groupBy("run_uuid").agg(F.count(F.lit(1)).alias("n_readings"))
+    return render_run_id_frame(g.withColumn("run_uuid_text", F.col("run_uuid")), "run_uuid_text") \
+        .select("run_uuid", "run_uuid_text", "n_readings")
 
 
 def parse_times(raw: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def distinct_per_time(raw: DataFrame, by_run: bool = False) -> DataFrame:
         counts.append(F.count_distinct("run_uuid").alias("n_run_uuid"))
     counts.append(F.count_distinct("sensor_type").alias("n_sensor_type"))
     out = p.groupBy(*keys).agg(*counts)
-    return out.withColumn("run_uuid", render_run_id(F.col("run_uuid"))) if by_run else out
+    return render_run_id_frame(out) if by_run else out
 
 
 def distinct_time_gaps(raw: DataFrame, chunk_seconds: float | None = 60.0) -> DataFrame:
@@ -161,7 +163,7 @@ def run_sampling_gap(raw: DataFrame) -> DataFrame:
     us = F.unix_micros("parsed")
     g = p.groupBy("run_uuid").agg(F.count_distinct(us).alias("n_times"), F.min(us).alias("lo"),
                                   F.max(us).alias("hi"))
-    return g.select(render_run_id(F.col("run_uuid")).alias("run_uuid"), "n_times",
+    return render_run_id_frame(g).select("run_uuid", "n_times",
                     F.when(F.col("n_times") > 1, (F.col("hi") - F.col("lo")) / (F.col("n_times") - 1)
                            / F.lit(1e6)).alias("mean_gap_seconds"))
 
@@ -171,7 +173,7 @@ def run_coverage(raw: DataFrame) -> DataFrame:
     g = raw.filter(F.col("run_uuid").isNotNull()).groupBy("run_uuid").agg(
         F.array_sort(F.collect_set("field")).alias("fields"),
         F.array_sort(F.collect_set("robot_id")).alias("robots"))
-    return g.select(render_run_id(F.col("run_uuid")).alias("run_uuid"), "fields", "robots")
+    return render_run_id_frame(g).select("run_uuid", "fields", "robots")
 
 
 def channel_values(raw: DataFrame, field: str = "z", robot: int = 2) -> DataFrame:
@@ -179,7 +181,7 @@ def channel_values(raw: DataFrame, field: str = "z", robot: int = 2) -> DataFram
     p = raw.filter((F.col("field") == field) & (F.col("robot_id") == robot) & F.col("run_uuid").isNotNull()
                    & F.col("value").isNotNull() & ~F.isnan("value"))
     g = p.groupBy("run_uuid", "value").agg(F.count(F.lit(1)).alias("n"))
-    return g.select(render_run_id(F.col("run_uuid")).alias("run_uuid"), "value", "n")
+    return render_run_id_frame(g).select("run_uuid", "value", "n")
 
 
 def invalid_time_samples(raw: DataFrame, n: int = 5) -> DataFrame:
@@ -199,4 +201,4 @@ def run_preview(raw: DataFrame, n: int = 50, spec: TelemetrySpec = DEFAULT_SPEC,
     wide = p.groupBy("run_uuid", F.col("parsed").alias("time")).agg(
         *[F.min(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in spec.fields])
     first = earliest_per_key(wide, ["run_uuid"], "time", n, chunk_seconds)
-    return first.select(render_run_id(F.col("run_uuid")).alias("run_uuid"), "time", *spec.fields)
+    return render_run_id_frame(first).select("run_uuid", "time", *spec.fields)
