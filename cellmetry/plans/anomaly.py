@@ -23,4 +23,7 @@ def anomalous_bin_detection_query(spark: SparkSession, data_dir: str) -> DataFra
     raw = common.raw_readings(spark, data_dir)
     train = normal_runs(quality.with_reject_reason(raw, read_channel_bounds(spark, data_dir)))
     model = fit_robust_model(features, train_runs=train)
+    if not model:
+        # No run is clean enough to train on; fall back to all runs (robust statistics tolerate outliers).
+        model = fit_robust_model(features)
     return quality.render_ids(score_bins(features, model))

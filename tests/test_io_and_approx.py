@@ -107,3 +107,44 @@ def test_anomaly_flags_held_out_spikes(spark):
     model = fit_robust_model(df, ("v1", "a1"), train_runs=spark.createDataFrame([("1",)], "run_uuid string"))
     flagged = {int(r.time) for r in score_bins(df.filter("run_uuid = '2'"), model).collect() if r.is_anomalous}
     assert flagged == spikes
+
+
+def test_anomaly_model_without_training_runs_is_empty(spark):
+    df = spark.createDataFrame([(1.0, "1", 1.0, 1.0)], "time double, run_uuid string, v1 double, a1 double")
+    none = spark.createDataFrame([], "run_uuid string")
+    assert fit_robust_model(df, ("v1", "a1"), train_runs=none) == {}
+    scored = score_bins(df, {}).collect()
+    assert scored[0].score == 0.0 and scored[0].is_anomalous is False
+
+
+def test_sigma_clipping_matches_brute_force(spark, small_dir):
+    import numpy as np
+    raw = common.raw_readings(spark, small_dir)
+    values = A.clip_candidates(raw)
+    got = {(r.sensor_type, r.field): r for r in A.sigma_clipped_bounds(values, ["sensor_type", "field"]).collect()}
+    groups = {}
+    for r in values.collect():
+        groups.setdefault((r.sensor_type, r.field), []).append(r.value)
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        v, rounds = np.array(vals), 0
+        while True:
+            rounds += 1
+            if len(v) < 2:
+                break
+            m, sd = v.mean(), v.std(ddof=1)
+            keep = v[(v >= m - 3 * sd) & (v <= m + 3 * sd)]
+            if len(keep) == len(v):
+                break
+            v = keep
+            if len(v) < 2:
+                break
+        r = got[key]
+        assert (r.rounds, r.n_kept) == (rounds, len(v))
+        assert r.mean == pytest.approx(v.mean())
+
+
+def test_sigma_clipping_single_value_group(spark):
+    df = spark.createDataFrame([("encoder", "x", 5.0)], "sensor_type string, field string, value double")
+    r = A.sigma_clipped_bounds(df, ["sensor_type", "field"]).first()
+    assert (r.rounds, r.n_kept, r.mean, r.stddev, r.lower) == (1, 1, 5.0, None, None)
