@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cellmetry.functions import distance3, seconds_between, utc_date
-from cellmetry.operators.sequence import with_lags
+from cellmetry.operators.sequence import chunk_id, with_lags
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 
@@ -88,3 +88,59 @@ def daily_run_summary(statistics: DataFrame) -> DataFrame:
         F.sum("total_runtime_seconds").cast("long").alias("runtime_seconds"),
         F.sum("total_distance_robot_1").alias("distance_robot_1"),
         F.sum("total_distance_robot_2").alias("distance_robot_2"))
+
+
+def chunk_partials(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
+                   chunk_seconds: float | None = None) -> DataFrame:
+    """Run statistics of each (run, time chunk), from which whole-run statistics are combined.
+
+    Per chunk: earliest and latest sparse time and, for each robot, its number
+    of complete points, first and last point, and the path length between the
+    points inside the chunk. A chunk only needs its own rows, so new readings
+    require recomputing just the chunks they fall into.
+    """
+    cs = spec.chunk_seconds if chunk_seconds is None else chunk_seconds
+    chunk = chunk_id(F.col("time"), cs)
+    bounds = sparse.groupBy("run_uuid", chunk.alias("chunk")).agg(F.min("time").alias("first_time"),
+                                                                   F.max("time").alias("last_time"))
+    pts = robot_points(sparse, spec).withColumn("chunk", chunk)
+    lagged = with_lags(pts, ["run_uuid", "robot_id", "chunk"], "time", ["x", "y", "z"], n=1, chunk_seconds=None)
+    step = distance3(F.col("x__lag1"), F.col("y__lag1"), F.col("z__lag1"), F.col("x"), F.col("y"), F.col("z"))
+    point = F.struct("time", "x", "y", "z")
+    per_robot = lagged.groupBy("run_uuid", "chunk", "robot_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(point, F.col("time")).alias("first"),
+        F.max_by(point, F.col("time")).alias("last"), F.coalesce(F.sum(step), F.lit(0.0)).alias("inner"))
+    wide = per_robot.groupBy("run_uuid", "chunk").agg(
+        *[F.max(F.when(F.col("robot_id") == r, F.col(c))).alias(f"r{r}_{c}")
+          for r in spec.robots for c in ("n", "inner")],
+        *[F.max_by(F.col(c), F.when(F.col("robot_id") == r, F.lit(1))).alias(f"r{r}_{c}")
+          for r in spec.robots for c in ("first", "last")])
+    return bounds.join(wide, ["run_uuid", "chunk"], "left")
+
+
+def statistics_from_partials(partials: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Combine per-chunk partials into one statistics row per run.
+
+    A robot's path is the sum of its in-chunk path lengths plus the bridges
+    from the last point of the previous chunk that has points to the first
+    point of the next; the window runs over one small row per chunk.
+    """
+    w = Window.partitionBy("run_uuid").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    bridges = []
+    for r in spec.robots:
+        prev = F.last(f"r{r}_last", ignorenulls=True).over(w)
+        first = F.col(f"r{r}_first")
+        bridges.append(distance3(prev["x"], prev["y"], prev["z"], first["x"], first["y"], first["z"])
+                       .alias(f"r{r}_bridge"))
+    with_bridges = partials.select("*", *bridges)
+    agg = with_bridges.groupBy("run_uuid").agg(
+        F.min("first_time").alias("run_start_time"), F.max("last_time").alias("run_stop_time"),
+        *[F.sum(f"r{r}_n").alias(f"n{r}") for r in spec.robots],
+        *[(F.coalesce(F.sum(f"r{r}_inner"), F.lit(0.0)) + F.coalesce(F.sum(f"r{r}_bridge"), F.lit(0.0)))
+          .alias(f"d{r}") for r in spec.robots])
+    return agg.select(
+        "run_uuid", "run_start_time", "run_stop_time",
+        (F.unix_seconds("run_stop_time") - F.unix_seconds("run_start_time")).cast("long")
+        .alias("total_runtime_seconds"),
+        *[F.when(F.col(f"n{r}") >= 2, F.col(f"d{r}")).cast("double").alias(f"total_distance_robot_{r}")
+          for r in spec.robots])

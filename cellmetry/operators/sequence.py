@@ -20,6 +20,13 @@ def _chunk_of(order: str, chunk_us: int) -> Column:
     return ((us - F.pmod(us, F.lit(int(chunk_us)))) / F.lit(int(chunk_us))).cast("long")
 
 
+def chunk_id(ts: Column, chunk_seconds: float) -> Column:
+    """Number of the time chunk (of ``chunk_seconds``, aligned to the epoch) holding a timestamp."""
+    us = F.unix_micros(ts)
+    width = F.lit(_chunk_us(chunk_seconds))
+    return ((us - F.pmod(us, width)) / width).cast("long")
+
+
 def _chunk_us(chunk_seconds: float | None) -> int | None:
     if chunk_seconds is None:
         return None

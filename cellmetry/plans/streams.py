@@ -66,7 +66,10 @@ def _run_results(spark: SparkSession, data_dir: str, kind: str, tables: tuple =
     stream = _stream(spark, data_dir, tables[0])
     for t in tables[1:]:
         stream = stream.unionByName(_stream(spark, data_dir, t))
-    S.start_run_results(stream, _bounds(spark, data_dir), state, out, ck, kind).awaitTermination()
+    if kind == "statistics":
+        S.start_run_statistics_incremental(stream, _bounds(spark, data_dir), state, out, ck).awaitTermination()
+    else:
+        S.start_run_results(stream, _bounds(spark, data_dir), state, out, ck, kind).awaitTermination()
     schema = STATISTICS_SCHEMA if kind == "statistics" else FEATURES_SCHEMA
     return spark.read.schema(schema).parquet(out).select(*schema.names)
 

@@ -139,6 +139,62 @@ def start_run_results(raw_stream: DataFrame, bounds: dict, state_path: str, out_
     return _run(writer, checkpoint, available_now).start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
+                                     checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
+                                     available_now: bool = True):
+    """Keep run statistics current, recomputing only the time chunks each batch touches.
+
+    State: the clean readings of every batch, partitioned by time chunk, and one
+    row of partial statistics per (run, chunk). A batch recomputes the partials
+    of the (run, chunk) pairs it touches from the stored readings of those
+    chunks only, then combines each touched run's small set of partials into its
+    statistics row. Work per batch follows the chunks it touches, not the size
+    of the runs, so a long run that receives every batch stays cheap. Every
+    write is keyed by batch id or replaces whole partitions, so a replayed batch
+    gives the same state.
+    """
+    from cellmetry.operators.runs import chunk_partials, statistics_from_partials
+    from cellmetry.operators.sequence import chunk_id
+    from cellmetry.sources.readers import bounded_collect, broadcast_if_small
+
+    flagged = quality.flag_readings(raw_stream, spec, bounds)
+    clean = quality.clean_flagged(flagged).withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds))
+    spark = raw_stream.sparkSession
+    readings, partials = f"{state_path}/readings", f"{state_path}/partials"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{readings}/batch_id={int(batch_id)}"
+        batch.write.mode("overwrite").partitionBy("chunk").parquet(folder)
+        touched = spark.read.parquet(folder).select("run_uuid", "chunk").distinct()
+        chunks = [r["chunk"] for r in bounded_collect(touched.select("chunk").distinct(), 1_000_000, "chunks")]
+        if not chunks:
+            return
+        stored = spark.read.parquet(readings).filter(F.col("chunk").isin(chunks))
+        mine = stored.join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
+        fresh = chunk_partials(sparse_wide(mine, spec), spec)
+        staging = f"{state_path}/partials_staging/batch_id={int(batch_id)}"
+        runs = broadcast_if_small(touched.select("run_uuid").distinct())
+        if _exists(spark, partials):
+            kept = spark.read.parquet(partials).join(runs, "run_uuid", "left_semi") \
+                        .join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_anti")
+            fresh = fresh.unionByName(kept.select(*fresh.columns))
+        fresh.write.mode("overwrite").parquet(staging)
+        merged = spark.read.parquet(staging)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("run_uuid").parquet(partials))
+        stats = statistics_from_partials(spark.read.parquet(staging), spec)
+        merge_partitions(quality.render_ids(stats), out_path)
+
+    writer = clean.writeStream.outputMode("append").foreachBatch(publish)
+    return _run(writer, checkpoint, available_now).start()
+
+
 def start_watermarked_alignment(raw_stream: DataFrame, bounds: dict, out_path: str, checkpoint: str,
                                 watermark: str = "10 seconds", spec: TelemetrySpec = DEFAULT_SPEC,
                                 available_now: bool = True):

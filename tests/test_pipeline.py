@@ -144,3 +144,33 @@ def test_path_is_at_least_displacement(spark):
     disp = math.dist((first["x_1"], first["y_1"], first["z_1"]), (last["x_1"], last["y_1"], last["z_1"]))
     assert len(steps) == len(pts) - 1
     assert sum(s.step_distance for s in steps) >= disp - 1e-9
+
+
+@pytest.mark.parametrize("chunk", [0.004, 0.05, 3600.0])
+def test_chunk_partials_combine_to_run_statistics(spark, chunk):
+    from cellmetry.operators.runs import chunk_partials, statistics_from_partials
+    rnd = random.Random(11)
+    rows = []
+    for run in (1.0, 2.0, 3.0):
+        t = 0
+        for i in range(150):
+            t += rnd.choice([1, 3, 10, 40])
+            vals = {}
+            for r in (1, 2):
+                if rnd.random() < 0.7 and not (run == 3.0 and r == 2):
+                    vals.update({f"x_{r}": rnd.uniform(0, 9), f"y_{r}": rnd.uniform(0, 9),
+                                 f"z_{r}": rnd.choice([None, rnd.uniform(0, 9)])})
+            rows.append((ms(t), run, vals))
+    rows.append((ms(5), 4.0, {"x_1": 1.0, "y_1": 1.0, "z_1": 1.0}))
+    sparse = wide(spark, rows)
+    direct = {r.run_uuid: r for r in run_statistics(sparse, chunk_seconds=None).collect()}
+    combined = {r.run_uuid: r for r in statistics_from_partials(chunk_partials(sparse, chunk_seconds=chunk)).collect()}
+    assert set(direct) == set(combined)
+    for k, d in direct.items():
+        c = combined[k]
+        assert (c.run_start_time, c.run_stop_time, c.total_runtime_seconds) == \
+               (d.run_start_time, d.run_stop_time, d.total_runtime_seconds)
+        for f in ("total_distance_robot_1", "total_distance_robot_2"):
+            assert (getattr(c, f) is None) == (getattr(d, f) is None)
+            if getattr(d, f) is not None:
+                assert getattr(c, f) == pytest.approx(getattr(d, f))

@@ -55,8 +55,8 @@ def test_clean_stream_survives_restart(spark, small_dir, landing, bounds, scratc
 
 def test_statistics_stream_survives_restart(spark, small_dir, landing, bounds, scratch):
     out, ck, state = f"{scratch}/out", f"{scratch}/ck", f"{scratch}/state"
-    run_with_restart(spark, landing, lambda s, now: S.start_run_results(
-        s, bounds, state, out, ck, "statistics", available_now=now))
+    run_with_restart(spark, landing, lambda s, now: S.start_run_statistics_incremental(
+        s, bounds, state, out, ck, available_now=now))
     got = spark.read.schema(STATISTICS_SCHEMA).parquet(out).select(*STATISTICS_SCHEMA.names)
     _, got_rows = spark_rows(got)
     _, expected = spark_rows(quality.render_ids(common.statistics_internal(spark, small_dir, enforce=False)))
@@ -88,3 +88,14 @@ def test_watermark_drops_only_late_bins(spark, small_dir, landing, bounds, scrat
              quality.render_ids(common.aligned_internal(spark, small_dir, enforce=False)).collect()}
     assert got <= batch
     assert all(r.time is not None for r in spark.read.parquet(out).select(F.col("time")).collect())
+
+
+def test_features_stream_survives_restart(spark, small_dir, landing, bounds, scratch):
+    from cellmetry.plans.etl import FEATURES_SCHEMA
+    out, ck, state = f"{scratch}/out", f"{scratch}/ck", f"{scratch}/state"
+    run_with_restart(spark, landing, lambda s, now: S.start_run_results(
+        s, bounds, state, out, ck, "features", available_now=now))
+    got = spark.read.schema(FEATURES_SCHEMA).parquet(out).select(*FEATURES_SCHEMA.names)
+    _, got_rows = spark_rows(got)
+    _, expected = spark_rows(quality.render_ids(common.features_internal(spark, small_dir, enforce=False)))
+    assert len(got_rows) > 0 and same_rows(got_rows, expected)
