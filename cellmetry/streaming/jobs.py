@@ -147,11 +147,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
                                      checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
-                                     available_now: bool = True):
+                                     available_now: bool = True, group_seconds: float = 3600.0):
     """Keep run statistics current, recomputing only the time chunks each batch touches.
 
-    State: the clean readings of every batch, partitioned by time chunk, and one
-    row of partial statistics per (run, chunk). A batch recomputes the partials
+    State: the clean readings of every batch, stored in folders of
+    ``group_seconds`` of time (so a batch writes few files and a read prunes to
+    the groups it needs), and one row of partial statistics per (run, chunk). A batch recomputes the partials
     of the (run, chunk) pairs it touches from the stored readings of those
     chunks only, then combines each touched run's small set of partials into its
     statistics row. Work per batch follows the chunks it touches, not the size
@@ -164,18 +165,22 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
     from cellmetry.sources.readers import bounded_collect, broadcast_if_small
 
     flagged = quality.flag_readings(raw_stream, spec, bounds)
-    clean = quality.clean_flagged(flagged).withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds))
+    clean = quality.clean_flagged(flagged) \
+        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
+        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
     spark = raw_stream.sparkSession
     readings, partials = f"{state_path}/readings", f"{state_path}/partials"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{readings}/batch_id={int(batch_id)}"
-        batch.write.mode("overwrite").partitionBy("chunk").parquet(folder)
-        touched = spark.read.parquet(folder).select("run_uuid", "chunk").distinct()
-        chunks = [r["chunk"] for r in bounded_collect(touched.select("chunk").distinct(), 1_000_000, "chunks")]
-        if not chunks:
+        batch.repartition("time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
+        touched = spark.read.parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
+        groups = [r["time_group"] for r in
+                  bounded_collect(touched.select("time_group").distinct(), 1_000_000, "time groups")]
+        if not groups:
             return
-        stored = spark.read.parquet(readings).filter(F.col("chunk").isin(chunks))
+        touched = touched.drop("time_group")
+        stored = spark.read.parquet(readings).filter(F.col("time_group").isin(groups))
         mine = stored.join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
         fresh = chunk_partials(sparse_wide(mine, spec), spec)
         staging = f"{state_path}/partials_staging/batch_id={int(batch_id)}"
