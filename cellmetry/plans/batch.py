@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import quality
-from cellmetry.operators.kinematics import run_features
-from cellmetry.operators.reshape import align_bins, fill_neighbor_mean, sparse_wide
-from cellmetry.operators.runs import path_steps, run_statistics
+from cellmetry.operators.reshape import align_bins, fill_neighbor_mean
+from cellmetry.operators.runs import path_steps
 from cellmetry.plans import common
 from cellmetry.plans.sql_fragments import CHANNELS, aligned_cte, clean_cte, flagged_cte, run_text, sparse_cte
 from cellmetry.sources.readers import read_bin_widths, read_channel_bounds
