@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from cellmetry.functions import floor_to_bin
+from cellmetry.functions import channel_key, floor_to_bin
 from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.sources.readers import broadcast_if_small
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
@@ -68,7 +68,7 @@ def unlisted_runs(clean: DataFrame, widths: DataFrame) -> DataFrame:
 def stuck_channels(clean: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Channels with two or more readings in a run that all carry one value."""
     c = clean.filter(F.col("robot_id").isin(*spec.robots))
-    g = c.groupBy("run_uuid", F.concat_ws("_", "field", F.col("robot_id").cast("string")).alias("channel")).agg(
+    g = c.groupBy("run_uuid", channel_key(F.col("field"), F.col("robot_id")).alias("channel")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.min("value").alias("lo"), F.max("value").alias("hi"),
         F.min("time").alias("first_time"), F.max("time").alias("last_time"))
     return g.filter((F.col("n_readings") >= 2) & (F.col("lo") == F.col("hi"))).select(

@@ -184,12 +184,20 @@ def channel_values(raw: DataFrame, field: str = "z", robot: int = 2) -> DataFram
     return render_run_id_frame(g).select("run_uuid", "value", "n")
 
 
+def sample_rows(df: DataFrame, predicate, order_by: list, n: int = 5) -> DataFrame:
+    """The first ``n`` rows matching ``predicate`` in a fixed order, ranked 1..n.
+
+    A per-partition top-k followed by a merge of at most ``n`` rows per
+    partition; the full input is never sorted.
+    """
+    top = df.filter(predicate).orderBy(*order_by).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("rank"), *df.columns)
+
+
 def invalid_time_samples(raw: DataFrame, n: int = 5) -> DataFrame:
-    """First ``n`` raw rows with an unusable time in a fixed total order, ranked 1..n (a top-k, not a sample)."""
-    bad = raw.filter(parse_time(F.col("time")).isNull()).select(*RAW_COLUMNS)
+    """First ``n`` raw rows with an unusable time in a fixed total order (time text, then the other columns)."""
     order = [F.col(c).asc_nulls_first() for c in RAW_COLUMNS]
-    top = bad.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *RAW_COLUMNS)
+    return sample_rows(raw.select(*RAW_COLUMNS), parse_time(F.col("time")).isNull(), order, n)
 
 
 def run_preview(raw: DataFrame, n: int = 50, spec: TelemetrySpec = DEFAULT_SPEC,

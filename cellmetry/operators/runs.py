@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cellmetry.functions import distance3, seconds_between, utc_date
 from cellmetry.operators.sequence import chunk_id, with_lags
@@ -35,6 +35,16 @@ def path_steps(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
                   F.col("x"), F.col("y"), F.col("z")).alias("step_distance"))
 
 
+def run_bounds(df: DataFrame, key: str = "run_uuid", time: str = "time") -> DataFrame:
+    """Earliest and latest time of each run."""
+    return df.groupBy(key).agg(F.min(time).alias("run_start_time"), F.max(time).alias("run_stop_time"))
+
+
+def run_duration(start: Column, stop: Column) -> Column:
+    """Runtime in whole seconds: both ends cut to the second before subtracting (0.9 s to 1.1 s gives 1)."""
+    return (F.unix_seconds(stop) - F.unix_seconds(start)).cast("long")
+
+
 def run_statistics(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
                    chunk_seconds: float | None = None) -> DataFrame:
     """One row per run: start and stop time, runtime in whole seconds, path length of each robot.
@@ -42,8 +52,7 @@ def run_statistics(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
     Runtime cuts both ends to the whole second before subtracting. A robot's
     path length is null when the run has fewer than two complete points.
     """
-    bounds = sparse.groupBy("run_uuid").agg(F.min("time").alias("run_start_time"),
-                                            F.max("time").alias("run_stop_time"))
+    bounds = run_bounds(sparse)
     steps = path_steps(sparse, spec, chunk_seconds)
     dist = steps.groupBy("run_uuid").agg(
         *[F.sum(F.when(F.col("robot_id") == r, F.col("step_distance"))).alias(f"total_distance_robot_{r}")
@@ -51,8 +60,7 @@ def run_statistics(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
     out = bounds.join(dist, "run_uuid", "left")
     return out.select(
         "run_uuid", "run_start_time", "run_stop_time",
-        (F.unix_seconds("run_stop_time") - F.unix_seconds("run_start_time")).cast("long")
-        .alias("total_runtime_seconds"),
+        run_duration(F.col("run_start_time"), F.col("run_stop_time")).alias("total_runtime_seconds"),
         *[F.col(f"total_distance_robot_{r}").cast("double") for r in spec.robots])
 
 
@@ -140,7 +148,6 @@ def statistics_from_partials(partials: DataFrame, spec: TelemetrySpec = DEFAULT_
           .alias(f"d{r}") for r in spec.robots])
     return agg.select(
         "run_uuid", "run_start_time", "run_stop_time",
-        (F.unix_seconds("run_stop_time") - F.unix_seconds("run_start_time")).cast("long")
-        .alias("total_runtime_seconds"),
+        run_duration(F.col("run_start_time"), F.col("run_stop_time")).alias("total_runtime_seconds"),
         *[F.when(F.col(f"n{r}") >= 2, F.col(f"d{r}")).cast("double").alias(f"total_distance_robot_{r}")
           for r in spec.robots])
