@@ -21,7 +21,7 @@ def _rate(delta: Column, dt: Column) -> Column:
 
 
 def run_features(aligned: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
-                 chunk_seconds: float | None = None) -> DataFrame:
+                 chunk_seconds: float | None = None, keys: tuple = ("run_uuid",)) -> DataFrame:
     """Time gaps, per-axis velocity and acceleration, and magnitudes for each aligned row.
 
     Within each run in time order: ``time_diff`` is the gap to the previous row;
@@ -29,11 +29,12 @@ def run_features(aligned: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
     the backward difference of velocity. The first row has velocity and
     acceleration 0, so the second row's acceleration is its velocity over its
     gap. Both need the two previous rows, taken by one chunked lag pass, so all
-    derived columns come out of a single window sort.
+    derived columns come out of a single window sort. ``keys`` partitions the
+    rows into independent series (a run, or a run segment with its carried rows).
     """
     cs = spec.chunk_seconds if chunk_seconds is None else chunk_seconds
     pos = [f"{a}_{r}" for a in ("x", "y", "z") for r in (1, 2)]
-    lagged = with_lags(aligned, ["run_uuid"], "time", pos, n=2, chunk_seconds=cs)
+    lagged = with_lags(aligned, list(keys), "time", pos, n=2, chunk_seconds=cs)
     t, t1, t2 = F.col("time"), F.col("time__lag1"), F.col("time__lag2")
     dt = seconds_between(t, t1)
     dt_prev = seconds_between(t1, t2)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmetry.plans.batch import ALIGNED_WIDE_SQL, CLEAN_READINGS_SQL, QUALITY_GATE_REPORT_SQL, RUN_FEATURES_SQL, \
     RUN_STATISTICS_SQL
 from cellmetry.plans.diagnostics import REJECT_QUARANTINE_SQL
-from cellmetry.plans.etl import FEATURES_SCHEMA, STATISTICS_SCHEMA
+from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.plans.late import STATISTICS_UPSERT_SQL
 from cellmetry.sources.readers import bounds_from_table, read_channel_bounds
 from cellmetry.sources.sinks import shared_dir
@@ -68,10 +68,9 @@ def _run_results(spark: SparkSession, data_dir: str, kind: str, tables: tuple =
         stream = stream.unionByName(_stream(spark, data_dir, t))
     if kind == "statistics":
         S.start_run_statistics_incremental(stream, _bounds(spark, data_dir), state, out, ck).awaitTermination()
-    else:
-        S.start_run_results(stream, _bounds(spark, data_dir), state, out, ck, kind).awaitTermination()
-    schema = STATISTICS_SCHEMA if kind == "statistics" else FEATURES_SCHEMA
-    return spark.read.schema(schema).parquet(out).select(*schema.names)
+        return spark.read.schema(STATISTICS_SCHEMA).parquet(out).select(*STATISTICS_SCHEMA.names)
+    S.start_run_features_incremental(stream, _bounds(spark, data_dir), state, out, ck).awaitTermination()
+    return S.read_features(spark, out)
 
 
 def streaming_run_features_query(spark: SparkSession, data_dir: str) -> DataFrame:

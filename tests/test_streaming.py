@@ -91,11 +91,9 @@ def test_watermark_drops_only_late_bins(spark, small_dir, landing, bounds, scrat
 
 
 def test_features_stream_survives_restart(spark, small_dir, landing, bounds, scratch):
-    from cellmetry.plans.etl import FEATURES_SCHEMA
     out, ck, state = f"{scratch}/out", f"{scratch}/ck", f"{scratch}/state"
-    run_with_restart(spark, landing, lambda s, now: S.start_run_results(
-        s, bounds, state, out, ck, "features", available_now=now))
-    got = spark.read.schema(FEATURES_SCHEMA).parquet(out).select(*FEATURES_SCHEMA.names)
-    _, got_rows = spark_rows(got)
+    run_with_restart(spark, landing, lambda s, now: S.start_run_features_incremental(
+        s, bounds, state, out, ck, available_now=now))
+    _, got_rows = spark_rows(S.read_features(spark, out))
     _, expected = spark_rows(quality.render_ids(common.features_internal(spark, small_dir, enforce=False)))
     assert len(got_rows) > 0 and same_rows(got_rows, expected)
