@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cellmetry.operators import quality
 from cellmetry.operators.kinematics import run_features
 from cellmetry.operators.late import classify_late_readings, merge_partitions, readings_of_runs, touched_runs
 from cellmetry.operators.reshape import align_bins, sparse_wide
-from cellmetry.operators.runs import run_statistics
+from cellmetry.operators.runs import chunk_partials, run_statistics, statistics_from_partials
+from cellmetry.operators.sequence import chunk_id
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
 from cellmetry.plans.etl import FEATURES_SCHEMA, STATISTICS_SCHEMA
 from cellmetry.plans.sql_fragments import clean_cte, run_text
-from cellmetry.sources.sinks import shared_dir
+from cellmetry.sources.readers import broadcast_if_small
+from cellmetry.sources.sinks import path_exists, shared_dir, stage_table
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 
@@ -33,18 +37,42 @@ def publish_by_run(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy("run_uuid").parquet(path)
 
 
-def merge_late_statistics(spark: SparkSession, table_path: str, main_clean: DataFrame, late_clean: DataFrame,
-                          spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """Recompute the statistics of the runs the late batch touches and replace only their rows.
+def publish_statistics(spark: SparkSession, stats_path: str, partials_path: str, clean: DataFrame,
+                       spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Publish run statistics together with the per-(run, chunk) partials they are combined from."""
+    partials = stage_table(chunk_partials(sparse_wide(clean, spec), spec), f"{partials_path}_initial")
+    partials.write.mode("overwrite").partitionBy("run_uuid").parquet(partials_path)
+    publish_by_run(quality.render_ids(statistics_from_partials(partials, spec)), stats_path)
+    return _read_table(spark, stats_path, STATISTICS_SCHEMA)
+
+
+def merge_late_statistics(spark: SparkSession, stats_path: str, partials_path: str, main_clean: DataFrame,
+                          late_clean: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Merge a late batch into published statistics, recomputing only the time chunks it touches.
 
-    ``main_clean`` and ``late_clean`` carry raw double run ids. Idempotent:
-    applying the same batch again recomputes the same rows.
+    The partials of the (run, chunk) pairs holding late readings are rebuilt
+    from the readings of both batches in those chunks; each touched run's
+    statistics row is then combined from its partials and replaced. Work after
+    the scan follows the touched chunks, not the length of the runs. Idempotent:
+    applying the same batch again rebuilds the same partials.
     """
-    runs = touched_runs(late_clean)
-    both = readings_of_runs(main_clean, runs).unionByName(late_clean)
-    fresh = quality.render_ids(run_statistics(sparse_wide(both, spec), spec))
-    merge_partitions(fresh, table_path)
-    return _read_table(spark, table_path, STATISTICS_SCHEMA)
+    chunk = chunk_id(F.col("time"), spec.chunk_seconds)
+    touched = late_clean.select("run_uuid", chunk.alias("chunk")).distinct()
+    touched_rc = broadcast_if_small(touched)
+    runs = broadcast_if_small(touched.select("run_uuid").distinct())
+    main_part = main_clean.withColumn("chunk", chunk).join(touched_rc, ["run_uuid", "chunk"], "left_semi") \
+                          .drop("chunk")
+    fresh = chunk_partials(sparse_wide(main_part.unionByName(late_clean), spec), spec)
+    merged = fresh
+    if path_exists(spark, partials_path):
+        kept = spark.read.schema(fresh.schema).parquet(partials_path).join(runs, "run_uuid", "left_semi") \
+                    .join(touched_rc, ["run_uuid", "chunk"], "left_anti")
+        merged = fresh.unionByName(kept.select(*fresh.columns))
+    merged = stage_table(merged, f"{partials_path}_staging/{uuid.uuid4().hex[:12]}")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("run_uuid").parquet(partials_path))
+    merge_partitions(quality.render_ids(statistics_from_partials(merged, spec)), stats_path)
+    return _read_table(spark, stats_path, STATISTICS_SCHEMA)
 
 
 def merge_late_features(spark: SparkSession, table_path: str, main_clean: DataFrame, late_clean: DataFrame,
@@ -59,11 +87,12 @@ def merge_late_features(spark: SparkSession, table_path: str, main_clean: DataFr
 
 def statistics_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish run statistics of the main batch, then merge the late batch (gated on its own) into them."""
-    path = shared_dir(spark, "statistics_upsert")
+    base = shared_dir(spark, "statistics_upsert")
+    stats_path, partials_path = f"{base}/statistics", f"{base}/partials"
     main = common.clean_internal(spark, data_dir)
-    publish_by_run(quality.render_ids(run_statistics(sparse_wide(main))), path)
+    publish_statistics(spark, stats_path, partials_path, main)
     late = common.clean_internal(spark, data_dir, table="late_readings")
-    return merge_late_statistics(spark, path, main, late)
+    return merge_late_statistics(spark, stats_path, partials_path, main, late)
 
 
 def features_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:

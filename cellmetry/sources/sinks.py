@@ -74,3 +74,19 @@ def list_result_tables(spark: SparkSession, names: tuple = ("features", "statist
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (replacing it) and read it back with its own schema.
+
+    Cuts the lineage at a written table and works for empty results too.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

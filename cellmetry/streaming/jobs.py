@@ -23,6 +23,7 @@ from cellmetry.operators.kinematics import run_features
 from cellmetry.operators.late import merge_partitions
 from cellmetry.operators.reshape import align_bins, sparse_wide
 from cellmetry.operators.runs import run_statistics
+from cellmetry.sources.sinks import path_exists, stage_table
 from cellmetry.spec import CLEAN_COLUMNS, DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpec
 
 
@@ -139,12 +140,6 @@ def start_run_results(raw_stream: DataFrame, bounds: dict, state_path: str, out_
     return _run(writer, checkpoint, available_now).start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
                                      checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
                                      available_now: bool = True, group_seconds: float = 3600.0):
@@ -185,7 +180,7 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
         fresh = chunk_partials(sparse_wide(mine, spec), spec)
         staging = f"{state_path}/partials_staging/batch_id={int(batch_id)}"
         runs = broadcast_if_small(touched.select("run_uuid").distinct())
-        if _exists(spark, partials):
+        if path_exists(spark, partials):
             kept = spark.read.schema(fresh.schema).parquet(partials).join(runs, "run_uuid", "left_semi") \
                         .join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_anti")
             fresh = fresh.unionByName(kept.select(*fresh.columns))
@@ -200,23 +195,17 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
     return _run(writer, checkpoint, available_now).start()
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back with its own schema (also when it has no rows)."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _replace_groups(spark: SparkSession, path: str, staging: str, fresh: DataFrame, replaced: DataFrame,
                     groups: list) -> None:
     """Rewrite the ``time_group`` partitions ``groups`` of ``path``: rows of the ``replaced``
     (run, chunk) pairs come from ``fresh``, all other rows stay. Staged first, since a
     partition cannot be overwritten while it is being read."""
     new = fresh
-    if _exists(spark, path):
+    if path_exists(spark, path):
         old = spark.read.schema(fresh.schema).parquet(path).filter(F.col("time_group").isin(groups)) \
                    .join(replaced, ["run_uuid", "chunk"], "left_anti")
         new = fresh.unionByName(old.select(*fresh.columns))
-    (_stage(new, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (stage_table(new, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("time_group").parquet(path))
 
 
@@ -273,7 +262,7 @@ def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_pa
         fresh = align_bins(sparse_wide(mine, spec), spec) \
             .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
             .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
-        fresh = _stage(fresh, f"{state_path}/fresh/batch_id={bid}")
+        fresh = stage_table(fresh, f"{state_path}/fresh/batch_id={bid}")
         _replace_groups(spark, aligned_path, f"{state_path}/aligned_staging/batch_id={bid}", fresh, touched_rc,
                         groups)
 
@@ -281,11 +270,11 @@ def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_pa
         rn = F.row_number().over(by_run_chunk.orderBy(F.col("time").desc()))
         fresh_tails = fresh.select("run_uuid", "chunk", *tail_cols, rn.alias("rn")).filter(F.col("rn") <= 2)
         index = fresh_tails
-        if _exists(spark, index_path):
+        if path_exists(spark, index_path):
             old = spark.read.schema(fresh_tails.schema).parquet(index_path).join(runs, "run_uuid", "left_semi") \
                        .join(touched_rc, ["run_uuid", "chunk"], "left_anti")
             index = index.unionByName(old.select(*fresh_tails.columns))
-        index = _stage(index, f"{state_path}/index_staging/batch_id={bid}")
+        index = stage_table(index, f"{state_path}/index_staging/batch_id={bid}")
         (index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("run_uuid").parquet(index_path))
 
@@ -300,7 +289,7 @@ def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_pa
             .filter((F.col("marker") == 1) & F.col("next_chunk").isNotNull()) \
             .select("run_uuid", F.col("next_chunk").alias("chunk"))
         affected = touched.select("run_uuid", "chunk").unionByName(nxt).distinct()
-        affected = _stage(affected, f"{state_path}/affected/batch_id={bid}") \
+        affected = stage_table(affected, f"{state_path}/affected/batch_id={bid}") \
                         .withColumn("time_group", F.floor(F.col("chunk") / F.lit(per_group)).cast("long"))
         a_groups = group_list(affected)
         affected_rc = broadcast_if_small(affected.select("run_uuid", "chunk"))
@@ -322,7 +311,7 @@ def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_pa
                        .select("run_uuid", "seg", "t.*", *[F.lit(None).cast("double").alias(c) for c in forces],
                                F.lit(True).alias("is_carry"))
 
-        if not a_groups or not _exists(spark, aligned_path):
+        if not a_groups or not path_exists(spark, aligned_path):
             return
         rows = spark.read.schema(fresh.schema).parquet(aligned_path).filter(F.col("time_group").isin(a_groups)) \
                     .join(affected_rc, ["run_uuid", "chunk"], "left_semi") \

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cellmetry.operators import approx as A
 from cellmetry.operators.anomaly import fit_robust_model, score_bins
 from cellmetry.plans import common, etl
-from cellmetry.plans.late import merge_late_statistics, publish_by_run
 from cellmetry.operators import quality
 from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import run_statistics
@@ -57,15 +56,20 @@ def test_etl_rerun_is_stable(spark, small_dir, scratch):
 
 
 def test_statistics_merge_is_idempotent(spark, small_dir, scratch):
-    path = f"{scratch}/stats"
+    from cellmetry.plans.late import merge_late_statistics, publish_statistics
+    stats, partials = f"{scratch}/stats", f"{scratch}/partials"
     main = common.clean_internal(spark, small_dir, enforce=False)
     late = common.clean_internal(spark, small_dir, table="late_readings", enforce=False)
-    publish_by_run(quality.render_ids(run_statistics(sparse_wide(main))), path)
-    once = sorted(merge_late_statistics(spark, path, main, late).collect())
-    twice = sorted(merge_late_statistics(spark, path, main, late).collect())
-    assert once == twice
+    publish_statistics(spark, stats, partials, main)
+    once = sorted(merge_late_statistics(spark, stats, partials, main, late).collect())
+    twice = sorted(merge_late_statistics(spark, stats, partials, main, late).collect())
     together = sorted(quality.render_ids(run_statistics(sparse_wide(main.unionByName(late)))).collect())
-    assert [tuple(r) for r in once] == [tuple(r) for r in together]
+    assert len(once) == len(together) > 0
+    for a, b, c in zip(once, twice, together):
+        assert a == b
+        assert a[:4] == c[:4]
+        for x, y in zip(a[4:], c[4:]):
+            assert (x is None) == (y is None) and (x is None or x == pytest.approx(y))
 
 
 def test_quantiles_meet_rank_bound(spark, small_dir):
