@@ -7,17 +7,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cellmetry.operators import quality
-from cellmetry.operators.kinematics import run_features
-from cellmetry.operators.late import classify_late_readings, merge_partitions, readings_of_runs, touched_runs
-from cellmetry.operators.reshape import align_bins, sparse_wide
-from cellmetry.operators.runs import chunk_partials, run_statistics, statistics_from_partials
+from cellmetry.operators.late import classify_late_readings, merge_partitions
+from cellmetry.operators.reshape import sparse_wide
+from cellmetry.operators.runs import chunk_partials, statistics_from_partials
 from cellmetry.operators.sequence import chunk_id
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
-from cellmetry.plans.etl import FEATURES_SCHEMA, STATISTICS_SCHEMA
+from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.plans.sql_fragments import clean_cte, run_text
 from cellmetry.sources.readers import broadcast_if_small
 from cellmetry.sources.sinks import path_exists, shared_dir, stage_table
+from cellmetry.streaming.jobs import read_features, update_features
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 
@@ -75,14 +75,15 @@ def merge_late_statistics(spark: SparkSession, stats_path: str, partials_path: s
     return _read_table(spark, stats_path, STATISTICS_SCHEMA)
 
 
-def merge_late_features(spark: SparkSession, table_path: str, main_clean: DataFrame, late_clean: DataFrame,
-                        spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """Recompute the features of the runs the late batch touches and replace only their rows."""
-    runs = touched_runs(late_clean)
-    both = readings_of_runs(main_clean, runs).unionByName(late_clean)
-    fresh = quality.render_ids(run_features(align_bins(sparse_wide(both, spec), spec), spec))
-    merge_partitions(fresh, table_path)
-    return _read_table(spark, table_path, FEATURES_SCHEMA)
+def merge_late_features(spark: SparkSession, state_path: str, out_path: str, late_clean: DataFrame,
+                        batch_id: int, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Merge a late batch into a features table kept by :func:`update_features`.
+
+    Only the time chunks holding late readings (and the next non-empty chunk of
+    each run) are recomputed. Repeating the same batch id gives the same table.
+    """
+    update_features(spark, late_clean, batch_id, state_path, out_path, spec)
+    return read_features(spark, out_path, spec)
 
 
 def statistics_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +98,11 @@ def statistics_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish features of the main batch, then merge the late batch (gated on its own) into them."""
-    path = shared_dir(spark, "features_upsert")
-    main = common.clean_internal(spark, data_dir)
-    publish_by_run(quality.render_ids(run_features(align_bins(sparse_wide(main)))), path)
+    base = shared_dir(spark, "features_upsert")
+    state, out = f"{base}/state", f"{base}/features"
+    update_features(spark, common.clean_internal(spark, data_dir), 0, state, out)
     late = common.clean_internal(spark, data_dir, table="late_readings")
-    return merge_late_features(spark, path, main, late)
+    return merge_late_features(spark, state, out, late, 1)
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -209,20 +209,20 @@ def _replace_groups(spark: SparkSession, path: str, staging: str, fresh: DataFra
          .partitionBy("time_group").parquet(path))
 
 
-def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
-                                   checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
-                                   available_now: bool = True, group_seconds: float = 3600.0):
-    """Keep run features current, recomputing only the time chunks each batch touches.
-
-    Bins never cross a chunk boundary (the chunk width is a multiple of the bin
-    width), so a batch rebuilds the aligned bins of the (run, chunk) pairs it
-    touches from the stored readings of those chunks. A small index keeps, per
-    (run, chunk), the chunk's last two bins. Features change only in the touched
-    chunks and in the first rows of the next non-empty chunk of each run, so those
-    chunks are recomputed, each with the two bins before it carried in from the
-    index. State and output are stored by time group and rewritten one group at
-    a time; every write is keyed by batch id or replaces whole partitions, so a
-    replayed batch gives the same result.
+def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, state_path: str, out_path: str,
+                    spec: TelemetrySpec = DEFAULT_SPEC, group_seconds: float = 3600.0) -> None:
+    """Fold new clean readings into the features state, recomputing only the chunks they touch.
+
+    ``new_clean`` has the clean-reading columns (raw double run id). Bins never
+    cross a chunk boundary (the chunk width is a multiple of the bin width), so
+    the aligned bins of the touched (run, chunk) pairs are rebuilt from the
+    stored readings of those chunks. A small index keeps, per (run, chunk), the
+    chunk's last two bins. Features change only in the touched chunks and in
+    the first rows of the next non-empty chunk of each run, so those chunks are
+    recomputed, each with the two bins before it carried in from the index.
+    State and output are stored by time group and rewritten one group at a time;
+    every write is keyed by ``batch_id`` or replaces whole partitions, so
+    repeating a call with the same id gives the same state.
     """
     from cellmetry.operators.sequence import chunk_id
     from cellmetry.sources.readers import bounded_collect, broadcast_if_small
@@ -234,96 +234,104 @@ def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_pa
     pos = [f"{a}_{r}" for a in ("x", "y", "z") for r in (1, 2)]
     forces = [c for c in spec.channels if c not in pos]
     tail_cols = ["time"] + pos
-    flagged = quality.flag_readings(raw_stream, spec, bounds)
-    clean = quality.clean_flagged(flagged) \
-        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
-        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
-    spark = raw_stream.sparkSession
     readings, aligned_path, index_path = f"{state_path}/readings", f"{state_path}/aligned", f"{state_path}/index"
     by_run_chunk = Window.partitionBy("run_uuid", "chunk")
+    bid = int(batch_id)
 
     def group_list(df: DataFrame) -> list:
         return [r[0] for r in bounded_collect(df.select("time_group").distinct(), 1_000_000, "time groups")]
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        bid = int(batch_id)
-        folder = f"{readings}/batch_id={bid}"
-        batch.repartition("time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
-        touched = spark.read.parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
-        groups = group_list(touched)
-        if not groups:
-            return
-        touched_rc = broadcast_if_small(touched.select("run_uuid", "chunk"))
-        runs = broadcast_if_small(touched.select("run_uuid").distinct())
+    batch = new_clean.select(*CLEAN_COLUMNS) \
+        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
+        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
+    folder = f"{readings}/batch_id={bid}"
+    batch.repartition("time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
+    touched = spark.read.parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
+    groups = group_list(touched)
+    if not groups:
+        return
+    touched_rc = broadcast_if_small(touched.select("run_uuid", "chunk"))
+    runs = broadcast_if_small(touched.select("run_uuid").distinct())
+
+    # Bins of the touched chunks, from every stored reading of those chunks.
+    stored = spark.read.parquet(readings).filter(F.col("time_group").isin(groups))
+    mine = stored.join(touched_rc, ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
+    fresh = align_bins(sparse_wide(mine, spec), spec) \
+        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
+        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
+    fresh = stage_table(fresh, f"{state_path}/fresh/batch_id={bid}")
+    _replace_groups(spark, aligned_path, f"{state_path}/aligned_staging/batch_id={bid}", fresh, touched_rc,
+                    groups)
+
+    # Index of the touched runs: the last two bins of every non-empty chunk.
+    rn = F.row_number().over(by_run_chunk.orderBy(F.col("time").desc()))
+    fresh_tails = fresh.select("run_uuid", "chunk", *tail_cols, rn.alias("rn")).filter(F.col("rn") <= 2)
+    index = fresh_tails
+    if path_exists(spark, index_path):
+        old = spark.read.schema(fresh_tails.schema).parquet(index_path).join(runs, "run_uuid", "left_semi") \
+                   .join(touched_rc, ["run_uuid", "chunk"], "left_anti")
+        index = index.unionByName(old.select(*fresh_tails.columns))
+    index = stage_table(index, f"{state_path}/index_staging/batch_id={bid}")
+    (index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("run_uuid").parquet(index_path))
+
+    # Affected chunks: the touched ones and, per run, the next non-empty chunk after each.
+    markers = touched.select("run_uuid", "chunk", F.lit(1).alias("marker"), F.lit(None).cast("long").alias("ic"))
+    firsts = index.filter(F.col("rn") == 1).select("run_uuid", "chunk", F.lit(0).alias("marker"),
+                                                   F.col("chunk").alias("ic"))
+    after = Window.partitionBy("run_uuid").orderBy(F.col("chunk").desc(), F.col("marker").desc()) \
+                  .rowsBetween(Window.unboundedPreceding, -1)
+    nxt = markers.unionByName(firsts).select(
+        "run_uuid", "marker", F.last("ic", ignorenulls=True).over(after).alias("next_chunk")) \
+        .filter((F.col("marker") == 1) & F.col("next_chunk").isNotNull()) \
+        .select("run_uuid", F.col("next_chunk").alias("chunk"))
+    affected = touched.select("run_uuid", "chunk").unionByName(nxt).distinct()
+    affected = stage_table(affected, f"{state_path}/affected/batch_id={bid}") \
+                    .withColumn("time_group", F.floor(F.col("chunk") / F.lit(per_group)).cast("long"))
+    a_groups = group_list(affected)
+    affected_rc = broadcast_if_small(affected.select("run_uuid", "chunk"))
+
+    # Two carried bins before each affected chunk: the latest index rows of earlier chunks.
+    tail = F.struct(*tail_cols)
+    ordered = Window.partitionBy("run_uuid").orderBy("time")
+    pairs = index.select("run_uuid", "chunk", F.lit(0).alias("marker"), "time",
+                         F.struct(tail.alias("c1"), F.lag(tail).over(ordered).alias("c2")).alias("pair"))
+    amarks = affected.select("run_uuid", "chunk", F.lit(1).alias("marker"), F.lit(None).cast("timestamp")
+                             .alias("time"), F.lit(None).cast(pairs.schema["pair"].dataType).alias("pair"))
+    before = Window.partitionBy("run_uuid").orderBy("chunk", F.col("marker").desc(), "time") \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    carry = pairs.unionByName(amarks).select(
+        "run_uuid", "chunk", "marker", F.last("pair", ignorenulls=True).over(before).alias("p")) \
+        .filter(F.col("marker") == 1)
+    carried = carry.select("run_uuid", F.col("chunk").alias("seg"), F.explode(F.array("p.c1", "p.c2")).alias("t")) \
+                   .filter(F.col("t").isNotNull()) \
+                   .select("run_uuid", "seg", "t.*", *[F.lit(None).cast("double").alias(c) for c in forces],
+                           F.lit(True).alias("is_carry"))
+
+    if not a_groups or not path_exists(spark, aligned_path):
+        return
+    rows = spark.read.schema(fresh.schema).parquet(aligned_path).filter(F.col("time_group").isin(a_groups)) \
+                .join(affected_rc, ["run_uuid", "chunk"], "left_semi") \
+                .select("run_uuid", F.col("chunk").alias("seg"), "time", *pos, *forces,
+                        F.lit(False).alias("is_carry"))
+    series = rows.unionByName(carried.select(*rows.columns))
+    feats = run_features(series, spec, chunk_seconds=None, keys=("run_uuid", "seg")) \
+        .filter(~F.col("is_carry")) \
+        .withColumn("chunk", F.col("seg")) \
+        .withColumn("time_group", chunk_id(F.col("time"), group_seconds)) \
+        .drop("seg", "is_carry")
+    _replace_groups(spark, out_path, f"{state_path}/out_staging/batch_id={bid}", feats, affected_rc, a_groups)
 
-        # Bins of the touched chunks, from every stored reading of those chunks.
-        stored = spark.read.parquet(readings).filter(F.col("time_group").isin(groups))
-        mine = stored.join(touched_rc, ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
-        fresh = align_bins(sparse_wide(mine, spec), spec) \
-            .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
-            .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
-        fresh = stage_table(fresh, f"{state_path}/fresh/batch_id={bid}")
-        _replace_groups(spark, aligned_path, f"{state_path}/aligned_staging/batch_id={bid}", fresh, touched_rc,
-                        groups)
-
-        # Index of the touched runs: the last two bins of every non-empty chunk.
-        rn = F.row_number().over(by_run_chunk.orderBy(F.col("time").desc()))
-        fresh_tails = fresh.select("run_uuid", "chunk", *tail_cols, rn.alias("rn")).filter(F.col("rn") <= 2)
-        index = fresh_tails
-        if path_exists(spark, index_path):
-            old = spark.read.schema(fresh_tails.schema).parquet(index_path).join(runs, "run_uuid", "left_semi") \
-                       .join(touched_rc, ["run_uuid", "chunk"], "left_anti")
-            index = index.unionByName(old.select(*fresh_tails.columns))
-        index = stage_table(index, f"{state_path}/index_staging/batch_id={bid}")
-        (index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("run_uuid").parquet(index_path))
-
-        # Affected chunks: the touched ones and, per run, the next non-empty chunk after each.
-        markers = touched.select("run_uuid", "chunk", F.lit(1).alias("marker"), F.lit(None).cast("long").alias("ic"))
-        firsts = index.filter(F.col("rn") == 1).select("run_uuid", "chunk", F.lit(0).alias("marker"),
-                                                       F.col("chunk").alias("ic"))
-        after = Window.partitionBy("run_uuid").orderBy(F.col("chunk").desc(), F.col("marker").desc()) \
-                      .rowsBetween(Window.unboundedPreceding, -1)
-        nxt = markers.unionByName(firsts).select(
-            "run_uuid", "marker", F.last("ic", ignorenulls=True).over(after).alias("next_chunk")) \
-            .filter((F.col("marker") == 1) & F.col("next_chunk").isNotNull()) \
-            .select("run_uuid", F.col("next_chunk").alias("chunk"))
-        affected = touched.select("run_uuid", "chunk").unionByName(nxt).distinct()
-        affected = stage_table(affected, f"{state_path}/affected/batch_id={bid}") \
-                        .withColumn("time_group", F.floor(F.col("chunk") / F.lit(per_group)).cast("long"))
-        a_groups = group_list(affected)
-        affected_rc = broadcast_if_small(affected.select("run_uuid", "chunk"))
-
-        # Two carried bins before each affected chunk: the latest index rows of earlier chunks.
-        tail = F.struct(*tail_cols)
-        ordered = Window.partitionBy("run_uuid").orderBy("time")
-        pairs = index.select("run_uuid", "chunk", F.lit(0).alias("marker"), "time",
-                             F.struct(tail.alias("c1"), F.lag(tail).over(ordered).alias("c2")).alias("pair"))
-        amarks = affected.select("run_uuid", "chunk", F.lit(1).alias("marker"), F.lit(None).cast("timestamp")
-                                 .alias("time"), F.lit(None).cast(pairs.schema["pair"].dataType).alias("pair"))
-        before = Window.partitionBy("run_uuid").orderBy("chunk", F.col("marker").desc(), "time") \
-                       .rowsBetween(Window.unboundedPreceding, -1)
-        carry = pairs.unionByName(amarks).select(
-            "run_uuid", "chunk", "marker", F.last("pair", ignorenulls=True).over(before).alias("p")) \
-            .filter(F.col("marker") == 1)
-        carried = carry.select("run_uuid", F.col("chunk").alias("seg"), F.explode(F.array("p.c1", "p.c2")).alias("t")) \
-                       .filter(F.col("t").isNotNull()) \
-                       .select("run_uuid", "seg", "t.*", *[F.lit(None).cast("double").alias(c) for c in forces],
-                               F.lit(True).alias("is_carry"))
-
-        if not a_groups or not path_exists(spark, aligned_path):
-            return
-        rows = spark.read.schema(fresh.schema).parquet(aligned_path).filter(F.col("time_group").isin(a_groups)) \
-                    .join(affected_rc, ["run_uuid", "chunk"], "left_semi") \
-                    .select("run_uuid", F.col("chunk").alias("seg"), "time", *pos, *forces,
-                            F.lit(False).alias("is_carry"))
-        series = rows.unionByName(carried.select(*rows.columns))
-        feats = run_features(series, spec, chunk_seconds=None, keys=("run_uuid", "seg")) \
-            .filter(~F.col("is_carry")) \
-            .withColumn("chunk", F.col("seg")) \
-            .withColumn("time_group", chunk_id(F.col("time"), group_seconds)) \
-            .drop("seg", "is_carry")
-        _replace_groups(spark, out_path, f"{state_path}/out_staging/batch_id={bid}", feats, affected_rc, a_groups)
+
+def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
+                                   checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
+                                   available_now: bool = True, group_seconds: float = 3600.0):
+    """Keep run features current while readings stream in; each batch goes through :func:`update_features`."""
+    clean = quality.clean_flagged(quality.flag_readings(raw_stream, spec, bounds))
+    spark = raw_stream.sparkSession
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        update_features(spark, batch, batch_id, state_path, out_path, spec, group_seconds)
 
     writer = clean.writeStream.outputMode("append").foreachBatch(publish)
     return _run(writer, checkpoint, available_now).start()
