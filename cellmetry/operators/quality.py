@@ -25,7 +25,7 @@ class QualityGateError(ValueError):
 # ---------------------------------------------------------------- casts and schema
 
 def cast_readings(raw: DataFrame, render: bool = True) -> DataFrame:
-    """Cast raw columns to the cleaning contract: text, double, text, int, run id, text.
+    """Cast raw columns to the types the cleaning expects: text, double, text, int, run id, text.
 
     Columns keep their input order and any extra column passes through
     unchanged, so the schema check sees the input's real shape.

@@ -1,7 +1,8 @@
-"""DuckDB SQL fragments shared by the reference queries that test the Spark jobs.
+"""DuckDB SQL fragments shared by the SQL statements that state each job's expected result.
 
-Each reference query runs over the tables registered as views under their
-own names (readings, late_readings, bin_widths, channel_bounds).
+Each statement runs over the tables registered as views under their own
+names (readings, late_readings, bin_widths, channel_bounds); the tests compare
+every job with its statement.
 """
 
 # Accepted time text (ISO-8601 UTC, 0-3 fraction digits, literal Z) and the two parse formats.
