@@ -98,3 +98,16 @@ def run_exclusions(sparse: DataFrame, aligned: DataFrame, spec: TelemetrySpec =
     missing = F.array_sort(F.filter(
         F.array(*[F.when(F.col(c) == 0, F.lit(c)) for c in chans]), lambda x: x.isNotNull()))
     return out.select("run_uuid", "n_sparse_rows", missing.alias("missing_channels"))
+
+
+def run_chunk_profile(clean: DataFrame, chunk_seconds: float = 60.0) -> DataFrame:
+    """Per run and time chunk: clean readings and distinct times.
+
+    Ordered jobs split each run into chunks of this width; the largest chunks
+    show how much one task handles, which guides the chunk width on skewed runs.
+    """
+    width_us = int(round(chunk_seconds * 1_000_000))
+    us = F.unix_micros("time")
+    start = F.timestamp_micros(us - F.pmod(us, F.lit(width_us)))
+    return clean.groupBy("run_uuid", start.alias("chunk_start")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_distinct("time").alias("n_times"))

@@ -81,6 +81,11 @@ def daily_run_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_run_summary(common.statistics_internal(spark, data_dir))
 
 
+def run_chunk_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings and distinct times per run and 60 s chunk, to size the chunks of ordered jobs."""
+    return render(D.run_chunk_profile(common.clean_internal(spark, data_dir, enforce=False)))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _BOUNDED = f"""
@@ -200,3 +205,10 @@ SELECT CAST(run_start_time AS DATE) AS start_date, count(*) AS n_runs,
   sum(total_distance_robot_1) AS distance_robot_1, sum(total_distance_robot_2) AS distance_robot_2
 FROM s GROUP BY 1
 """
+
+RUN_CHUNK_PROFILE_SQL = f"""
+WITH clean AS ({clean_cte()})
+SELECT {run_text('run_key')} AS run_uuid, make_timestamp(epoch_us(time) - (epoch_us(time) % 60000000)) AS chunk_start,
+  count(*) AS n_readings, count(DISTINCT time) AS n_times
+FROM clean GROUP BY run_key, 2
+"""
