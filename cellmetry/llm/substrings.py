@@ -120,6 +120,8 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
         each = parts.select("id", F.explode("parts").alias("part"))
         shared = (each.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .where("first < last").select("part", "first"))
+        # Written, so that the join reads both sides from shuffles of its own and Spark can split a frequent passage.
+        shared = stage_table(shared, f"{folder}/shared-{length}")
         hits = each.join(shared, "part")
         if length == window:
             hits = hits.where("id > first")
