@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellmetry.llm import statistics
 from cellmetry.llm.textarrays import Texts, text_chunks
+from cellmetry.sources.sinks import shared_dir, stage_table
 
 #: Words are counted in so many buckets by hash, which bounds what a language's counts take.
 BUCKETS = 8192
@@ -86,6 +87,7 @@ def language_references(documents: DataFrame, text_col: str, lang_col: str, rule
 
     frame = documents.where(F.col(lang_col).isNotNull()).select(F.col(text_col), F.col(lang_col).cast("string"))
     counts = frame.mapInArrow(of_batches, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
+    counts = stage_table(counts, shared_dir(documents.sparkSession, "language-counts"))
     # At most 1 / min_language_share languages, each with its classes and 1 / common_share words.
     words = F.when(F.col("bin") < BUCKETS, F.col("n")).otherwise(0)
     by_lang = counts.groupBy("lang").agg(F.sum(words).alias("words"), F.collect_list(F.when(

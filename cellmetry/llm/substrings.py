@@ -86,9 +86,10 @@ def _windows_of(frame: DataFrame, window: int, length: int, before: int | None)
     return frame.mapInArrow(of_batches, f"id {kind}, digest binary, parts array<long>")
 
 
-def _copies(each: DataFrame) -> DataFrame:
+def _copies(each: DataFrame, path: str) -> DataFrame:
     """Texts that a document with a smaller id has in full: ``id`` and the text's digest."""
     first = each.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    first = stage_table(first, path)  # so that Spark can split a text with very many copies in the join
     return each.select("id", "digest").join(first, "digest").where("id > first").select("id", "digest").distinct()
 
 
@@ -115,7 +116,7 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
         parts = stage_table(_windows_of(frame, window, length, before), f"{folder}/parts-{length}")
         if copies is None:
             # Copies of a whole earlier text are settled by its digest: their windows all start there.
-            copies = stage_table(_copies(parts), f"{folder}/copies")
+            copies = stage_table(_copies(parts, f"{folder}/first-copies"), f"{folder}/copies")
             parts = parts.join(copies, ["id", "digest"], "left_anti")
         each = parts.select("id", F.explode("parts").alias("part"))
         shared = (each.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last"))
