@@ -5,20 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _TWO_32 = 4294967296.0
-
-
-def _exact_integer(d: Column) -> Column:
-    """Exact decimal value of round(|d|), for |d| < 2**85.
-
-    A plain cast of a double to decimal goes through its shortest text form,
-    which is not the exact binary value. Splitting at 2**32 keeps every part
-    exactly representable as a long.
-    """
-    a = F.round(F.abs(d))
-    hi = F.floor(a / F.lit(_TWO_32))
-    lo = a - hi * F.lit(_TWO_32)
-    return (hi.cast("decimal(38,0)") * F.lit(_TWO_32).cast("decimal(38,0)")
-            + lo.cast("long").cast("decimal(38,0)")).cast("decimal(38,0)")
+#: Up to here the digits are worked out in long arithmetic.
+_EXACT_BELOW = 3.8e25
 
 
 def _rounded_text(digits: Column, ndigits: Column, p: int) -> Column:
@@ -41,6 +29,14 @@ def _java_digits(d: Column) -> Column:
     return F.when(s.contains("E") & (exp >= F.length(frac)), expanded).otherwise(plain)
 
 
+def _id_text(d: Column, small: Column) -> Column:
+    """``small`` for ids of up to 25 digits, the expanded text form beyond; null for null, NaN and infinity."""
+    size = F.abs(d)
+    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+    text = F.when(size < F.lit(_EXACT_BELOW), small).otherwise(_java_digits(d))
+    return F.when(d.isNotNull() & ~F.isnan(d) & (size != F.lit(float("inf"))), F.concat(sign, text))
+
+
 def render_run_id(d: Column, style: str = "shortest") -> Column:
     """Shortest round-trip decimal digits of a float id, zero-padded, no exponent.
 
@@ -55,13 +51,11 @@ def render_run_id(d: Column, style: str = "shortest") -> Column:
     ``'7582293080991470000'``); use it to match ids published by jobs that
     formatted ids with ``%.0f`` on such a JVM.
     """
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(3.8e25))
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
     if style == "java":
-        return F.when(finite, F.concat(sign, _java_digits(d)))
+        return _id_text(d, _java_digits(d))
     if style != "shortest":
         raise ValueError("style must be 'shortest' or 'java'")
-    return F.when(finite, F.concat(sign, shortest_from_digits(d, exact_digits(d))))
+    return _id_text(d, shortest_from_digits(d, exact_digits(d)))
 
 
 def exact_digits(d: Column) -> Column:
@@ -103,8 +97,5 @@ def render_run_id_frame(df, column: str = "run_uuid"):
     branches of a conditional.
     """
     d = F.col(column)
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(3.8e25))
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
-    staged = df.withColumn("__id_digits", F.when(finite, exact_digits(d)))
-    text = F.when(finite, F.concat(sign, shortest_from_digits(d, F.col("__id_digits"))))
-    return staged.withColumn(column, text).drop("__id_digits")
+    staged = df.withColumn("__id_digits", F.when(F.abs(d) < F.lit(_EXACT_BELOW), exact_digits(d)))
+    return staged.withColumn(column, _id_text(d, shortest_from_digits(d, F.col("__id_digits")))).drop("__id_digits")

@@ -35,8 +35,9 @@ def score_bins(features: DataFrame, model: dict, threshold: float = 6.0) -> Data
     """Each bin with its score, the feature that drives it, and whether it exceeds ``threshold``."""
     zs = []
     for c, (median, mad) in model.items():
-        scale = _MAD_TO_SIGMA * mad if mad else None
-        z = F.abs(F.col(c) - F.lit(median)) / F.lit(scale) if scale else F.lit(0.0)
+        away = F.abs(F.col(c) - F.lit(median))
+        # Any departure from a feature that hardly ever changes is as anomalous as can be.
+        z = away / F.lit(_MAD_TO_SIGMA * mad) if mad else F.when(away > 0, float("inf")).otherwise(0.0)
         zs.append(F.struct(z.alias("z"), F.lit(c).alias("feature")))
     top = F.array_max(F.array(*zs)) if zs else F.struct(F.lit(0.0).alias("z"), F.lit(None).cast("string").alias("feature"))
     return features.select("time", "run_uuid", top.alias("__top")).select(

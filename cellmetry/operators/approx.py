@@ -7,11 +7,16 @@ the map side and a single hot group never has to be gathered in one task.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, functions as F
 
 from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
+#: Distinct counts estimated below this are counted exactly.
+FEW_VALUES = 40
+
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
@@ -37,20 +42,27 @@ def approx_run_time_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_profile_distinct(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per raw column: exact null count (NaN counts as null) and estimated distinct non-null values."""
+    """Per raw column: exact null count (NaN counts as null) and estimated distinct non-null values.
+
+    Columns that are estimated to hold few values are counted exactly in a second pass.
+    """
     aggs = []
     for c, t in raw.dtypes:
         col = F.col(c)
         missing = col.isNull() | F.isnan(col) if t in ("double", "float") else col.isNull()
         present = F.when(~F.isnan(col), col) if t in ("double", "float") else col
         aggs += [F.count_if(missing).alias(f"{c}__null"), F.approx_count_distinct(present, rsd).alias(f"{c}__nd")]
-    wide = raw.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"{c}__null").alias("n_null"),
-                              F.col(f"{c}__nd").alias("n_distinct_approx")) for c in raw.columns])
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    counts = raw.agg(*aggs).first().asDict()
+    few = [c for c in raw.columns if counts[f"{c}__nd"] < FEW_VALUES]
+    if few:
+        exact = raw.agg(*[F.count_distinct(F.when(~F.isnan(c), F.col(c)) if t in ("double", "float") else F.col(c))
+                          .alias(f"{c}__nd") for c, t in raw.dtypes if c in few])
+        counts |= exact.first().asDict()
+    rows = [(c, counts[f"{c}__null"], counts[f"{c}__nd"]) for c in raw.columns]
+    return raw.sparkSession.createDataFrame(rows, "column string, n_null bigint, n_distinct_approx bigint")
 
 
-def sigma_clipped_bounds(values: DataFrame, by: list, k: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def sigma_clipped_bounds(values: DataFrame, by: list, k: float = 3.0) -> DataFrame:
     """Iterative k-sigma clipping per group, as a loop of distributed aggregates.
 
     Each round computes count, mean and sample deviation of the values still
@@ -64,14 +76,13 @@ def sigma_clipped_bounds(values: DataFrame, by: list, k: float = 3.0, max_rounds
     state = {}
     active = None
     history = {}
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):  # every round but a group's last drops a value, so this ends
         keep = F.lit(True)
-        for key, lims in history.items():
+        for key, (lo, hi) in history.items():
             match = F.lit(True)
             for c, x in zip(by, key):
                 match = match & (F.col(c) == F.lit(x))
-            for lo, hi in lims:
-                keep = keep & (~match | ((v >= F.lit(lo)) & (v <= F.lit(hi))))
+            keep = keep & (~match | ((v >= F.lit(lo)) & (v <= F.lit(hi))))
         kept = values.filter(keep)
         if active is not None:
             cond = F.lit(False)
@@ -96,7 +107,8 @@ def sigma_clipped_bounds(values: DataFrame, by: list, k: float = 3.0, max_rounds
             if r["sd"] is None:
                 state[key]["done"] = True
                 continue
-            history.setdefault(key, []).append((r["mean"] - k * r["sd"], r["mean"] + k * r["sd"]))
+            lo, hi = history.get(key, (float("-inf"), float("inf")))
+            history[key] = max(lo, r["mean"] - k * r["sd"]), min(hi, r["mean"] + k * r["sd"])
             nxt.append(key)
         active = nxt
         if not active:

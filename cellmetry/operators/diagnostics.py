@@ -35,12 +35,10 @@ def domain_violations(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) ->
     checks = [("robot_id", F.col("robot_id").cast("string"), ~F.col("robot_id").isin(*spec.robots)),
               ("field", F.col("field"), ~F.col("field").isin(*spec.fields)),
               ("sensor_type", F.col("sensor_type"), ~F.col("sensor_type").isin(*spec.sensors))]
-    parts = [c.filter(bad).groupBy(text.alias("value")).agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit(name).alias("column"), "value", "n") for name, text, bad in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = F.array_compact(F.array(*[F.when(bad, F.struct(F.lit(name).alias("column"), text.alias("value")))
+                                      for name, text, bad in checks]))
+    return (c.select(F.explode(found).alias("v")).groupBy("v.column", "v.value")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def range_violations_by_field(flagged: DataFrame, bounds: DataFrame) -> DataFrame:

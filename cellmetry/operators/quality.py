@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cellmetry.functions import parse_time, render_run_id
 from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.sources.readers import bounds_from_table
-from cellmetry.spec import CAST_SCHEMA, CLEAN_COLUMNS, DEFAULT_SPEC, TelemetrySpec
+from cellmetry.spec import CAST_SCHEMA, CLEAN_COLUMNS, DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpec
 
 
 class QualityGateError(ValueError):
@@ -41,6 +41,14 @@ def cast_readings(raw: DataFrame, render: bool = True) -> DataFrame:
     return raw.select(*[casts[c].alias(c) if c in casts else F.col(c) for c in raw.columns])
 
 
+def cast_schema(schema: T.StructType) -> T.StructType:
+    """The schema after the casts of :func:`cast_readings`; a column of another kind than expected keeps its type."""
+    readable = {c.name: T.StringType if isinstance(c.dataType, T.StringType) else T.NumericType for c in RAW_SCHEMA}
+    target = {c.name: c.dataType for c in CAST_SCHEMA}
+    return T.StructType([T.StructField(c.name, target[c.name] if isinstance(c.dataType, readable.get(c.name, ()))
+                                       else c.dataType) for c in schema])
+
+
 def schema_report_rows(schema: T.StructType, expected: T.StructType = CAST_SCHEMA) -> list:
     """Compare a schema with the expected one by position: names and types, not nullability."""
     rows = []
@@ -64,9 +72,14 @@ def schema_report(df: DataFrame, expected: T.StructType = CAST_SCHEMA) -> DataFr
     return df.sparkSession.createDataFrame(schema_report_rows(df.schema, expected), SCHEMA_REPORT_SCHEMA)
 
 
-def check_schema(df: DataFrame, expected: T.StructType = CAST_SCHEMA) -> None:
+def raw_schema_report(raw: DataFrame) -> DataFrame:
+    """The report for raw readings, as their columns are after the casts."""
+    return raw.sparkSession.createDataFrame(schema_report_rows(cast_schema(raw.schema)), SCHEMA_REPORT_SCHEMA)
+
+
+def check_schema(schema: T.StructType, expected: T.StructType = CAST_SCHEMA) -> None:
     """Raise ``ValueError`` unless names, order and types match the expected schema."""
-    bad = [r for r in schema_report_rows(df.schema, expected) if not r[5]]
+    bad = [r for r in schema_report_rows(schema, expected) if not r[5]]
     if bad:
         raise ValueError(f"schema mismatch at positions {[r[0] for r in bad]}: {bad}")
 
@@ -118,7 +131,7 @@ def flag_readings(raw: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, bounds: di
     )
     complete = (F.col("time").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value")
                 & F.col("field").isNotNull() & F.col("robot_id").isNotNull()
-                & F.col("run_uuid").isNotNull() & F.col("sensor_type").isNotNull())
+                & F.col("run_uuid").isNotNull() & ~F.isnan("run_uuid") & F.col("sensor_type").isNotNull())
     in_domain = (F.col("robot_id").isin(*spec.robots) & F.col("field").isin(*spec.fields)
                  & F.col("sensor_type").isin(*spec.sensors))
     return df.select(
@@ -229,7 +242,7 @@ def clean_readings(raw: DataFrame, bounds: DataFrame | None = None, spec: Teleme
     repeated. ``render=False`` keeps the raw double run id for further
     pipeline steps.
     """
-    check_schema(cast_readings(raw))
+    check_schema(cast_schema(raw.schema))
     flagged = flag_readings(raw, spec, bounds_from_table(bounds, spec.bounds), repair)
     if enforce:
         enforce_gates(gate_report(flagged, spec).collect())
@@ -254,7 +267,7 @@ def with_reject_reason(raw: DataFrame, bounds: DataFrame | None = None,
               .when(F.isnan("value"), "nan_value")
               .when(c("field").isNull(), "null_field")
               .when(c("robot_id").try_cast("int").isNull(), "null_robot")
-              .when(c("run_uuid").isNull(), "null_run")
+              .when(c("run_uuid").isNull() | F.isnan("run_uuid"), "null_run")
               .when(parsed.isNull(), "bad_time")
               .when(c("sensor_type").isNull(), "null_sensor")
               .when(~range_flag(c("value"), c("field"), b), "out_of_range"))

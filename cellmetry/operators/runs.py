@@ -11,16 +11,10 @@ from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 def robot_points(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Complete position points (x, y, z all present) of each robot: run_uuid, robot_id, time, x, y, z."""
-    parts = []
-    for r in spec.robots:
-        x, y, z = F.col(f"x_{r}"), F.col(f"y_{r}"), F.col(f"z_{r}")
-        parts.append(sparse.filter(x.isNotNull() & y.isNotNull() & z.isNotNull())
-                     .select("run_uuid", F.lit(int(r)).alias("robot_id"), "time",
-                             x.alias("x"), y.alias("y"), z.alias("z")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    each = F.array(*[F.struct(F.lit(int(r)).alias("robot_id"), *[F.col(f"{c}_{r}").alias(c) for c in "xyz"])
+                     for r in spec.robots])
+    return (sparse.select("run_uuid", "time", F.explode(each).alias("p"))
+            .select("run_uuid", "p.robot_id", "time", "p.x", "p.y", "p.z").dropna(subset=["x", "y", "z"]))
 
 
 def path_steps(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
@@ -77,12 +71,9 @@ def run_dropouts(aligned: DataFrame, min_gap_seconds: float = 1.0,
 
 def run_peak_kinematics(features: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Per run and robot: number of bins, mean and peak speed, peak acceleration and peak force."""
-    per_robot = [features.select("run_uuid", F.lit(int(r)).alias("robot_id"),
-                                 F.col(f"v{r}").alias("speed"), F.col(f"a{r}").alias("acc"),
-                                 F.col(f"f{r}").alias("force")) for r in spec.robots]
-    long = per_robot[0]
-    for p in per_robot[1:]:
-        long = long.unionByName(p)
+    each = F.array(*[F.struct(F.lit(int(r)).alias("robot_id"), F.col(f"v{r}").alias("speed"),
+                              F.col(f"a{r}").alias("acc"), F.col(f"f{r}").alias("force")) for r in spec.robots])
+    long = features.select("run_uuid", F.explode(each).alias("p")).select("run_uuid", "p.*")
     return long.groupBy("run_uuid", "robot_id").agg(
         F.count(F.lit(1)).alias("n_bins"), F.avg("speed").alias("mean_speed"),
         F.max("speed").alias("max_speed"), F.max("acc").alias("max_acceleration"),

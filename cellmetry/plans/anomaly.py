@@ -24,6 +24,5 @@ def anomalous_bin_detection_query(spark: SparkSession, data_dir: str) -> DataFra
     train = normal_runs(quality.with_reject_reason(raw, read_channel_bounds(spark, data_dir)))
     model = fit_robust_model(features, train_runs=train)
     if not model:
-        # No run is clean enough to train on; fall back to all runs (robust statistics tolerate outliers).
-        model = fit_robust_model(features)
+        raise ValueError("no run with aligned bins has few enough rejected readings to train on")
     return quality.render_ids(score_bins(features, model))

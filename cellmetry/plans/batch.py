@@ -36,7 +36,7 @@ def quality_gate_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_check_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cast readings schema compared with the expected six-column schema."""
-    return quality.schema_report(quality.cast_readings(common.raw_readings(spark, data_dir)))
+    return quality.raw_schema_report(common.raw_readings(spark, data_dir))
 
 
 def sparse_wide_query(spark: SparkSession, data_dir: str) -> DataFrame:

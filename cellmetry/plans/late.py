@@ -51,18 +51,21 @@ def merge_late_statistics(spark: SparkSession, stats_path: str, partials_path: s
     """Merge a late batch into published statistics, recomputing only the time chunks it touches.
 
     The partials of the (run, chunk) pairs holding late readings are rebuilt
-    from the readings of both batches in those chunks; each touched run's
-    statistics row is then combined from its partials and replaced. Work after
-    the scan follows the touched chunks, not the length of the runs. Idempotent:
-    applying the same batch again rebuilds the same partials.
+    from the readings of the main batch and of every late batch so far in those chunks; each touched
+    run's statistics row is then combined from its partials and replaced. Work after the scan follows the
+    touched chunks, not the length of the runs. Idempotent: applying the same batch again rebuilds the
+    same partials, as repeated readings count once.
     """
+    late_path = f"{partials_path}_late"
+    stage_table(late_clean, f"{late_path}/batch={uuid.uuid4().hex[:12]}")
+    every_late = spark.read.schema(late_clean.schema).parquet(late_path)
     chunk = chunk_id(F.col("time"), spec.chunk_seconds)
     touched = late_clean.select("run_uuid", chunk.alias("chunk")).distinct()
     touched_rc = broadcast_if_small(touched)
     runs = broadcast_if_small(touched.select("run_uuid").distinct())
-    main_part = main_clean.withColumn("chunk", chunk).join(touched_rc, ["run_uuid", "chunk"], "left_semi") \
-                          .drop("chunk")
-    fresh = chunk_partials(sparse_wide(main_part.unionByName(late_clean), spec), spec)
+    mine = main_clean.unionByName(every_late.select(*main_clean.columns)).withColumn("chunk", chunk) \
+                     .join(touched_rc, ["run_uuid", "chunk"], "left_semi").drop("chunk")
+    fresh = chunk_partials(sparse_wide(mine, spec), spec)
     merged = fresh
     if path_exists(spark, partials_path):
         kept = spark.read.schema(fresh.schema).parquet(partials_path).join(runs, "run_uuid", "left_semi") \

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellmetry.spec import RAW_SCHEMA
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
@@ -13,12 +11,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw long-format readings with the declared six-column schema.
-
-    Columns missing from the file read as null; the declared types make the
-    scan independent of what a particular file happens to infer.
-    """
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    """Read raw long-format readings with the file's own schema, which the cleaning job checks."""
+    return spark.read.parquet(path)
 
 
 def read_channel_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

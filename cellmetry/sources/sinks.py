@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,15 @@ def shared_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     """A folder under the cluster's shared checkpoint location.
 
     The base is ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set does it fall back to the warehouse folder, and it
-    then registers that as the checkpoint folder so that ``checkpoint()`` works.
+    When neither is set, a session on one machine gets a new temporary folder, which
+    becomes its checkpoint folder; on a cluster this raises, as machines would not see each
+    other's files.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        base = tempfile.mkdtemp(prefix="checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
     name = "/".join(parts)
     if unique:
@@ -30,15 +34,16 @@ def shared_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
 def publish_table(df: DataFrame, name: str, path: str, partition_by: list | None = None) -> None:
     """Replace a named result table, schema included, stored at ``path``.
 
-    An explicit path keeps reruns from failing on a leftover managed folder;
-    overwrite replaces earlier content instead of appending.
+    The new rows are computed and written to the shared checkpoint folder first, so that a failure
+    there leaves the earlier table as it was.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    folder = shared_dir(spark, "publish")
+    writer = stage_table(df, folder).write.mode("overwrite").format("parquet").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     writer.saveAsTable(name)
+    delete_folder(spark, folder)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -83,6 +88,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself, on any Hadoop-supported file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (replacing it) and read it back with its own schema.
 

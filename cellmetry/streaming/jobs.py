@@ -111,35 +111,6 @@ def read_aligned_bins(spark: SparkSession, out_path: str, spec: TelemetrySpec =
     return quality.render_ids(out.dropna(subset=chans))
 
 
-def start_run_results(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str, checkpoint: str,
-                      kind: str = "statistics", spec: TelemetrySpec = DEFAULT_SPEC, available_now: bool = True):
-    """Keep run statistics or features current while readings stream in.
-
-    Each batch's clean readings are stored under ``state_path`` (one folder per
-    batch id); then the runs the batch touches are recomputed from all of their
-    stored readings and replaced in ``out_path`` (partitioned by run).
-    """
-    if kind not in ("statistics", "features"):
-        raise ValueError("kind must be 'statistics' or 'features'")
-    flagged = quality.flag_readings(raw_stream, spec, bounds)
-    clean = quality.clean_flagged(flagged)
-    spark = raw_stream.sparkSession
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{state_path}/batch_id={int(batch_id)}"
-        batch.write.mode("overwrite").parquet(folder)
-        runs = spark.read.parquet(folder).select("run_uuid").distinct()
-        stored = spark.read.parquet(state_path).select(*CLEAN_COLUMNS)
-        mine = stored.join(runs, "run_uuid", "left_semi")
-        sparse = sparse_wide(mine, spec)
-        result = run_statistics(sparse, spec) if kind == "statistics" else \
-            run_features(align_bins(sparse, spec), spec)
-        merge_partitions(quality.render_ids(result), out_path)
-
-    writer = clean.writeStream.outputMode("append").foreachBatch(publish)
-    return _run(writer, checkpoint, available_now).start()
-
-
 def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
                                      checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
                                      available_now: bool = True, group_seconds: float = 3600.0):
@@ -157,7 +128,7 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
     """
     from cellmetry.operators.runs import chunk_partials, statistics_from_partials
     from cellmetry.operators.sequence import chunk_id
-    from cellmetry.sources.readers import bounded_collect, broadcast_if_small
+    from cellmetry.sources.readers import broadcast_if_small
 
     flagged = quality.flag_readings(raw_stream, spec, bounds)
     clean = quality.clean_flagged(flagged) \
@@ -169,13 +140,13 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{readings}/batch_id={int(batch_id)}"
         batch.repartition("time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
-        touched = spark.read.parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
-        groups = [r["time_group"] for r in
-                  bounded_collect(touched.select("time_group").distinct(), 1_000_000, "time groups")]
-        if not groups:
+        # Read with the batch's schema: a batch without clean readings leaves no file to infer one from.
+        touched = spark.read.schema(batch.schema).parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
+        if touched.isEmpty():
             return
+        groups = broadcast_if_small(touched.select("time_group").distinct())
         touched = touched.drop("time_group")
-        stored = spark.read.parquet(readings).filter(F.col("time_group").isin(groups))
+        stored = spark.read.schema(batch.schema).parquet(readings).join(groups, "time_group", "left_semi")
         mine = stored.join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
         fresh = chunk_partials(sparse_wide(mine, spec), spec)
         staging = f"{state_path}/partials_staging/batch_id={int(batch_id)}"
@@ -196,13 +167,13 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
 
 
 def _replace_groups(spark: SparkSession, path: str, staging: str, fresh: DataFrame, replaced: DataFrame,
-                    groups: list) -> None:
+                    groups: DataFrame) -> None:
     """Rewrite the ``time_group`` partitions ``groups`` of ``path``: rows of the ``replaced``
     (run, chunk) pairs come from ``fresh``, all other rows stay. Staged first, since a
     partition cannot be overwritten while it is being read."""
     new = fresh
     if path_exists(spark, path):
-        old = spark.read.schema(fresh.schema).parquet(path).filter(F.col("time_group").isin(groups)) \
+        old = spark.read.schema(fresh.schema).parquet(path).join(groups, "time_group", "left_semi") \
                    .join(replaced, ["run_uuid", "chunk"], "left_anti")
         new = fresh.unionByName(old.select(*fresh.columns))
     (stage_table(new, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -225,7 +196,7 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
     repeating a call with the same id gives the same state.
     """
     from cellmetry.operators.sequence import chunk_id
-    from cellmetry.sources.readers import bounded_collect, broadcast_if_small
+    from cellmetry.sources.readers import broadcast_if_small
 
     chunk_us, group_us = int(round(spec.chunk_seconds * 1e6)), int(round(group_seconds * 1e6))
     if chunk_us % (int(spec.bin_width_ms) * 1000) or group_us % chunk_us:
@@ -238,23 +209,24 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
     by_run_chunk = Window.partitionBy("run_uuid", "chunk")
     bid = int(batch_id)
 
-    def group_list(df: DataFrame) -> list:
-        return [r[0] for r in bounded_collect(df.select("time_group").distinct(), 1_000_000, "time groups")]
+    def groups_of(df: DataFrame) -> DataFrame:
+        return broadcast_if_small(df.select("time_group").distinct())
 
     batch = new_clean.select(*CLEAN_COLUMNS) \
         .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
         .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
     folder = f"{readings}/batch_id={bid}"
     batch.repartition("time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
-    touched = spark.read.parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
-    groups = group_list(touched)
-    if not groups:
+    # Read with the batch's schema: a batch without clean readings leaves no file to infer one from.
+    touched = spark.read.schema(batch.schema).parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
+    if touched.isEmpty():
         return
+    groups = groups_of(touched)
     touched_rc = broadcast_if_small(touched.select("run_uuid", "chunk"))
     runs = broadcast_if_small(touched.select("run_uuid").distinct())
 
     # Bins of the touched chunks, from every stored reading of those chunks.
-    stored = spark.read.parquet(readings).filter(F.col("time_group").isin(groups))
+    stored = spark.read.schema(batch.schema).parquet(readings).join(groups, "time_group", "left_semi")
     mine = stored.join(touched_rc, ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
     fresh = align_bins(sparse_wide(mine, spec), spec) \
         .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
@@ -288,7 +260,7 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
     affected = touched.select("run_uuid", "chunk").unionByName(nxt).distinct()
     affected = stage_table(affected, f"{state_path}/affected/batch_id={bid}") \
                     .withColumn("time_group", F.floor(F.col("chunk") / F.lit(per_group)).cast("long"))
-    a_groups = group_list(affected)
+    a_groups = groups_of(affected)
     affected_rc = broadcast_if_small(affected.select("run_uuid", "chunk"))
 
     # Two carried bins before each affected chunk: the latest index rows of earlier chunks.
@@ -308,9 +280,9 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
                    .select("run_uuid", "seg", "t.*", *[F.lit(None).cast("double").alias(c) for c in forces],
                            F.lit(True).alias("is_carry"))
 
-    if not a_groups or not path_exists(spark, aligned_path):
+    if not path_exists(spark, aligned_path):
         return
-    rows = spark.read.schema(fresh.schema).parquet(aligned_path).filter(F.col("time_group").isin(a_groups)) \
+    rows = spark.read.schema(fresh.schema).parquet(aligned_path).join(a_groups, "time_group", "left_semi") \
                 .join(affected_rc, ["run_uuid", "chunk"], "left_semi") \
                 .select("run_uuid", F.col("chunk").alias("seg"), "time", *pos, *forces,
                         F.lit(False).alias("is_carry"))
