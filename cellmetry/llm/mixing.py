@@ -42,9 +42,9 @@ def poisson_steps(rate: Column) -> Column:
 
 def source_rates(documents: DataFrame, weights: dict | None, source_col: str, size: Column,
                  total: float | None, flatten: float) -> DataFrame:
-    """Mean number of copies per source (``source``, ``rate``) that gives each its target share; null for one without text.
+    """Mean number of copies per source (``source``, ``rate``) that gives each its target share.
 
-    Without ``weights``, a source's target is its own share to the power ``flatten``. ``total`` is
+    The rate is null for a source without text. Without ``weights``, a source's target is its own share to the power ``flatten``. ``total`` is
     the size to reach, by default the present one.
     """
     sizes = documents.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).cast("double").alias("size"))
@@ -58,8 +58,8 @@ def source_rates(documents: DataFrame, weights: dict | None, source_col: str, si
     totals = sizes.agg(F.sum("size").alias("all"), F.sum("target").alias("targets")).first()
     goal = (totals["all"] or 0.0) if total is None else float(total)
     rate = F.lit(goal) * F.col("target") / F.lit(totals["targets"] or 1.0) / F.col("size")
-    return sizes.select("source", F.when(F.col("target").isNull() | (F.col("target") == 0) & F.lit(weights is not None), 0.0)
-                        .when(F.col("size") > 0, rate).alias("rate"))
+    unwanted = (F.col("target") == 0) & F.lit(weights is not None)
+    return sizes.select("source", F.when(unwanted, 0.0).when(F.col("size") > 0, rate).alias("rate"))
 
 
 def mix_sources(documents: DataFrame, weights: dict | None = None, total: float | None = None,
@@ -98,7 +98,8 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, total: float
     drawn = drawn.withColumn("__point", _uniform(F.lit(seed), F.col(id_col), F.col(text_col)))
     copies = F.size(F.filter("__steps", lambda step: step <= F.col("__point")))
     place = F.xxhash64(F.lit(seed), F.col("__point"), F.col("__copy"))
-    return (drawn.select(*documents.columns, "__point", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("__copy", "__0"))
+    each_copy = F.posexplode(F.array_repeat(F.lit(0), copies)).alias("__copy", "__0")
+    return (drawn.select(*documents.columns, "__point", each_copy)
             .select(*documents.columns, place.alias("__place"))
             .repartition("__place").sortWithinPartitions("__place").select(*documents.columns))
 

@@ -107,7 +107,8 @@ class WordTokenizer:
         new[at < len(self.known)] = self.known[at[at < len(self.known)]] != different[at < len(self.known)]
         if new.any():
             raw, (start, end) = words.data.tobytes(), words.spans
-            self._learn(different[new], [raw[a:b] for a, b in zip(start[where[new]].tolist(), end[where[new]].tolist())])
+            first = where[new]
+            self._learn(different[new], [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())])
             at = np.searchsorted(self.known, different)
 
         begin, count = self.begin[at][which], self.count[at][which]
@@ -205,8 +206,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     Returns the id, ``start`` (ids of the document before the piece), ``length``, ``ids`` (binary,
     little-endian unsigned 32-bit), ``doc_tokens`` (ids of the whole document), ``sequence_id`` and ``offset`` (the
     piece's place in the sequence, without gaps from 0). Every id of every row is in exactly one piece;
-    repeated rows are packed as often as they occur, other columns are ignored. A sequence is shorter than the capacity by a few
-    ids of padding, or a power of two long.
+    repeated rows are packed as often as they occur, other columns are ignored. A sequence is shorter
+    than the capacity by a few ids of padding, or a power of two long.
 
     ``tokenizer_path`` names a vocabulary of the ``tokenizers`` library, on every machine, that lower-cases and
     drops white space. Numbers of sequences depend on how the rows are split into tasks.

@@ -1,8 +1,8 @@
 """Document fingerprints as bottom-k sketches of word shingles, in DataFrame functions alone.
 
-A sketch is the sorted array of the ``k`` smallest different 64-bit hashes of a text's shingles. Two sketches merge into that of
-both texts together, and estimate how much the texts resemble or contain each other and how many
-different shingles there are. Below ``k`` different shingles all of these are exact.
+A sketch is the sorted array of the ``k`` smallest different 64-bit hashes of a text's shingles. Two
+sketches merge into that of both texts together, and estimate how much the texts resemble or contain
+each other and how many different shingles there are. Below ``k`` different shingles all of these are exact.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def sketch(text: Column, k: int = K, shingle_words: int = SHINGLE_WORDS) -> Colu
     def shingles(a: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(a) - shingle_words, F.lit(0)))
         each = F.transform(starts, lambda i: F.xxhash64(*[F.get(a, i + n) for n in range(shingle_words)]))
-        return F.when(F.size(a) > 0, F.slice(F.sort_array(F.array_distinct(each)), 1, k)).otherwise(F.array().cast("array<long>"))
+        smallest = F.slice(F.sort_array(F.array_distinct(each)), 1, k)
+        return F.when(F.size(a) > 0, smallest).otherwise(F.array().cast("array<long>"))
 
     # Wrapped in an array, so that the word hashes are bound once and not computed for each shingle.
     return F.transform(F.array(hashes), shingles)[0]
@@ -71,9 +72,9 @@ def as_text(a: Column) -> Column:
 def compare_versions(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Fingerprints of documents, and their likeness to an edited version and to another document.
 
-    ``texts`` has the id, ``text`` and ``edited_text``, and ``sketch`` and ``other_sketch``: the sketches of the text and of
-    the document to compare with. Returns the id, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. A null text counts as empty.
+    ``texts`` has the id, ``text`` and ``edited_text``, and ``sketch`` and ``other_sketch``: the
+    sketches of the text and of the document to compare with. Returns the id, ``n_chars``,
+    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``. A null text counts as empty.
     """
     each = texts.withColumn("edited", sketch(F.col("edited_text")))
     return each.select(

@@ -2,10 +2,10 @@
 
 A rule names a host and the start of a path. A page's possible rules are the ends of its host
 joined to the starts of its path, so judging it is a question of set membership. The list itself
-would need a join with every page. A Bloom filter of the list needs none but has false positives, and since all keys that the pages can ask for are known, these
-can be listed: the second filter holds them, the third holds listed keys that the second wrongly
-claims, and so on until a filter makes no mistake. Asking the levels in turn is then exact. Their size
-follows the list, not the pages.
+would need a join with every page. A Bloom filter of the list needs none but has false positives.
+Since all keys that the pages can ask for are known, these can be listed: the second filter holds
+them, the third holds listed keys that the second wrongly claims, and so on until a filter makes no
+mistake. Asking the levels in turn is then exact. Their size follows the list, not the pages.
 """
 
 from __future__ import annotations
@@ -74,7 +74,8 @@ def _fill(level: BloomFilter, keys: DataFrame) -> None:
             yield pa.RecordBatch.from_arrays([pa.array((at >> _U(6)).astype(np.int64)),
                                               pa.array((_U(1) << (at & _U(63))).view(np.int64))], ["word", "bits"])
 
-    words = keys.select("a", "b").mapInArrow(of_batches, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    words = (keys.select("a", "b").mapInArrow(of_batches, "word long, bits long")
+             .groupBy("word").agg(F.bit_or("bits").alias("bits")))
     for row in words.toLocalIterator():  # no more rows than the filter has words
         level.words[row.word] = np.int64(row.bits).view(_U)
 
@@ -126,9 +127,10 @@ def _possible_rules(host: Column, path: Column, path_lengths: list[int]) -> Colu
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Each page's id, ``host``, ``path``, the ``rule`` that decides on it and the ``verdict``.
 
-    ``rules`` has ``rule`` (a host, then a path that starts with ``/``) and ``action`` (``allow`` or ``block``). A rule fits its host and all
-    subdomains if the url's path starts with the rule's; the longest one decides, and a rule that is both allowed and blocked
-    blocks. Pages without a fitting rule are allowed, among them null urls and texts without ``://``.
+    ``rules`` has ``rule`` (a host, then a path that starts with ``/``) and ``action`` (``allow`` or
+    ``block``). A rule fits its host and all subdomains if the url's path starts with the rule's; the
+    longest one decides, and a rule that is both allowed and blocked blocks. Pages without a fitting
+    rule are allowed, among them null urls and texts without ``://``.
     One row per row of ``pages``; other columns are ignored.
     """
     spark = pages.sparkSession

@@ -30,7 +30,9 @@ from cellmetry.sources.sinks import shared_dir
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "date": "WARC-Date", "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To",
            "payload_bytes": "X-Payload-Length"}
-SCHEMA = "record_id string, record_type string, target_uri string, date string, payload_digest string, refers_to string, payload_bytes long, payload binary"
+HEADER_SCHEMA = ("record_id string, record_type string, target_uri string, date string, payload_digest string, "
+                 "refers_to string, payload_bytes long")
+SCHEMA = f"{HEADER_SCHEMA}, payload binary"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MAX_FILE_BYTES = 1 << 30
 BATCH_BYTES = 8 << 20
@@ -275,12 +277,13 @@ def archived_pages(spark, data_dir: str) -> DataFrame:
     """Archive all pages, then read the archives back: what each page's record holds."""
     register(spark)
     folder = shared_dir(spark, "archives")
-    archive_records(spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")).write.format("warc").mode("append").save(folder)
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
+    archive_records(pages).write.format("warc").mode("append").save(folder)
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
     stored = spark.read.format("warc").load(folder).where("record_type = 'response'").select(
         page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"), "record_type", F.lit(None).cast("long").alias("refers_to"))
-    again = spark.read.format("warc").schema(SCHEMA.removesuffix(", payload binary")).load(folder).where("record_type = 'revisit'")
+    again = spark.read.format("warc").schema(HEADER_SCHEMA).load(folder).where("record_type = 'revisit'")
     return stored.unionByName(again.select(
         page("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to")))
