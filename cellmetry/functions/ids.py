@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _TWO_32 = 4294967296.0
+_LONG_BELOW = 2.0 ** 63
 #: Up to here the digits are worked out in long arithmetic.
 _EXACT_BELOW = 3.8e25
 
@@ -17,45 +18,46 @@ def _rounded_text(digits: Column, ndigits: Column, p: int) -> Column:
     return F.when(ndigits <= p, digits).otherwise(F.concat((head + up).cast("string"), zeros))
 
 
-def _java_digits(d: Column) -> Column:
-    """Digits of the JVM's own double-to-text conversion, expanded without exponent."""
+def _text_digits(d: Column) -> Column:
+    """Digits of the double's own text form, expanded without exponent."""
     s = F.abs(d).cast("string")
     mant = F.substring_index(s, "E", 1)
     exp = F.substring_index(s, "E", -1).cast("int")
     whole = F.substring_index(mant, ".", 1)
     frac = F.regexp_replace(F.substring_index(mant, ".", -1), "0+$", "")
-    expanded = F.concat(whole, frac, F.repeat(F.lit("0"), exp - F.length(frac)))
-    plain = F.round(F.abs(d)).cast("decimal(38,0)").cast("string")
-    return F.when(s.contains("E") & (exp >= F.length(frac)), expanded).otherwise(plain)
+    return F.concat(whole, frac, F.repeat(F.lit("0"), exp - F.length(frac)))
 
 
-def _id_text(d: Column, small: Column) -> Column:
-    """``small`` for ids of up to 25 digits, the expanded text form beyond; null for null, NaN and infinity."""
+def _long_text(d: Column) -> Column:
+    """Ids below 2**63: the exact value, its last one or two digits rounded away where a double can't tell them."""
+    a = F.round(F.abs(d)).cast("long")
+    unit = F.when(a >= F.lit(1 << 61), F.lit(100)).when(a >= F.lit(1 << 58), F.lit(10)).otherwise(F.lit(1))
+    unit = unit.cast("long")
+    rest = F.pmod(a, unit)
+    return (a - rest + F.when(rest * 2 > unit, unit).otherwise(F.lit(0).cast("long"))).cast("string")
+
+
+def _id_text(d: Column, digits: Column) -> Column:
+    """Text of an id, given its exact digits for ids between 2**63 and 3.8e25; null for null, NaN and infinity."""
     size = F.abs(d)
     sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
-    text = F.when(size < F.lit(_EXACT_BELOW), small).otherwise(_java_digits(d))
+    text = (F.when(size < F.lit(_LONG_BELOW), _long_text(d))
+            .when(size < F.lit(_EXACT_BELOW), shortest_from_digits(d, digits)).otherwise(_text_digits(d)))
     return F.when(d.isNotNull() & ~F.isnan(d) & (size != F.lit(float("inf"))), F.concat(sign, text))
 
 
-def render_run_id(d: Column, style: str = "shortest") -> Column:
-    """Shortest round-trip decimal digits of a float id, zero-padded, no exponent.
-
-    ``1.2405186538561671e19`` becomes ``'12405186538561671000'``: the fewest
-    significant digits (15, 16 or 17) that read back to the same double,
-    followed by zeros. Distinct doubles give distinct texts. Null, NaN and
-    infinite ids give null; a fractional id is rounded half up first.
+def render_run_id(d: Column) -> Column:
+    """Decimal digits of a float id as an integer, without exponent or fraction.
 
-    ``style="java"`` instead expands the JVM's double-to-text digits, which on
-    some JDKs carry a 17th digit that is not needed to round-trip
-    (``7.5822930809914696e18`` gives ``'7582293080991469600'`` rather than
-    ``'7582293080991470000'``); use it to match ids published by jobs that
-    formatted ids with ``%.0f`` on such a JVM.
+    From 2**63 on these are the fewest significant digits (15, 16 or 17) that
+    read back to the same double, followed by zeros: ``1.2405186538561671e19``
+    becomes ``'12405186538561671000'``. Smaller ids give their exact value,
+    rounded to hundreds from 2**61 and to tens from 2**58, so
+    ``7.5822930809914696e18`` becomes ``'7582293080991469600'``. Distinct
+    integral doubles give distinct texts. Null, NaN and infinite ids give
+    null; a fractional id is rounded half up first.
     """
-    if style == "java":
-        return _id_text(d, _java_digits(d))
-    if style != "shortest":
-        raise ValueError("style must be 'shortest' or 'java'")
-    return _id_text(d, shortest_from_digits(d, exact_digits(d)))
+    return _id_text(d, exact_digits(d))
 
 
 def exact_digits(d: Column) -> Column:
@@ -90,12 +92,13 @@ def shortest_from_digits(d: Column, digits: Column) -> Column:
 
 
 def render_run_id_frame(df, column: str = "run_uuid"):
-    """Replace a double id column of a DataFrame by its shortest text, in two projections.
+    """Replace a double id column of a DataFrame by its text, in two projections.
 
     Materialising the exact digits first keeps each row at one digit
     conversion, since Spark does not share subexpressions across the
     branches of a conditional.
     """
     d = F.col(column)
-    staged = df.withColumn("__id_digits", F.when(F.abs(d) < F.lit(_EXACT_BELOW), exact_digits(d)))
-    return staged.withColumn(column, _id_text(d, shortest_from_digits(d, F.col("__id_digits")))).drop("__id_digits")
+    large = (F.abs(d) >= F.lit(_LONG_BELOW)) & (F.abs(d) < F.lit(_EXACT_BELOW))
+    staged = df.withColumn("__id_digits", F.when(large, exact_digits(d)))
+    return staged.withColumn(column, _id_text(d, F.col("__id_digits"))).drop("__id_digits")

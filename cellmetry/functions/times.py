@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Accepted reading time text: ISO-8601 UTC, whole seconds or 1-3 fraction digits, literal 'Z'.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?Z$"
-_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]X"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?Z\z"
 
 
 def is_valid_time_text(text: Column) -> Column:
@@ -17,11 +16,11 @@ def is_valid_time_text(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """Parse reading time text to a timestamp instant; anything else, or an impossible date, is null.
 
-    The shape is checked first because the formatter alone accepts lower-case
-    't' and 'z'. The 'X' zone letter reads the trailing 'Z' as UTC, so the
-    instant does not depend on ``spark.sql.session.timeZone``.
+    The shape is checked first because the cast alone accepts many more forms.
+    It reads the trailing 'Z' as UTC, so the instant does not depend on
+    ``spark.sql.session.timeZone``.
     """
-    return F.when(is_valid_time_text(text), F.try_to_timestamp(text, F.lit(_PARSE_FORMAT)))
+    return F.when(is_valid_time_text(text), text.try_cast("timestamp"))
 
 
 def epoch_micros(ts: Column) -> Column:

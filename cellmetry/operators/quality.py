@@ -152,9 +152,13 @@ GATE_ORDER = (
 GATE_REPORT_SCHEMA = "check string, column string, n_bad bigint, n_rows bigint, bad_ratio double, passed boolean"
 
 
-def gate_counts(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """All gate counts in one aggregate: a single pass with map-side partial aggregation."""
+def gate_counts(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, repair: bool = False) -> DataFrame:
+    """All gate counts in one aggregate: a single pass with map-side partial aggregation.
+
+    With ``repair`` the range gate judges only the rows inside the allowed lists, as cleaning drops the others.
+    """
     c = F.col("complete")
+    ranged = c & F.col("in_domain") if repair else c
     return flagged.agg(
         F.count(F.lit(1)).alias("n_all"),
         F.count_if(F.col("value").isNull()).alias("null_value"),
@@ -165,7 +169,8 @@ def gate_counts(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataF
         F.count_if(c & ~F.col("robot_id").isin(*spec.robots)).alias("domain_robot_id"),
         F.count_if(c & ~F.col("field").isin(*spec.fields)).alias("domain_field"),
         F.count_if(c & ~F.col("sensor_type").isin(*spec.sensors)).alias("domain_sensor_type"),
-        F.count_if(c & ~F.col("is_valid_range")).alias("range_value"),
+        F.count_if(ranged).alias("n_ranged"),
+        F.count_if(ranged & ~F.col("is_valid_range")).alias("range_value"),
     )
 
 
@@ -174,7 +179,7 @@ def gate_report_from_counts(counts: DataFrame, threshold: float) -> DataFrame:
     parts = []
     for i, (check, column) in enumerate(GATE_ORDER):
         bad = f"{check}_{'robot_id' if column == 'robot_id' else column}"
-        denom = "n_all" if check == "null" else "n_complete"
+        denom = {"null": "n_all", "domain": "n_complete", "range": "n_ranged"}[check]
         parts.append(F.struct(F.lit(i).alias("i"), F.lit(check).alias("check"),
                               F.lit(column).alias("column"),
                               F.col(bad).cast("long").alias("n_bad"),
@@ -187,9 +192,9 @@ def gate_report_from_counts(counts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def gate_report(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+def gate_report(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, repair: bool = False) -> DataFrame:
     """Eight gate rows (check, column, n_bad, n_rows, bad_ratio, passed); never raises."""
-    return gate_report_from_counts(gate_counts(flagged, spec), spec.gate_threshold) \
+    return gate_report_from_counts(gate_counts(flagged, spec, repair), spec.gate_threshold) \
         .orderBy("i").drop("i")
 
 
@@ -208,8 +213,10 @@ def clean_flagged(flagged: DataFrame, repair: bool = False) -> DataFrame:
     """Keep complete, in-range rows (and, with repair, only in-domain rows)."""
     keep = F.col("complete") & F.col("is_valid_range")
     if repair:
-        keep = keep & F.col("in_domain")
-    return flagged.filter(keep).select(*CLEAN_COLUMNS)
+        return flagged.filter(keep & F.col("in_domain")).select(*CLEAN_COLUMNS)
+    # Both flags hold for every row kept; as literals they need no second look at time and value.
+    true = F.lit(True)
+    return flagged.filter(keep).withColumns({"time_is_valid": true, "is_valid_range": true}).select(*CLEAN_COLUMNS)
 
 
 def render_ids(df: DataFrame, column: str = "run_uuid", ids: DataFrame | None = None,
@@ -245,7 +252,7 @@ def clean_readings(raw: DataFrame, bounds: DataFrame | None = None, spec: Teleme
     check_schema(cast_schema(raw.schema))
     flagged = flag_readings(raw, spec, bounds_from_table(bounds, spec.bounds), repair)
     if enforce:
-        enforce_gates(gate_report(flagged, spec).collect())
+        enforce_gates(gate_report(flagged, spec, repair).collect())
     out = clean_flagged(flagged, repair)
     return render_ids(out) if render else out
 

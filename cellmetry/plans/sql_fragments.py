@@ -16,14 +16,16 @@ def parsed_time(col: str) -> str:
 
 
 def run_text(col: str) -> str:
-    """SQL: shortest round-trip digits of a float id, zero-padded to an integer."""
+    """SQL: digits of a float id; shortest round-trip from 2^63 on, exact and rounded to hundreds or tens below."""
     s = f"CAST(abs({col}) AS VARCHAR)"
     mant = f"split_part({s}, 'e', 1)"
     frac = f"CASE WHEN contains({mant}, '.') THEN length(split_part({mant}, '.', 2)) ELSE 0 END"
+    exact = f"CAST(round(abs({col})) AS HUGEINT)"
+    unit = f"CASE WHEN abs({col}) >= 2.0 ** 61 THEN 100 WHEN abs({col}) >= 2.0 ** 58 THEN 10 ELSE 1 END"
     return (f"CASE WHEN {col} IS NULL OR isnan({col}) THEN NULL "
-            f"WHEN contains({s}, 'e') THEN replace({mant}, '.', '') || "
+            f"WHEN abs({col}) >= 2.0 ** 63 THEN replace({mant}, '.', '') || "
             f"repeat('0', CAST(split_part({s}, 'e', 2) AS INTEGER) - {frac}) "
-            f"ELSE CAST(CAST(round(abs({col})) AS HUGEINT) AS VARCHAR) END")
+            f"ELSE CAST(({exact} + ({unit}) // 2) // ({unit}) * ({unit}) AS VARCHAR) END")
 
 
 def flagged_cte(table: str = "readings") -> str:

@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -6,34 +7,31 @@ from pyspark.sql import functions as F
 from cellmetry.functions import floor_to_bin, parse_time, render_run_id
 
 
-def shortest_digits(d: float) -> str:
-    """Shortest round-trip digits of a non-negative integral float, zero-padded (Python's repr is shortest)."""
-    r = repr(d)
-    if "e" in r:
-        mant, exp = r.split("e")
-        whole, _, frac = mant.partition(".")
-        return whole + frac + "0" * (int(exp) - len(frac))
-    return r[:-2] if r.endswith(".0") else r
+def id_digits(d: float) -> str:
+    """Digits of a non-negative integral float id (Python's repr is shortest)."""
+    if d < 2 ** 63:
+        unit = 100 if d >= 2 ** 61 else 10 if d >= 2 ** 58 else 1
+        return str((int(d) + unit // 2) // unit * unit)
+    mant, exp = repr(d).split("e") if "e" in repr(d) else (f"{Decimal(repr(d)):e}").split("e")
+    whole, _, frac = mant.partition(".")
+    return whole + frac + "0" * (int(exp) - len(frac))
 
 
 def test_render_known_ids(spark):
     df = spark.createDataFrame([(1.2405186538561671e19,), (7.5822930809914696e18,), (None,), (123.0,), (1e18,)],
                                "d double")
     got = [r[0] for r in df.select(render_run_id(F.col("d"))).collect()]
-    assert got == ["12405186538561671000", "7582293080991470000", None, "123", "1000000000000000000"]
-    java = [r[0] for r in df.select(render_run_id(F.col("d"), style="java")).collect()]
-    assert java[:2] == ["12405186538561671000", "7582293080991469600"]
-    assert java[2:] == [None, "123", "1000000000000000000"]
+    assert got == ["12405186538561671000", "7582293080991469600", None, "123", "1000000000000000000"]
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.integers(min_value=1, max_value=10**20), min_size=200, max_size=400))
-def test_render_matches_shortest_repr(spark, ints):
+def test_render_matches_exact_integers(spark, ints):
     vals = [float(i) for i in ints]
     rows = spark.createDataFrame([(v,) for v in vals], "d double").select(
         "d", render_run_id(F.col("d")).alias("t")).collect()
     for r in rows:
-        assert r.t == shortest_digits(r.d), r.d
+        assert r.t == id_digits(r.d), r.d
     texts = {r.t for r in rows}
     assert len(texts) == len({r.d for r in rows})
 
@@ -48,6 +46,7 @@ def test_parse_time_shapes(spark):
         "2030-06-18T10:15:01+02:00": None,
         "2030-06-18t10:15:01z": None,
         " 2030-06-18T10:15:01Z": None,
+        "2030-06-18T10:15:01Z\n": None,
         "2030-02-30T10:15:01Z": None,
         "": None,
         "junk": None,

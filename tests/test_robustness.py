@@ -1,5 +1,6 @@
 """Unusual input: other schemas, NaN and very large ids, files without a clean row, several late batches."""
 
+import subprocess
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from cellmetry.operators import quality
 from cellmetry.operators.anomaly import score_bins
 from cellmetry.operators.runs import run_statistics
 from cellmetry.operators.reshape import sparse_wide
-from cellmetry.plans import late
+from cellmetry.plans import etl, late
 from cellmetry.sources.readers import read_readings
 from cellmetry.spec import DEFAULT_SPEC, RAW_SCHEMA
 from cellmetry.streaming import jobs
@@ -84,3 +85,16 @@ def test_command_replaces_its_outputs(spark, small_dir, scratch):
     with pytest.raises(ValueError):
         command.main([f"{scratch}/wrong", *arguments[1:]])
     assert spark.table("statistics").count() == before
+
+
+def test_failed_command_leaves_earlier_outputs(spark, small_dir, scratch):
+    """The command replaces its outputs on a rerun, and keeps them when the input's schema is wrong."""
+    bounds, out = f"{small_dir}/channel_bounds.parquet", f"{scratch}/out"
+    for _ in range(2):
+        etl.run_command(spark, f"{small_dir}/readings.parquet", bounds, out)
+    before = etl.published_outputs(spark, out).collect()
+    spark.read.parquet(f"{small_dir}/readings.parquet").drop("sensor_type").write.parquet(f"{scratch}/bad")
+    with pytest.raises(subprocess.CalledProcessError):
+        etl.run_command(spark, f"{scratch}/bad", bounds, out)
+    assert etl.published_outputs(spark, out).collect() == before
+    assert len(before) == 4 and all(r.n_rows for r in before)
