@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from cellmetry.operators.quality import render_ids
+from cellmetry.operators.reshape import sparse_wide
+from cellmetry.operators.runs import chunk_partials, statistics_from_partials
 from cellmetry.sources.readers import broadcast_if_small
+from cellmetry.sources.sinks import path_exists, stage_table
+from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
+
+#: Folders of a table of per-run results.
+RUN_BUCKETS = 64
 
 KEY = ["run_uuid", "time", "field", "robot_id"]
 
@@ -12,14 +20,14 @@ KEY = ["run_uuid", "time", "field", "robot_id"]
 def classify_late_readings(main_clean: DataFrame, late_clean: DataFrame) -> DataFrame:
     """Each distinct (key, value) of the late batch as 'repeat', 'correction' or 'new'.
 
-    The main batch is first reduced to its distinct (key, value) pairs and
-    restricted to the runs the late batch touches, so only that reduced side
-    is shuffled against the (much smaller) late batch in one join.
+    Only main readings of the runs and minutes that the late batch touches go on
+    to the join, so readings elsewhere in a long run are never shuffled.
     """
     late = late_clean.groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("n_late"))
-    runs = broadcast_if_small(late.select("run_uuid").distinct())
-    main = main_clean.join(runs, "run_uuid", "left_semi").select(*KEY, F.col("value").alias("main_value")) \
-                     .distinct()
+    minute = F.floor(F.unix_seconds("time") / 60).alias("minute")
+    near = broadcast_if_small(late.select("run_uuid", minute).distinct())
+    main = main_clean.select(*KEY, F.col("value").alias("main_value"), minute) \
+                     .join(near, ["run_uuid", "minute"], "left_semi").drop("minute").distinct()
     j = late.join(main, KEY, "left")
     g = j.groupBy(*KEY, "value", "n_late").agg(
         F.count("main_value").alias("n_main"),
@@ -28,17 +36,45 @@ def classify_late_readings(main_clean: DataFrame, late_clean: DataFrame) -> Data
     return g.select(*KEY, "value", status.alias("status"), "n_late")
 
 
-def touched_runs(late_clean: DataFrame) -> DataFrame:
-    """Distinct runs with at least one clean late reading."""
-    return late_clean.select("run_uuid").distinct()
+def run_bucket(run: Column) -> Column:
+    """The folder that keeps a run's results: one of ``RUN_BUCKETS``, however many runs there are."""
+    return F.pmod(F.xxhash64(run), F.lit(RUN_BUCKETS)).cast("int")
+
 
+def replace_rows(path: str, staging: str, fresh: DataFrame, replaced: DataFrame, keys: list, group: str) -> None:
+    """Replace the rows of a stored table whose ``keys`` are in ``replaced`` by ``fresh``; other rows stay.
 
-def readings_of_runs(clean: DataFrame, runs: DataFrame) -> DataFrame:
-    """Clean readings restricted to the given runs (a semi join; the run list is broadcast when small)."""
-    return clean.join(broadcast_if_small(runs), "run_uuid", "left_semi")
+    The table has one folder per value of ``group``, a column of both frames, and only
+    the folders that ``replaced`` names are read and rewritten. The new
+    content is staged first, since a folder can't be overwritten while it is read.
+    """
+    spark = fresh.sparkSession
+    if path_exists(spark, path):
+        groups = broadcast_if_small(replaced.select(group).distinct())
+        old = spark.read.schema(fresh.schema).parquet(path).join(groups, group, "left_semi") \
+                   .join(broadcast_if_small(replaced.select(*keys).distinct()), keys, "left_anti")
+        fresh = fresh.unionByName(old.select(*fresh.columns))
+    # Few files per folder, while Spark still splits a large folder among tasks.
+    (stage_table(fresh, staging).hint("rebalance", group).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(group).parquet(path))
 
 
-def merge_partitions(df: DataFrame, path: str, partition_col: str = "run_uuid") -> None:
-    """Replace only the partitions present in ``df``; other partitions of the table stay as they were."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(path))
+def update_statistics(readings: DataFrame, touched: DataFrame, partials_path: str, stats_path: str, staging: str,
+                      spec: TelemetrySpec = DEFAULT_SPEC) -> None:
+    """Bring stored run statistics up to date after new readings in some chunks.
+
+    ``readings`` holds every clean reading of the ``touched`` (run_uuid, chunk)
+    pairs. Their partial statistics are rebuilt, and each touched run's row is
+    combined anew from its partials. Repeating a call gives the same tables.
+    """
+    spark = readings.sparkSession
+    bucket = run_bucket(F.col("run_uuid"))
+    touched = touched.select("run_uuid", "chunk").withColumn("bucket", bucket)
+    fresh = chunk_partials(sparse_wide(readings, spec), spec).withColumn("bucket", bucket)
+    replace_rows(partials_path, f"{staging}/partials", fresh, touched, ["run_uuid", "chunk"], "bucket")
+    stored = spark.read.schema(fresh.schema).parquet(partials_path)
+    mine = stored.join(broadcast_if_small(touched.select("run_uuid", "bucket").distinct()), ["run_uuid", "bucket"],
+                       "left_semi")
+    statistics = render_ids(statistics_from_partials(mine, spec)).withColumn("bucket", bucket)
+    statistics = stage_table(statistics, f"{staging}/statistics")
+    replace_rows(stats_path, f"{staging}/merged", statistics, statistics, ["run_uuid"], "bucket")

@@ -7,16 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cellmetry.operators import quality
-from cellmetry.operators.late import classify_late_readings, merge_partitions
-from cellmetry.operators.reshape import sparse_wide
-from cellmetry.operators.runs import chunk_partials, statistics_from_partials
+from cellmetry.operators.late import classify_late_readings, update_statistics
 from cellmetry.operators.sequence import chunk_id
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
 from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.plans.sql_fragments import clean_cte, run_text
 from cellmetry.sources.readers import broadcast_if_small
-from cellmetry.sources.sinks import path_exists, shared_dir, stage_table
+from cellmetry.sources.sinks import shared_dir, stage_table
 from cellmetry.streaming.jobs import read_features, update_features
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
@@ -32,17 +30,12 @@ def _read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def publish_by_run(df: DataFrame, path: str) -> None:
-    """Write a result table partitioned by run, replacing earlier content."""
-    df.write.mode("overwrite").partitionBy("run_uuid").parquet(path)
-
-
 def publish_statistics(spark: SparkSession, stats_path: str, partials_path: str, clean: DataFrame,
                        spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Publish run statistics together with the per-(run, chunk) partials they are combined from."""
-    partials = stage_table(chunk_partials(sparse_wide(clean, spec), spec), f"{partials_path}_initial")
-    partials.write.mode("overwrite").partitionBy("run_uuid").parquet(partials_path)
-    publish_by_run(quality.render_ids(statistics_from_partials(partials, spec)), stats_path)
+    touched = stage_table(clean.select("run_uuid", chunk_id(F.col("time"), spec.chunk_seconds).alias("chunk")).distinct(),
+                          f"{partials_path}_staging/{uuid.uuid4().hex[:12]}/touched")
+    update_statistics(clean, touched, partials_path, stats_path, f"{partials_path}_staging/{uuid.uuid4().hex[:12]}", spec)
     return _read_table(spark, stats_path, STATISTICS_SCHEMA)
 
 
@@ -60,21 +53,11 @@ def merge_late_statistics(spark: SparkSession, stats_path: str, partials_path: s
     stage_table(late_clean, f"{late_path}/batch={uuid.uuid4().hex[:12]}")
     every_late = spark.read.schema(late_clean.schema).parquet(late_path)
     chunk = chunk_id(F.col("time"), spec.chunk_seconds)
-    touched = late_clean.select("run_uuid", chunk.alias("chunk")).distinct()
-    touched_rc = broadcast_if_small(touched)
-    runs = broadcast_if_small(touched.select("run_uuid").distinct())
+    staging = f"{partials_path}_staging/{uuid.uuid4().hex[:12]}"
+    touched = stage_table(late_clean.select("run_uuid", chunk.alias("chunk")).distinct(), f"{staging}/touched")
     mine = main_clean.unionByName(every_late.select(*main_clean.columns)).withColumn("chunk", chunk) \
-                     .join(touched_rc, ["run_uuid", "chunk"], "left_semi").drop("chunk")
-    fresh = chunk_partials(sparse_wide(mine, spec), spec)
-    merged = fresh
-    if path_exists(spark, partials_path):
-        kept = spark.read.schema(fresh.schema).parquet(partials_path).join(runs, "run_uuid", "left_semi") \
-                    .join(touched_rc, ["run_uuid", "chunk"], "left_anti")
-        merged = fresh.unionByName(kept.select(*fresh.columns))
-    merged = stage_table(merged, f"{partials_path}_staging/{uuid.uuid4().hex[:12]}")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("run_uuid").parquet(partials_path))
-    merge_partitions(quality.render_ids(statistics_from_partials(merged, spec)), stats_path)
+                     .join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_semi").drop("chunk")
+    update_statistics(mine, touched, partials_path, stats_path, staging, spec)
     return _read_table(spark, stats_path, STATISTICS_SCHEMA)
 
 

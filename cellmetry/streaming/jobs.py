@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cellmetry.functions import floor_to_bin
 from cellmetry.operators import quality
 from cellmetry.operators.kinematics import run_features
-from cellmetry.operators.late import merge_partitions
+from cellmetry.operators.late import replace_rows, run_bucket, update_statistics
 from cellmetry.operators.reshape import align_bins, sparse_wide
 from cellmetry.operators.runs import run_statistics
 from cellmetry.sources.sinks import path_exists, stage_table
@@ -126,7 +126,6 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
     write is keyed by batch id or replaces whole partitions, so a replayed batch
     gives the same state.
     """
-    from cellmetry.operators.runs import chunk_partials, statistics_from_partials
     from cellmetry.operators.sequence import chunk_id
     from cellmetry.sources.readers import broadcast_if_small
 
@@ -139,7 +138,7 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{readings}/batch_id={int(batch_id)}"
-        batch.repartition("time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
+        batch.hint("rebalance", "time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
         # Read with the batch's schema: a batch without clean readings leaves no file to infer one from.
         touched = spark.read.schema(batch.schema).parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
         if touched.isEmpty():
@@ -148,38 +147,12 @@ def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_
         touched = touched.drop("time_group")
         stored = spark.read.schema(batch.schema).parquet(readings).join(groups, "time_group", "left_semi")
         mine = stored.join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
-        fresh = chunk_partials(sparse_wide(mine, spec), spec)
-        staging = f"{state_path}/partials_staging/batch_id={int(batch_id)}"
-        runs = broadcast_if_small(touched.select("run_uuid").distinct())
-        if path_exists(spark, partials):
-            kept = spark.read.schema(fresh.schema).parquet(partials).join(runs, "run_uuid", "left_semi") \
-                        .join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_anti")
-            fresh = fresh.unionByName(kept.select(*fresh.columns))
-        fresh.write.mode("overwrite").parquet(staging)
-        merged = spark.read.parquet(staging)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("run_uuid").parquet(partials))
-        stats = statistics_from_partials(spark.read.parquet(staging), spec)
-        merge_partitions(quality.render_ids(stats), out_path)
+        update_statistics(mine, touched, partials, out_path, f"{state_path}/staging/batch_id={int(batch_id)}", spec)
 
     writer = clean.writeStream.outputMode("append").foreachBatch(publish)
     return _run(writer, checkpoint, available_now).start()
 
 
-def _replace_groups(spark: SparkSession, path: str, staging: str, fresh: DataFrame, replaced: DataFrame,
-                    groups: DataFrame) -> None:
-    """Rewrite the ``time_group`` partitions ``groups`` of ``path``: rows of the ``replaced``
-    (run, chunk) pairs come from ``fresh``, all other rows stay. Staged first, since a
-    partition cannot be overwritten while it is being read."""
-    new = fresh
-    if path_exists(spark, path):
-        old = spark.read.schema(fresh.schema).parquet(path).join(groups, "time_group", "left_semi") \
-                   .join(replaced, ["run_uuid", "chunk"], "left_anti")
-        new = fresh.unionByName(old.select(*fresh.columns))
-    (stage_table(new, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("time_group").parquet(path))
-
-
 def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, state_path: str, out_path: str,
                     spec: TelemetrySpec = DEFAULT_SPEC, group_seconds: float = 3600.0) -> None:
     """Fold new clean readings into the features state, recomputing only the chunks they touch.
@@ -216,14 +189,13 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
         .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
         .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
     folder = f"{readings}/batch_id={bid}"
-    batch.repartition("time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
+    batch.hint("rebalance", "time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
     # Read with the batch's schema: a batch without clean readings leaves no file to infer one from.
     touched = spark.read.schema(batch.schema).parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
     if touched.isEmpty():
         return
     groups = groups_of(touched)
     touched_rc = broadcast_if_small(touched.select("run_uuid", "chunk"))
-    runs = broadcast_if_small(touched.select("run_uuid").distinct())
 
     # Bins of the touched chunks, from every stored reading of those chunks.
     stored = spark.read.schema(batch.schema).parquet(readings).join(groups, "time_group", "left_semi")
@@ -232,20 +204,17 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
         .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
         .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
     fresh = stage_table(fresh, f"{state_path}/fresh/batch_id={bid}")
-    _replace_groups(spark, aligned_path, f"{state_path}/aligned_staging/batch_id={bid}", fresh, touched_rc,
-                    groups)
+    replace_rows(aligned_path, f"{state_path}/aligned_staging/batch_id={bid}", fresh, touched, ["run_uuid", "chunk"],
+                 "time_group")
 
     # Index of the touched runs: the last two bins of every non-empty chunk.
     rn = F.row_number().over(by_run_chunk.orderBy(F.col("time").desc()))
-    fresh_tails = fresh.select("run_uuid", "chunk", *tail_cols, rn.alias("rn")).filter(F.col("rn") <= 2)
-    index = fresh_tails
-    if path_exists(spark, index_path):
-        old = spark.read.schema(fresh_tails.schema).parquet(index_path).join(runs, "run_uuid", "left_semi") \
-                   .join(touched_rc, ["run_uuid", "chunk"], "left_anti")
-        index = index.unionByName(old.select(*fresh_tails.columns))
-    index = stage_table(index, f"{state_path}/index_staging/batch_id={bid}")
-    (index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("run_uuid").parquet(index_path))
+    bucket = run_bucket(F.col("run_uuid"))
+    tails = fresh.select("run_uuid", "chunk", *tail_cols, rn.alias("rn"), bucket.alias("bucket")).filter(F.col("rn") <= 2)
+    replace_rows(index_path, f"{state_path}/index_staging/batch_id={bid}", tails,
+                 touched.withColumn("bucket", bucket), ["run_uuid", "chunk"], "bucket")
+    runs = broadcast_if_small(touched.select("run_uuid", bucket.alias("bucket")).distinct())
+    index = spark.read.schema(tails.schema).parquet(index_path).join(runs, ["run_uuid", "bucket"], "left_semi")
 
     # Affected chunks: the touched ones and, per run, the next non-empty chunk after each.
     markers = touched.select("run_uuid", "chunk", F.lit(1).alias("marker"), F.lit(None).cast("long").alias("ic"))
@@ -292,7 +261,8 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
         .withColumn("chunk", F.col("seg")) \
         .withColumn("time_group", chunk_id(F.col("time"), group_seconds)) \
         .drop("seg", "is_carry")
-    _replace_groups(spark, out_path, f"{state_path}/out_staging/batch_id={bid}", feats, affected_rc, a_groups)
+    replace_rows(out_path, f"{state_path}/out_staging/batch_id={bid}", feats, affected, ["run_uuid", "chunk"],
+                 "time_group")
 
 
 def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
