@@ -8,6 +8,7 @@ from cellmetry.operators import quality
 from cellmetry.operators.anomaly import fit_robust_model, score_bins
 from cellmetry.plans import common
 from cellmetry.sources.readers import read_channel_bounds
+from cellmetry.sources.sinks import shared_dir, stage_table
 
 
 def normal_runs(with_reason: DataFrame, max_reject_share: float = 0.1) -> DataFrame:
@@ -19,7 +20,8 @@ def normal_runs(with_reason: DataFrame, max_reject_share: float = 0.1) -> DataFr
 
 def anomalous_bin_detection_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every aligned bin against a model fitted on the features of the normal runs."""
-    features = common.features_internal(spark, data_dir)
+    # Written once, as medians, deviations and scores each read it.
+    features = stage_table(common.features_internal(spark, data_dir), shared_dir(spark, "features"))
     raw = common.raw_readings(spark, data_dir)
     train = normal_runs(quality.with_reject_reason(raw, read_channel_bounds(spark, data_dir)))
     model = fit_robust_model(features, train_runs=train)
