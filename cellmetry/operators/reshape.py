@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cellmetry.functions import floor_to_bin
-from cellmetry.operators.sequence import with_neighbors
+from cellmetry.operators.sequence import dealt_keys, with_neighbors
 from cellmetry.sources.readers import with_bin_width
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
@@ -20,7 +20,7 @@ def sparse_wide(clean: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFra
     """
     aggs = [F.min(F.when((F.col("field") == f) & (F.col("robot_id") == r), F.col("value"))).alias(ch)
             for ch, f, r in spec.channel_parts()]
-    return clean.groupBy("time", "run_uuid").agg(*aggs)
+    return clean.groupBy("time", "run_uuid", *dealt_keys(clean)).agg(*aggs)
 
 
 def align_bins(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, widths: DataFrame | None = None,
@@ -38,7 +38,7 @@ def align_bins(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, widths: Da
         else sparse.withColumn("bin_width_ms", F.lit(int(spec.bin_width_ms)))
     df = df.withColumn("__bin", floor_to_bin(F.col("time"), F.col("bin_width_ms")))
     aggs = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("time"))).alias(c) for c in chans]
-    out = df.groupBy(F.col("__bin").alias("time"), "run_uuid").agg(*aggs)
+    out = df.groupBy(F.col("__bin").alias("time"), "run_uuid", *dealt_keys(df)).agg(*aggs)
     if complete_only:
         out = out.dropna(subset=chans)
     return out

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 _CHUNK = "__chunk"
 
+#: Names the run and time chunk of a row, once :func:`deal_by_chunk` has dealt rows out by it.
+CHUNK_KEY = "__run_chunk"
+
 
 def _chunk_of(order: str, chunk_us: int) -> Column:
     us = F.unix_micros(F.col(order))
@@ -27,6 +30,24 @@ def chunk_id(ts: Column, chunk_seconds: float) -> Column:
     return ((us - F.pmod(us, width)) / width).cast("long")
 
 
+def _chunk_key(chunk: Column) -> Column:
+    return F.concat_ws(":", F.col("run_uuid").cast("string"), chunk.cast("string"))
+
+
+def deal_by_chunk(df: DataFrame, chunk_seconds: float) -> DataFrame:
+    """Deal rows out by run and time chunk, so that pivot, alignment and lags follow without another shuffle.
+
+    One text column names both. A floating-point run id among the keys would make
+    Spark shuffle again at each step, as it compares such keys in a normalised form.
+    """
+    return df.withColumn(CHUNK_KEY, _chunk_key(chunk_id(F.col("time"), chunk_seconds))).repartition(CHUNK_KEY)
+
+
+def dealt_keys(df: DataFrame) -> list:
+    """The key that rows are dealt out by, if they are: steps that stay within a chunk group by it too."""
+    return [CHUNK_KEY] if CHUNK_KEY in df.columns else []
+
+
 def _chunk_us(chunk_seconds: float | None) -> int | None:
     if chunk_seconds is None:
         return None
@@ -44,7 +65,8 @@ def with_lags(df: DataFrame, keys: list, order: str, cols: list, n: int = 1,
     ``order`` must be a timestamp that is unique within the keys. With a chunk
     width, the window runs per (keys, chunk); the first ``n`` rows of a chunk
     take their lags from the last ``n`` rows of the keys before that chunk,
-    which always lie among the last ``n`` rows of earlier chunks.
+    which always lie among the last ``n`` rows of earlier chunks. Rows dealt out by
+    :func:`deal_by_chunk` must use its chunk width here, and the run as their only key.
     """
     names = [order] + [c for c in cols if c != order]
     chunk_us = _chunk_us(chunk_seconds)
@@ -53,7 +75,7 @@ def with_lags(df: DataFrame, keys: list, order: str, cols: list, n: int = 1,
         return df.select("*", *[F.lag(c, j).over(w).alias(f"{c}__lag{j}")
                                 for j in range(1, n + 1) for c in names])
 
-    part = keys + [_CHUNK]
+    part = dealt_keys(df) or keys + [_CHUNK]
     base = df.withColumn(_CHUNK, _chunk_of(order, chunk_us))
     w = Window.partitionBy(*part).orderBy(order)
     inner = base.select(
@@ -77,6 +99,8 @@ def with_lags(df: DataFrame, keys: list, order: str, cols: list, n: int = 1,
     carry = tails.select(*keys, "__from_end", F.lead(_CHUNK, 1).over(wt).alias(_CHUNK), *carry_cols) \
                  .filter((F.col("__from_end") == 1) & F.col(_CHUNK).isNotNull()) \
                  .drop("__from_end")
+    if dealt_keys(df):
+        carry = carry.withColumn(CHUNK_KEY, _chunk_key(F.col(_CHUNK))).drop(*keys, _CHUNK)
     joined = inner.join(carry, part, "left")
     pos = F.col("__pos")
     out_cols = []

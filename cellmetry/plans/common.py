@@ -8,6 +8,7 @@ from cellmetry.operators import quality
 from cellmetry.operators.kinematics import run_features
 from cellmetry.operators.reshape import align_bins, sparse_wide
 from cellmetry.operators.runs import run_statistics
+from cellmetry.operators.sequence import CHUNK_KEY, deal_by_chunk
 from cellmetry.sources.readers import read_channel_bounds, read_readings
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
@@ -39,7 +40,10 @@ def aligned_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
 
 
 def features_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
-    return run_features(aligned_internal(spark, data_dir, enforce, spec), spec)
+    clean = clean_internal(spark, data_dir, enforce=enforce, spec=spec)
+    if int(spec.chunk_seconds * 1000) % spec.bin_width_ms == 0:  # else bins cross chunks
+        clean = deal_by_chunk(clean, spec.chunk_seconds)
+    return run_features(align_bins(sparse_wide(clean, spec), spec), spec).drop(CHUNK_KEY)
 
 
 def statistics_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):

@@ -37,3 +37,13 @@ def test_profile_scans_read_only_needed_columns(spark, small_dir):
     plan = physical(profiling.channel_values_query(spark, small_dir))
     schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)[0]
     assert "time" not in schema and "sensor_type" not in schema
+
+
+def test_features_shuffle_readings_once(spark, small_dir):
+    """Pivot, alignment and lags follow from one deal by run and chunk; what else moves is one row or two per chunk."""
+    df = common.features_internal(spark, small_dir, enforce=False)
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^\n]*)", physical(df))
+    others = [x for x in shuffles if "REPARTITION_BY_COL" not in x]
+    assert len(shuffles) - len(others) == 2 and len(others) <= 2
+    df.collect()
+    assert "ReusedExchange" in physical(df)  # the lags' second look at the dealt readings
