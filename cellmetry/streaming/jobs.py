@@ -22,7 +22,6 @@ from cellmetry.operators import quality
 from cellmetry.operators.kinematics import run_features
 from cellmetry.operators.late import replace_rows, run_bucket, update_statistics
 from cellmetry.operators.reshape import align_bins, sparse_wide
-from cellmetry.operators.runs import run_statistics
 from cellmetry.sources.sinks import path_exists, stage_table
 from cellmetry.spec import CLEAN_COLUMNS, DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpec
 
