@@ -68,8 +68,8 @@ def sigma_clipped_bounds(values: DataFrame, by: list, k: float = 3.0) -> DataFra
     Each round computes count, mean and sample deviation of the values still
     kept, for the groups still active, in one aggregate whose result has one
     row per group. A group stops after the first round that drops nothing, or
-    when fewer than two values remain. ``values`` should be persisted by the
-    caller, since every round scans it.
+    when fewer than two values remain. Every round reads ``values`` anew, so they
+    should come from a table, with little work before them.
     """
     spark = values.sparkSession
     v = F.col("value")

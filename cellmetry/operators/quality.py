@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cellmetry.functions import parse_time, render_run_id
 from cellmetry.functions.ids import render_run_id_frame
 from cellmetry.sources.readers import bounds_from_table
+from cellmetry.sources.sinks import shared_dir, stage_table
 from cellmetry.spec import CAST_SCHEMA, CLEAN_COLUMNS, DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpec
 
 
@@ -152,14 +153,15 @@ GATE_ORDER = (
 GATE_REPORT_SCHEMA = "check string, column string, n_bad bigint, n_rows bigint, bad_ratio double, passed boolean"
 
 
-def gate_counts(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, repair: bool = False) -> DataFrame:
-    """All gate counts in one aggregate: a single pass with map-side partial aggregation.
+def gate_counts(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, repair: bool = False,
+                by: tuple = ()) -> DataFrame:
+    """All gate counts in one aggregate, for each value of the columns ``by``: a single pass with map-side partial aggregation.
 
     With ``repair`` the range gate judges only the rows inside the allowed lists, as cleaning drops the others.
     """
     c = F.col("complete")
     ranged = c & F.col("in_domain") if repair else c
-    return flagged.agg(
+    return flagged.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_all"),
         F.count_if(F.col("value").isNull()).alias("null_value"),
         F.count_if(F.col("field").isNull()).alias("null_field"),
@@ -207,6 +209,18 @@ def enforce_gates(report_rows: list) -> None:
                 f"rows bad ({r['bad_ratio']:.4f})")
 
 
+def check_gates(flagged: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, repair: bool = False) -> DataFrame:
+    """Enforce every gate, and return the gate counts of each run.
+
+    The counts are taken per run and written to the shared checkpoint folder, so that
+    the same pass over the readings also finds all run ids, for :func:`render_ids`.
+    """
+    by_run = stage_table(gate_counts(flagged, spec, repair, by=("run_uuid",)), shared_dir(flagged.sparkSession, "gates"))
+    total = by_run.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in by_run.columns if c != "run_uuid"])
+    enforce_gates(gate_report_from_counts(total, spec.gate_threshold).orderBy("i").collect())
+    return by_run
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_flagged(flagged: DataFrame, repair: bool = False) -> DataFrame:
@@ -224,7 +238,7 @@ def render_ids(df: DataFrame, column: str = "run_uuid", ids: DataFrame | None =
     """Replace a raw double run id column by its digit text, keeping column order.
 
     With ``ids`` (a DataFrame whose ``column`` holds every id that can occur,
-    typically a one-column scan of the input), each distinct id is rendered once
+    typically the result of :func:`check_gates`), each distinct id is rendered once
     and attached by a broadcast join, which is far cheaper per row than the
     rendering expression. The distinct ids are counted first; above
     ``max_lookup_ids`` the per-row expression is used instead.
@@ -239,6 +253,15 @@ def render_ids(df: DataFrame, column: str = "run_uuid", ids: DataFrame | None =
     return joined.select(*[F.col("__id_text").alias(c) if c == column else df[c] for c in df.columns])
 
 
+def clean_with_runs(raw: DataFrame, bounds: DataFrame | None = None, spec: TelemetrySpec = DEFAULT_SPEC,
+                    repair: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Clean readings with the raw double run id, and a table of all run ids, after the schema check and the gates."""
+    check_schema(cast_schema(raw.schema))
+    flagged = flag_readings(raw, spec, bounds_from_table(bounds, spec.bounds), repair)
+    runs = check_gates(flagged, spec, repair)
+    return clean_flagged(flagged, repair), runs
+
+
 def clean_readings(raw: DataFrame, bounds: DataFrame | None = None, spec: TelemetrySpec = DEFAULT_SPEC,
                    repair: bool = False, enforce: bool = True, render: bool = True) -> DataFrame:
     """Validate and clean raw readings.
@@ -249,11 +272,11 @@ def clean_readings(raw: DataFrame, bounds: DataFrame | None = None, spec: Teleme
     repeated. ``render=False`` keeps the raw double run id for further
     pipeline steps.
     """
-    check_schema(cast_schema(raw.schema))
-    flagged = flag_readings(raw, spec, bounds_from_table(bounds, spec.bounds), repair)
     if enforce:
-        enforce_gates(gate_report(flagged, spec, repair).collect())
-    out = clean_flagged(flagged, repair)
+        out, runs = clean_with_runs(raw, bounds, spec, repair)
+        return render_ids(out, ids=runs) if render else out
+    check_schema(cast_schema(raw.schema))
+    out = clean_flagged(flag_readings(raw, spec, bounds_from_table(bounds, spec.bounds), repair), repair)
     return render_ids(out) if render else out
 
 

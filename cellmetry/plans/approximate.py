@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import approx as A
@@ -26,9 +25,4 @@ def approx_profile_distinct_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def sigma_clipped_bounds_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value bounds per sensor and field from iterative three-sigma clipping of raw values."""
-    values = A.clip_candidates(common.raw_readings(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = A.sigma_clipped_bounds(values, ["sensor_type", "field"])
-        return out
-    finally:
-        values.unpersist()
+    return A.sigma_clipped_bounds(A.clip_candidates(common.raw_readings(spark, data_dir)), ["sensor_type", "field"])

@@ -5,28 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import quality
-from cellmetry.operators.reshape import align_bins, fill_neighbor_mean
+from cellmetry.operators.reshape import align_bins, fill_neighbor_mean, sparse_wide
 from cellmetry.operators.runs import path_steps
 from cellmetry.plans import common
 from cellmetry.plans.sql_fragments import CHANNELS, aligned_cte, clean_cte, flagged_cte, run_text, sparse_cte
-from cellmetry.sources.readers import read_bin_widths, read_channel_bounds
-from cellmetry.spec import DEFAULT_SPEC
+from cellmetry.sources.readers import read_bin_widths
 
 render = quality.render_ids
 
 
 def clean_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings: schema check, all gates (raising on failure), complete in-range rows."""
-    raw = common.raw_readings(spark, data_dir)
-    clean = quality.clean_readings(raw, read_channel_bounds(spark, data_dir), render=False)
-    return common.render(clean, spark, data_dir)
+    return common.with_run_text(spark, data_dir, lambda clean: clean)
 
 
 def clean_readings_repaired_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning with repair: default sensor types and times filled, out-of-list readings dropped."""
-    raw = common.raw_readings(spark, data_dir)
-    clean = quality.clean_readings(raw, read_channel_bounds(spark, data_dir), repair=True, render=False)
-    return common.render(clean, spark, data_dir)
+    return common.with_run_text(spark, data_dir, lambda clean: clean, repair=True)
 
 
 def quality_gate_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,23 +36,23 @@ def schema_check_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_wide_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings pivoted to one row per (time, run) and one column per channel."""
-    return common.render(common.sparse_internal(spark, data_dir), spark, data_dir)
+    return common.with_run_text(spark, data_dir, sparse_wide)
 
 
 def aligned_wide_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse rows aligned to 10 ms bins; only bins holding all twelve channels."""
-    return common.render(common.aligned_internal(spark, data_dir), spark, data_dir)
+    return common.with_run_text(spark, data_dir, lambda clean: align_bins(sparse_wide(clean)))
 
 
 def aligned_wide_custom_widths_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alignment with each run's configured bin width (default 10 ms)."""
-    sparse = common.sparse_internal(spark, data_dir)
-    return common.render(align_bins(sparse, DEFAULT_SPEC, widths=read_bin_widths(spark, data_dir)), spark, data_dir)
+    widths = read_bin_widths(spark, data_dir)
+    return common.with_run_text(spark, data_dir, lambda clean: align_bins(sparse_wide(clean), widths=widths))
 
 
 def run_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time gaps, velocities, accelerations and magnitudes for each aligned bin."""
-    return common.render(common.features_internal(spark, data_dir), spark, data_dir)
+    return common.with_run_text(spark, data_dir, common.features_of)
 
 
 def run_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +62,12 @@ def run_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robot_path_steps_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each robot's step distances between consecutive complete position points."""
-    return common.render(path_steps(common.sparse_internal(spark, data_dir)), spark, data_dir)
+    return common.with_run_text(spark, data_dir, lambda clean: path_steps(sparse_wide(clean)))
 
 
 def fill_neighbor_mean_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse rows with each missing channel value filled from its nearest neighbours in the run."""
-    return common.render(fill_neighbor_mean(common.sparse_internal(spark, data_dir)), spark, data_dir)
+    return common.with_run_text(spark, data_dir, lambda clean: fill_neighbor_mean(sparse_wide(clean)))
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

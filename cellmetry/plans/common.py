@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import quality
@@ -39,26 +41,26 @@ def aligned_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
     return align_bins(sparse_internal(spark, data_dir, enforce, spec), spec)
 
 
-def features_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
-    clean = clean_internal(spark, data_dir, enforce=enforce, spec=spec)
+def features_of(clean: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Features from clean readings, which are dealt out once by run and time chunk."""
     if int(spec.chunk_seconds * 1000) % spec.bin_width_ms == 0:  # else bins cross chunks
         clean = deal_by_chunk(clean, spec.chunk_seconds)
     return run_features(align_bins(sparse_wide(clean, spec), spec), spec).drop(CHUNK_KEY)
 
 
+def features_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
+    return features_of(clean_internal(spark, data_dir, enforce=enforce, spec=spec), spec)
+
+
 def statistics_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
     return run_statistics(sparse_internal(spark, data_dir, enforce, spec), spec)
 
 
-def run_ids(spark: SparkSession, data_dir: str, tables: tuple = ("readings",)) -> DataFrame:
-    """Every raw run id of the given tables: a one-column scan used to render ids once per run."""
-    out = None
-    for t in tables:
-        part = raw_readings(spark, data_dir, t).select("run_uuid")
-        out = part if out is None else out.unionByName(part)
-    return out
-
+def with_run_text(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], DataFrame],
+                  repair: bool = False) -> DataFrame:
+    """What ``job`` makes of the clean readings, with run ids as text.
 
-def render(df: DataFrame, spark: SparkSession, data_dir: str, tables: tuple = ("readings",)) -> DataFrame:
-    """Render the run id column of a large result through the per-run lookup."""
-    return quality.render_ids(df, ids=run_ids(spark, data_dir, tables))
+    Meant for large results: each id is rendered once, from the run ids that the quality gates' pass found.
+    """
+    clean, runs = quality.clean_with_runs(raw_readings(spark, data_dir), read_channel_bounds(spark, data_dir), repair=repair)
+    return quality.render_ids(job(clean), ids=runs)

@@ -8,6 +8,7 @@ from cellmetry.operators import quality
 from cellmetry.operators.interpolation import force_vibration, interpolate_grid
 from cellmetry.operators.load import force_motion_model, workspace_load_map
 from cellmetry.operators.recovery import recover_readings
+from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import run_bounds
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL
@@ -19,18 +20,18 @@ from cellmetry.sources.sinks import shared_dir, stage_table
 render = quality.render_ids
 
 
-def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return interpolate_grid(stage_table(common.sparse_internal(spark, data_dir), shared_dir(spark, "sparse")))
+def _grid(clean: DataFrame) -> DataFrame:
+    return interpolate_grid(stage_table(sparse_wide(clean), shared_dir(clean.sparkSession, "sparse")))
 
 
 def interpolated_alignment_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run on an even 10 ms grid, so that a missing packet no longer costs a whole bin."""
-    return common.render(_grid(spark, data_dir), spark, data_dir)
+    return common.with_run_text(spark, data_dir, _grid)
 
 
 def force_vibration_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest vibration of each force channel in every whole second of a run."""
-    return common.render(force_vibration(_grid(spark, data_dir)), spark, data_dir)
+    return common.with_run_text(spark, data_dir, lambda clean: force_vibration(_grid(clean)))
 
 
 def force_motion_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
