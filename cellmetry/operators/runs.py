@@ -46,16 +46,7 @@ def run_statistics(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
     Runtime cuts both ends to the whole second before subtracting. A robot's
     path length is null when the run has fewer than two complete points.
     """
-    bounds = run_bounds(sparse)
-    steps = path_steps(sparse, spec, chunk_seconds)
-    dist = steps.groupBy("run_uuid").agg(
-        *[F.sum(F.when(F.col("robot_id") == r, F.col("step_distance"))).alias(f"total_distance_robot_{r}")
-          for r in spec.robots])
-    out = bounds.join(dist, "run_uuid", "left")
-    return out.select(
-        "run_uuid", "run_start_time", "run_stop_time",
-        run_duration(F.col("run_start_time"), F.col("run_stop_time")).alias("total_runtime_seconds"),
-        *[F.col(f"total_distance_robot_{r}").cast("double") for r in spec.robots])
+    return statistics_from_partials(chunk_partials(sparse, spec, chunk_seconds), spec)
 
 
 def run_dropouts(aligned: DataFrame, min_gap_seconds: float = 1.0,
@@ -99,22 +90,20 @@ def chunk_partials(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
     require recomputing just the chunks they fall into.
     """
     cs = spec.chunk_seconds if chunk_seconds is None else chunk_seconds
-    chunk = chunk_id(F.col("time"), cs)
-    bounds = sparse.groupBy("run_uuid", chunk.alias("chunk")).agg(F.min("time").alias("first_time"),
-                                                                   F.max("time").alias("last_time"))
-    pts = robot_points(sparse, spec).withColumn("chunk", chunk)
-    lagged = with_lags(pts, ["run_uuid", "robot_id", "chunk"], "time", ["x", "y", "z"], n=1, chunk_seconds=None)
-    step = distance3(F.col("x__lag1"), F.col("y__lag1"), F.col("z__lag1"), F.col("x"), F.col("y"), F.col("z"))
-    point = F.struct("time", "x", "y", "z")
-    per_robot = lagged.groupBy("run_uuid", "chunk", "robot_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min_by(point, F.col("time")).alias("first"),
-        F.max_by(point, F.col("time")).alias("last"), F.coalesce(F.sum(step), F.lit(0.0)).alias("inner"))
-    wide = per_robot.groupBy("run_uuid", "chunk").agg(
-        *[F.max(F.when(F.col("robot_id") == r, F.col(c))).alias(f"r{r}_{c}")
-          for r in spec.robots for c in ("n", "inner")],
-        *[F.max_by(F.col(c), F.when(F.col("robot_id") == r, F.lit(1))).alias(f"r{r}_{c}")
-          for r in spec.robots for c in ("first", "last")])
-    return bounds.join(wide, ["run_uuid", "chunk"], "left")
+    robots = [str(r) for r in spec.robots]
+    complete = {r: F.when(F.col(f"x_{r}").isNotNull() & F.col(f"y_{r}").isNotNull() & F.col(f"z_{r}").isNotNull(),
+                          F.struct("time", *[F.col(f"{c}_{r}").alias(c) for c in "xyz"])) for r in robots}
+    rows = sparse.select("run_uuid", chunk_id(F.col("time"), cs).alias("chunk"), "time",
+                         *[point.alias(f"at{r}") for r, point in complete.items()])
+    earlier = Window.partitionBy("run_uuid", "chunk").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", *[F.last(f"at{r}", ignorenulls=True).over(earlier).alias(f"from{r}") for r in robots])
+    per_robot = []
+    for r in robots:
+        at, step = F.col(f"at{r}"), distance3(*[F.col(f"{p}{r}")[c] for p in ("from", "at") for c in "xyz"])
+        per_robot += [F.count(at).alias(f"r{r}_n"), F.min_by(at, at["time"]).alias(f"r{r}_first"),
+                      F.max_by(at, at["time"]).alias(f"r{r}_last"), F.coalesce(F.sum(step), F.lit(0.0)).alias(f"r{r}_inner")]
+    return rows.groupBy("run_uuid", "chunk").agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+                                                 *per_robot)
 
 
 def statistics_from_partials(partials: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:

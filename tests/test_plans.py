@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cellmetry.operators import quality
-from cellmetry.plans import batch, common, profiling
+from cellmetry.plans import batch, common, diagnostics, profiling
 
 
 def physical(df) -> str:
@@ -47,3 +47,13 @@ def test_features_shuffle_readings_once(spark, small_dir):
     assert len(shuffles) - len(others) == 2 and len(others) <= 2
     df.collect()
     assert "ReusedExchange" in physical(df)  # the lags' second look at the dealt readings
+
+
+@pytest.mark.parametrize("module,job", [(batch, "clean_readings"), (batch, "sparse_wide"), (batch, "run_features"),
+                                        (batch, "run_statistics"), (batch, "robot_path_steps"),
+                                        (diagnostics, "run_peak_kinematics"), (diagnostics, "domain_violations")])
+def test_jobs_scan_the_readings_once(spark, small_dir, module, job):
+    df = getattr(module, f"{job}_query")(spark, small_dir)
+    df.collect()
+    executed = physical(df).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bfield#", executed)) == 1
