@@ -4,7 +4,8 @@ Two histograms describe a text: its characters by class, and its words by the co
 language. References are the same histograms over all documents of each language. A text is dropped
 when even the nearest language is further away, in Jensen-Shannon distance, than sound text of that
 length gets. Short texts scatter widely: a limit falls with the square root of the length, and each
-comparison only speaks from a minimum length on.
+comparison only speaks from a minimum length on. A language with little text has no reference, and its
+documents are not compared: they would be far from all others, however sound.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ class DivergenceRules:
     repeated runs of eight. Distances apply from ``min_chars`` characters and ``min_words`` words on; for a
     text of n characters or words a limit is its first number plus its second over the root of n.
     ``common_share`` is the share of a language's words from which a word is common;
-    languages with less than ``min_language_share`` of all words get no reference.
+    languages with less than ``min_language_words`` words in sound documents get no reference.
     """
 
     min_words: int = 20
@@ -44,7 +46,7 @@ class DivergenceRules:
     character_limit: tuple[float, float] = (0.12, 4.0)
     word_limit: tuple[float, float] = (0.16, 2.0)
     common_share: float = 0.003
-    min_language_share: float = 0.001
+    min_language_words: int = 5000
 
 
 def _word_buckets(texts: Texts) -> np.ndarray:
@@ -88,16 +90,15 @@ def language_references(documents: DataFrame, text_col: str, lang_col: str, rule
     frame = documents.where(F.col(lang_col).isNotNull()).select(F.col(text_col), F.col(lang_col).cast("string"))
     counts = frame.mapInArrow(of_batches, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
     counts = stage_table(counts, shared_dir(documents.sparkSession, "language-counts"))
-    # At most 1 / min_language_share languages, each with its classes and 1 / common_share words.
+    # One row per language with enough text, each with its classes and at most 1 / common_share words.
     words = F.when(F.col("bin") < BUCKETS, F.col("n")).otherwise(0)
     by_lang = counts.groupBy("lang").agg(F.sum(words).alias("words"), F.collect_list(F.when(
         F.col("bin") >= BUCKETS, F.struct("bin", "n"))).alias("classes"), F.sort_array(F.collect_list(F.when(
             F.col("bin") < BUCKETS, F.struct("n", "bin"))), asc=False).alias("buckets"))
     common = F.filter("buckets", lambda b: b.n >= rules.common_share * F.col("words"))
     by_lang = by_lang.select("lang", "words", "classes", common.alias("buckets"))
-    every = by_lang.agg(F.sum("words")).first()[0] or 0
     out = {}
-    for r in by_lang.where(F.col("words") >= max(1, rules.min_language_share * every)).collect():
+    for r in by_lang.where(F.col("words") >= max(1, rules.min_language_words)).collect():
         classes = np.zeros(len(statistics.CLASSES))
         classes[[b.bin - BUCKETS for b in r.classes]] = [b.n for b in r.classes]
         out[r.lang] = (classes / classes.sum(), np.array([b.bin for b in r.buckets], np.int64),
@@ -144,8 +145,8 @@ def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str =
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` (long), ``base_failed``,
     ``character_distance``, ``word_distance`` and ``kept``, replacing columns of those names. A text
     that passes the base rules is kept unless a distance to its nearest language is above its limit. A null or empty
-    text has no words and fails. The language column only serves to build references; where no language has enough
-    text, distances are not judged. Repeated rows are judged alike.
+    text has no words and fails. Distances are null and not judged for documents of a language without a reference;
+    those without a language are compared with all there are. Repeated rows are judged alike.
     """
     references = language_references(documents, text_col, lang_col, rules)
     added = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
@@ -154,25 +155,28 @@ def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str =
     names = [c for c in documents.columns if c not in added]
     place = names.index(text_col)
 
+    known = pa.array(list(references), pa.string())
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            *columns, lang = batch.columns
+            alone = pc.and_(pc.is_valid(lang), pc.invert(pc.is_in(lang, known))).to_numpy(zero_copy_only=False)
             for texts in text_chunks(batch.column(place)):
                 words, repeated, failed = base_failures(texts, rules)
                 length = statistics.word_characters(texts)
                 by_class, by_word = distances(texts, references)
                 far = (length >= rules.min_chars) & (by_class > _limit(rules.character_limit, length))
                 far |= by_word > _limit(rules.word_limit, words)
-                if not references:
-                    far[:] = False
-                columns = [words, length, statistics.symbol_counts(texts), statistics.duplicate_lines(texts), repeated,
-                           failed, by_class, by_word, ~failed & ~far]
-                yield pa.RecordBatch.from_arrays([*batch.slice(texts.first, texts.n).columns, *map(pa.array, columns)],
-                                                 [*names, *added])
+                left_out = alone[texts.first:texts.stop] | (not references)
+                judged = [words, length, statistics.symbol_counts(texts), statistics.duplicate_lines(texts), repeated, failed]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(texts.first, texts.n) for c in columns), *map(pa.array, judged), pa.array(by_class, mask=left_out),
+                     pa.array(by_word, mask=left_out), pa.array(~failed & (left_out | ~far))], [*names, *added])
 
     schema = documents.select(*names).schema
     for name, kind in added.items():
         schema = schema.add(name, kind)
-    return documents.select(*names).mapInArrow(of_batches, schema)
+    return documents.select(*names, F.col(lang_col).cast("string").alias("own language")).mapInArrow(of_batches, schema)
 
 
 def quality_verdicts(spark, data_dir: str) -> DataFrame:

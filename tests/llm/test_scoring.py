@@ -45,6 +45,15 @@ def test_junk_goes_and_prose_stays(spark, data_root):
     assert shares[1] > 0.99 and shares[0] < 0.15
 
 
+def test_languages_with_little_text_are_not_compared(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang", "n_chars")
+    clean = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality = 1").select("doc_id")
+    few = documents.where("lang = 'de' AND n_chars BETWEEN 3000 AND 5000").join(clean, "doc_id").orderBy("doc_id").limit(4)
+    judged = divergence.judge_quality(documents.where("lang != 'de'").unionByName(few.select(documents.columns)))
+    got = judged.where("lang = 'de' AND NOT base_failed").collect()
+    assert got and all(r.kept and r.character_distance is None and r.word_distance is None for r in got)
+
+
 def test_jensen_shannon_distance():
     p, q = np.array([[0.5, 0.5, 0], [0, 0, 1], [0.2, 0.3, 0.5]]), np.array([0.2, 0.3, 0.5])
     assert np.allclose(divergence.jensen_shannon(p, q)[2], 0)
