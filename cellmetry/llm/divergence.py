@@ -5,7 +5,8 @@ language. References are the same histograms over all documents of each language
 when even the nearest language is further away, in Jensen-Shannon distance, than sound text of that
 length gets. Short texts scatter widely: a limit falls with the square root of the length, and each
 comparison only speaks from a minimum length on. A language with little text has no reference, and its
-documents are not compared: they would be far from all others, however sound.
+documents are not compared: they would be far from all others, however sound. Nor are words compared in a
+language that hardly repeats any, as one written without spaces.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ class DivergenceRules:
     repeated runs of eight. Distances apply from ``min_chars`` characters and ``min_words`` words on; for a
     text of n characters or words a limit is its first number plus its second over the root of n.
     ``common_share`` is the share of a language's words from which a word is common;
-    languages with less than ``min_language_words`` words in sound documents get no reference.
+    languages with less than ``min_language_words`` words in sound documents get no reference. Where common words are
+    less than ``min_common`` of a language's words, they do not tell its texts from others.
     """
 
     min_words: int = 20
@@ -47,6 +49,7 @@ class DivergenceRules:
     word_limit: tuple[float, float] = (0.16, 2.0)
     common_share: float = 0.003
     min_language_words: int = 5000
+    min_common: float = 0.15
 
 
 def _word_buckets(texts: Texts) -> np.ndarray:
@@ -117,25 +120,39 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(divergence(p) + divergence(np.broadcast_to(q, p.shape)), 0) / 2)
 
 
-def distances(texts: Texts, references: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Per text the distance to the nearest language by characters, and by common words."""
+def _limit(limit: tuple[float, float], length: np.ndarray) -> np.ndarray:
+    return limit[0] + limit[1] / np.sqrt(np.maximum(length, 1))
+
+
+def distances(texts: Texts, references: dict, own: np.ndarray, rules: DivergenceRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text the distance to the nearest language by characters, and by common words, and whether the latter counts.
+
+    It counts if the text's language has enough common words. That is the language at ``own`` among the references
+    (-1 for none) if the text's characters are within the limit of it, and otherwise the nearest by characters.
+    """
     characters = statistics.class_counts(texts)
     characters = characters / np.maximum(characters.sum(1, keepdims=True), 1)
+    within = _limit(rules.character_limit, statistics.word_characters(texts))
     words = np.maximum(np.diff(texts.word_first), 1)
     buckets = _word_buckets(texts)
     nearest = np.ones((2, texts.n))
-    for classes, common, shares in references.values():
-        nearest[0] = np.minimum(nearest[0], jensen_shannon(characters, classes))
+    by_nearest, by_own, fits = np.zeros((3, texts.n), bool)
+    for k, (classes, common, shares) in enumerate(references.values()):
+        distance = jensen_shannon(characters, classes)
+        telling = shares.sum() >= rules.min_common
+        by_nearest[distance < nearest[0]] = telling
+        nearest[0] = np.minimum(nearest[0], distance)
+        at_home = (own == k) & (distance <= within)
+        fits |= at_home
+        by_own |= at_home & telling
+        if not telling:
+            continue
         place = np.full(BUCKETS, len(common))
         place[common] = np.arange(len(common))
         counts = np.bincount(texts.word_text * (len(common) + 1) + place[buckets], minlength=texts.n * (len(common) + 1))
         counts = counts.reshape(texts.n, -1) / words[:, None]
         nearest[1] = np.minimum(nearest[1], jensen_shannon(counts, np.append(shares, 1 - shares.sum())))
-    return nearest[0], nearest[1]
-
-
-def _limit(limit: tuple[float, float], length: np.ndarray) -> np.ndarray:
-    return limit[0] + limit[1] / np.sqrt(np.maximum(length, 1))
+    return nearest[0], nearest[1], np.where(fits, by_own, by_nearest)
 
 
 def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -146,7 +163,8 @@ def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str =
     ``character_distance``, ``word_distance`` and ``kept``, replacing columns of those names. A text
     that passes the base rules is kept unless a distance to its nearest language is above its limit. A null or empty
     text has no words and fails. Distances are null and not judged for documents of a language without a reference;
-    those without a language are compared with all there are. Repeated rows are judged alike.
+    those without a language are compared with all there are. ``word_distance`` is also null, and not judged, for texts
+    of a language without enough common words. Repeated rows are judged alike.
     """
     references = language_references(documents, text_col, lang_col, rules)
     added = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",
@@ -160,18 +178,19 @@ def judge_quality(documents: DataFrame, text_col: str = "text", lang_col: str =
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, lang = batch.columns
-            alone = pc.and_(pc.is_valid(lang), pc.invert(pc.is_in(lang, known))).to_numpy(zero_copy_only=False)
+            own = pc.fill_null(pc.index_in(lang, known), -1).to_numpy()
+            alone = (own < 0) & pc.is_valid(lang).to_numpy(zero_copy_only=False)
             for texts in text_chunks(batch.column(place)):
                 words, repeated, failed = base_failures(texts, rules)
                 length = statistics.word_characters(texts)
-                by_class, by_word = distances(texts, references)
+                by_class, by_word, telling = distances(texts, references, own[texts.first:texts.stop], rules)
                 far = (length >= rules.min_chars) & (by_class > _limit(rules.character_limit, length))
-                far |= by_word > _limit(rules.word_limit, words)
+                far |= telling & (by_word > _limit(rules.word_limit, words))
                 left_out = alone[texts.first:texts.stop] | (not references)
                 judged = [words, length, statistics.symbol_counts(texts), statistics.duplicate_lines(texts), repeated, failed]
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(texts.first, texts.n) for c in columns), *map(pa.array, judged), pa.array(by_class, mask=left_out),
-                     pa.array(by_word, mask=left_out), pa.array(~failed & (left_out | ~far))], [*names, *added])
+                     pa.array(by_word, mask=left_out | ~telling), pa.array(~failed & (left_out | ~far))], [*names, *added])
 
     schema = documents.select(*names).schema
     for name, kind in added.items():

@@ -54,6 +54,19 @@ def test_languages_with_little_text_are_not_compared(spark, data_root):
     assert got and all(r.kept and r.character_distance is None and r.word_distance is None for r in got)
 
 
+def test_junk_goes_beside_languages_without_common_words(spark, data_root):
+    # Made-up texts: sentences without spaces, and words in Latin letters that never repeat.
+    rng = random.Random(2)
+    text = lambda first, last, size: " ".join("".join(chr(rng.randint(first, last)) for _ in range(size)) for _ in range(60))
+    rows = [(-1 - i, text(0x4E00, 0x9FFF, 12) if i % 2 else text(97, 122, 7), ("zh", "fi")[i % 2 == 0]) for i in range(240)]
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
+    judged = divergence.judge_quality(documents.unionByName(spark.createDataFrame(rows, documents.schema)))
+    judged = judged.where("NOT base_failed").join(labels, "doc_id", "left").where("quality IS NOT NULL OR doc_id < 0")
+    shares = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert shares[1] > 0.99 and shares[0] < 0.15 and shares[None] == 1
+
+
 def test_jensen_shannon_distance():
     p, q = np.array([[0.5, 0.5, 0], [0, 0, 1], [0.2, 0.3, 0.5]]), np.array([0.2, 0.3, 0.5])
     assert np.allclose(divergence.jensen_shannon(p, q)[2], 0)
