@@ -8,20 +8,25 @@ language in use: one that explains less than its cost loses its share and drops
 
 from __future__ import annotations
 
+import os
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmetry.llm.textarrays import SPACE, Texts, text_chunks
+from cellmetry.llm.textarrays import CHUNK_BYTES, SPACE, Texts, text_chunks
 
 #: 4-grams are counted by hash in so many buckets.
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-#: The largest number of languages a model holds, those with most text.
-MAX_LANGUAGES = 400
+#: A task passes its counts on when it holds this many languages.
+MAX_HELD_LANGUAGES = 100
+#: Beyond this many languages, fewer texts are scored at a time.
+FULL_CHUNK_LANGUAGES = 100
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -40,15 +45,23 @@ def _grams(texts: Texts) -> np.ndarray:
 
 
 class LanguageModel:
-    """Log-probabilities of 4-gram buckets per language; ``names`` are the languages in order."""
+    """Log-probabilities of 4-gram buckets per language; ``names`` are the languages in order.
 
-    def __init__(self, names: list[str], counts: np.ndarray, smoothing: float = 0.5):
-        self.names = names
-        shares = (counts + smoothing) / (counts + smoothing).sum(1, keepdims=True)
-        self.logs = np.log(shares).astype(np.float32)
+    They are in a file that Spark hands to every machine, one row per language at its place in ``rows``. Tasks map
+    it into memory and read one language at a time, so a model can have any number of languages.
+    """
+
+    def __init__(self, names: list[str], rows: list[int], file: str):
+        self.names, self.rows, self.file = names, rows, file
+
+    def logs(self) -> list[np.ndarray]:
+        """The log-probabilities of each language, read when they are used."""
+        table = np.memmap(SparkFiles.get(self.file), np.float32, "r").reshape(-1, BUCKETS) if self.names else []
+        return [table[k] for k in self.rows]
 
 
-def train_languages(documents: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def train_languages(documents: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                    smoothing: float = 0.5) -> LanguageModel:
     """Count the 4-grams of every document with a language; rows with a null language or text teach nothing."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,26 +83,33 @@ def train_languages(documents: DataFrame, text_col: str = "text", lang_col: str
                 for k in np.unique(lang):
                     counts = held.setdefault(langs[k], np.zeros(BUCKETS, np.int64))
                     counts += np.bincount(grams[lang == k], minlength=BUCKETS)
-            if len(held) >= 100:
-                yield flush()
+                    if len(held) >= MAX_HELD_LANGUAGES:
+                        yield flush()
         yield flush()
 
     frame = documents.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     counts = (frame.where("lang IS NOT NULL AND text IS NOT NULL").mapInArrow(of_batches, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    # At most MAX_LANGUAGES rows, each with one count per bucket.
-    rows = (counts.groupBy("lang").agg(F.sum("n").alias("size"), F.collect_list("bucket").alias("buckets"),
-                                       F.collect_list("n").alias("counts"))
-            .orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES).collect())
-    table = np.zeros((len(rows), BUCKETS))
-    for k, r in enumerate(rows):
-        table[k, r.buckets] = r.counts
-    return LanguageModel([r.lang for r in rows], table)
-
-
-def mixture(texts: Texts, model: LanguageModel, segment_words: int, penalty: float, turns: int = 30) -> np.ndarray:
-    """Each text's share of each language; rows of texts without words are even."""
-    languages = len(model.names)
+    by_lang = counts.groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts"))
+    context = documents.sparkSession.sparkContext
+    # Spark deletes this folder when the session ends.
+    handle, path = tempfile.mkstemp(prefix="languages-", dir=context._temp_dir)
+    found = []
+    with os.fdopen(handle, "wb") as out:
+        for r in by_lang.toLocalIterator():
+            row = np.full(BUCKETS, smoothing)
+            row[r.buckets] += r.counts
+            out.write(np.log(row / row.sum()).astype(np.float32).tobytes())
+            found.append((-sum(r.counts), r.lang, len(found)))
+    if found:
+        context.addFile(path)
+    found.sort()
+    return LanguageModel([lang for _, lang, _ in found], [k for _, _, k in found], os.path.basename(path))
+
+
+def mixture(texts: Texts, model_logs: list[np.ndarray], segment_words: int, penalty: float, turns: int = 30) -> np.ndarray:
+    """Each text's share of each language, given their log-probabilities; rows of texts without words are even."""
+    languages = len(model_logs)
     shares = np.full((texts.n, languages), 1 / languages)
     words = np.diff(texts.word_first)
     some = np.flatnonzero(words)
@@ -101,7 +121,7 @@ def mixture(texts: Texts, model: LanguageModel, segment_words: int, penalty: flo
     place = np.arange(int(segments.sum())) - np.repeat(first, segments)
     start = texts.spans[0][np.repeat(texts.word_first[some], segments) + place * segment_words]
     grams = _grams(texts)
-    logs = np.stack([np.add.reduceat(row[grams], start, dtype=np.float64) for row in model.logs], axis=1)
+    logs = np.stack([np.add.reduceat(row[grams], start, dtype=np.float64) for row in model_logs], axis=1)
     likelihood = np.exp(logs - logs.max(1, keepdims=True))
 
     part = shares[some]
@@ -144,12 +164,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_col: str =
     ``und``, 0 and an empty set. One row per row; other columns are ignored.
     """
     names = np.array([*model.names, UNKNOWN], object)
+    chunk_bytes = CHUNK_BYTES * FULL_CHUNK_LANGUAGES // max(len(model.names), FULL_CHUNK_LANGUAGES)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logs = model.logs()
         for batch in batches:
-            for texts in text_chunks(batch.column(1)):
+            for texts in text_chunks(batch.column(1), chunk_bytes):
                 known = _has_letter(texts) if model.names else np.zeros(texts.n, bool)
-                shares = mixture(texts, model, segment_words, penalty) if model.names else np.zeros((texts.n, 1))
+                shares = mixture(texts, logs, segment_words, penalty) if model.names else np.zeros((texts.n, 1))
                 shares[~known] = 0
                 best = np.where(known, shares.argmax(1), len(model.names))
                 mixed = [[(names[k], float(row[k])) for k in np.flatnonzero(row)] for row in shares]

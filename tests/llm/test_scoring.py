@@ -91,6 +91,19 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert held[0] > 0.98 and held[1] > 200
 
 
+def test_every_one_of_many_languages_is_known(spark):
+    # Made-up languages, each of its own thirty words.
+    rng = random.Random(4)
+    rows = []
+    for k in range(450):
+        words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(30)]
+        rows += [(2 * k + i, " ".join(rng.choices(words, k=80)), f"l{k}") for i in range(2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_languages(documents.where("doc_id % 2 = 0"))
+    got = language.identify_languages(documents.where("doc_id % 2 = 1"), model).collect()
+    assert len(got) == 450 and all(r.lang_pred == f"l{r.doc_id // 2}" for r in got)
+
+
 def test_mixed_text_has_both_languages(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.train_languages(documents)
