@@ -57,9 +57,9 @@ def containment(a: Column, b: Column, k: int = K) -> Column:
 
 
 def merge_by(sketches: DataFrame, key_col: str, sketch_col: str = "sketch", k: int = K) -> DataFrame:
-    """One sketch per key over all its rows. Every task passes on only the ``k`` smallest hashes of a key."""
-    each = sketches.select(F.col(key_col), F.explode(sketch_col).alias("hash"))
-    rank = F.dense_rank().over(Window.partitionBy(key_col).orderBy("hash"))
+    """One sketch per key over all its rows, empty if theirs are. Every task passes on only the ``k`` smallest hashes of a key."""
+    each = sketches.select(F.col(key_col), F.explode_outer(sketch_col).alias("hash"))
+    rank = F.dense_rank().over(Window.partitionBy(key_col).orderBy(F.asc_nulls_last("hash")))
     return (each.withColumn("rank", rank).where(F.col("rank") <= k)
             .groupBy(key_col).agg(F.sort_array(F.collect_set("hash")).alias(sketch_col)))
 

@@ -144,3 +144,6 @@ def test_sketches_estimate_and_merge(spark):
     merged = sketches.merge_by(frame.where("i < 2").selectExpr("'all' k", "sketch"), "k", k=256).first().sketch
     both = frame.where("i < 2").agg(F.collect_list("sketch").alias("s")).select(sketches.merge(F.col("s")[0], F.col("s")[1], 256)).first()[0]
     assert merged == both and len(merged) == 256
+    by_key = sketches.merge_by(frame.selectExpr("IF(i < 5, 'some', 'none') k", "sketch").union(frame.where("i = 5").selectExpr("'some'", "sketch")), "k", k=256)
+    got = {r.k: r.sketch for r in by_key.collect()}
+    assert got["none"] == [] and len(got["some"]) == 256 and None not in got["some"]
