@@ -26,9 +26,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and documents without an id."""
-    later = simhash_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest id, and repeated rows once.
+
+    Rows without an id come last; among rows of one id, a hash of all columns decides.
+    """
+    # The hash skips nulls, so where they are is hashed too.
+    content = F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns])
+    keyed = docs.withColumn("row_key", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", content.alias("content")))
+    first = simhash_groups(keyed, "row_key").select(F.col("component_id").alias("row_key")).distinct()
+    return keyed.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellmetry.llm import simhash, substrings
 from cellmetry.llm.textarrays import text_chunks
 from cellmetry.llm.xxh64 import xxh64_spans
@@ -72,6 +73,17 @@ def test_groups_equal_brute_force(spark, distance):
     assert {i: r.component_id for i, r in got.items()} == slow_components(ids, prints, distance)
 
 
+def test_one_row_stays_of_each_group(spark):
+    # Made-up texts a to d; rows repeat, share an id or have none.
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4))
+    rows = [(3, a), (3, a), (5, a), (5, b), (None, a), (None, c), (None, c), (7, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(3, a), (5, b), (None, c), (7, d)], key=str)
+
+
 def test_links_of_close_random_fingerprints(spark):
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(60)]
