@@ -25,7 +25,7 @@ from cellmetry.sources.sinks import shared_dir, stage_table
 SAMPLE_SHARE = 1 / 8
 
 #: Texts are counted in portions of about so many bytes.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 #: Proposals go to every worker as a filter of at most 64 MB. If they outgrow it, more phrases than needed are counted.
 MAX_FILTER_BITS = 1 << 29
@@ -46,55 +46,52 @@ class Phrases:
         broken = _BREAK[data]
         data[broken] = 32
         words = Texts(data, texts.offsets, texts.first)
-        start, end = words.spans
-        self.piece = np.cumsum(broken)[start] + words.word_text
-        size = end - start
-        self.start = np.cumsum(size + 1) - size - 1
-        self.end = self.start + size
-        source = np.repeat(start - self.start, size + 1) + np.arange(int((size + 1).sum()))
-        self.data = data[np.minimum(source, len(data) - 1)]
-        self.data[self.end] = 32
+        self.data, (self.start, self.end) = data, words.spans
+        self.piece = np.cumsum(broken)[self.start] + words.word_text
         langs = langs.dictionary_encode()
         self.names, self.lang = langs.dictionary, np.asarray(langs.indices)[words.word_text]
         names = [n.encode() for n in self.names.to_pylist()]
         ends = np.cumsum([len(n) for n in names], dtype=np.int64)
-        salt = xxh64_spans(np.frombuffer(b"".join(names), np.uint8), ends - [len(n) for n in names], ends)
-        self.hashes = [mix(xxh64_spans(self.data, self.start, self.end) ^ salt[self.lang])]
+        self.salt = xxh64_spans(np.frombuffer(b"".join(names), np.uint8), ends - [len(n) for n in names], ends)
+        self.hashes = [mix(xxh64_spans(data, self.start, self.end) ^ self.salt[self.lang])]
 
-    def of_length(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash for the ``n`` words from each word on, and whether they are in one piece of text."""
+    def of_length(self, n: int) -> np.ndarray:
+        """A hash for the ``n`` words from each word on. Its last three bits are ``n``."""
         while len(self.hashes) < n:
             k = len(self.hashes)
             self.hashes.append(mix(self.hashes[-1][:-1] * _U(0x9E3779B97F4A7C15) + self.hashes[0][k:]))
-        return self.hashes[n - 1], self.piece[n - 1:] == self.piece[:len(self.hashes[n - 1])]
+        return (self.hashes[n - 1] & ~_U(7)) | _U(n)
 
-    def counts(self, at: np.ndarray, n: int) -> pa.RecordBatch:
-        """How often each phrase of ``n`` words occurs among those that begin at the given words."""
-        _, first, count = np.unique(self.hashes[n - 1][at], return_index=True, return_counts=True)
-        first = at[first]
-        size = self.end[first + n - 1] - self.start[first]
-        offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-        data = self.data[np.repeat(self.start[first] - offsets[:-1], size) + np.arange(offsets[-1])]
-        phrase = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return self._rows(self.lang[first], phrase, n, count)
+    def whole(self, n: int) -> np.ndarray:
+        """Whether the ``n`` words from each word on are in one piece of text."""
+        return self.piece[n - 1:] == self.piece[:max(len(self.piece) - n + 1, 0)]
 
-    def totals(self) -> pa.RecordBatch:
-        """The number of words of each language, as counts of the empty phrase."""
-        count = np.bincount(self.lang, minlength=len(self.names))
-        return self._rows(np.arange(len(self.names)), pa.array([""] * len(self.names), pa.string()), 0, count)
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of words of each language, as count of the empty phrase, and that phrase's hash."""
+        return self.salt & ~_U(7), np.bincount(self.lang, minlength=len(self.names))
 
-    def _rows(self, lang: np.ndarray, phrase: pa.Array, n: int, count: np.ndarray) -> pa.RecordBatch:
-        columns = [self.names.take(pa.array(lang)), phrase, pa.array(np.full(len(lang), n, np.int32)), pa.array(count)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
+    def spelled(self, at: np.ndarray, n: int) -> tuple[pa.Array, pa.Array]:
+        """Language and text of the phrases of ``n`` words from the given words on."""
+        parts = at[:, None] + np.arange(n)
+        size = self.end[parts] - self.start[parts] + 1
+        size[:, -1] -= 1
+        begin, size = self.start[parts].ravel(), size.ravel()
+        offsets = np.concatenate([[0], np.cumsum(size)])
+        source = np.repeat(begin - offsets[:-1], size) + np.arange(offsets[-1])
+        data = self.data[np.minimum(source, len(self.data) - 1)]
+        data[offsets[1:].reshape(-1, n)[:, :-1].ravel() - 1] = 32
+        phrase = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets[::n].astype(np.int32)), pa.py_buffer(data)])
+        return self.names.take(pa.array(self.lang[at])), phrase
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[tuple[Texts, Phrases]]:
-    for texts in text_chunks(batch.column(1), PORTION_BYTES):
-        yield texts, Phrases(texts, batch.column(0).slice(texts.first, texts.n))
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
+    for batch in batches:
+        for texts in text_chunks(batch.column(1), PORTION_BYTES):
+            yield Phrases(texts, batch.column(0).slice(texts.first, texts.n))
 
 
-class Proposals:
-    """A set of phrases given by their hashes. It may claim a few more, which are then counted in vain."""
+class HashSet:
+    """A set of phrases given by their hashes, as two bits each. It claims one in seventy others too."""
 
     def __init__(self, hashes: DataFrame):
         size = min(MAX_FILTER_BITS, 1 << max(10, (16 * hashes.count()).bit_length()))
@@ -112,35 +109,19 @@ class Proposals:
             held &= (self.words[place >> _U(6)] >> (place & _U(63)) & _U(1)).astype(bool)
         return held
 
-    def opens(self, phrases: Phrases, n: int) -> np.ndarray:
-        """For each phrase of ``n`` words, whether both phrases one word shorter within it are proposed."""
-        held = self.holds(phrases.of_length(n - 1)[0])
-        return held[:-1] & held[1:]
-
 
 def _halves(h: Column) -> tuple[Column, Column]:
     """A hash, and with its halves exchanged."""
     return h, F.shiftleft(h, 32).bitwiseOR(F.shiftrightunsigned(h, 32))
 
 
-def _proposals(frequent: DataFrame) -> Proposals:
-    """The filter of some phrases (``lang``, ``phrase``, ``words``)."""
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts, phrases in _portions(batch):
-                length = np.asarray(batch.column(2).slice(texts.first, texts.n))
-                first = np.cumsum(length) - length
-                hashes = np.zeros(texts.n, _U)
-                for n in np.unique(length).tolist():
-                    hashes[length == n] = phrases.of_length(n)[0][first[length == n]]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
-
-    return Proposals(frequent.select("lang", "phrase", "words").mapInArrow(of_batches, "hash long"))
+def _words(hash_col: str = "hash") -> Column:
+    """The number of words of a phrase, which its hash ends with."""
+    return F.col(hash_col).bitwiseAND(F.lit(7))
 
 
-def count_phrases(texts: DataFrame, longest: int, passes: list[Proposals] | None = None) -> DataFrame:
-    """How often phrases occur in ``texts`` (``lang``, ``text``): ``lang``, ``phrase``, ``words``, ``count``.
+def count_phrases(texts: DataFrame, longest: int, passes: list[HashSet] | None = None) -> DataFrame:
+    """How often phrases occur in ``texts`` (``lang``, ``text``): ``hash`` and ``count``.
 
     Without ``passes`` these are all phrases of up to ``longest`` words. Otherwise they are those whose shorter
     parts the last of ``passes`` proposes, without those that an earlier one let count already. The first
@@ -148,42 +129,72 @@ def count_phrases(texts: DataFrame, longest: int, passes: list[Proposals] | None
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, phrases in _portions(batch):
-                if passes is None or len(passes) == 1:
-                    yield phrases.totals()
-                    yield phrases.counts(np.arange(len(phrases.start)), 1)
-                for n in range(2, min(longest, len(phrases.start)) + 1):
-                    _, wanted = phrases.of_length(n)
-                    for proposals in (passes or [])[-1:]:
-                        wanted &= proposals.opens(phrases, n)
-                    for proposals in (passes or [])[:-1]:
-                        wanted &= ~proposals.opens(phrases, n)
-                    yield phrases.counts(np.flatnonzero(wanted), n)
-
-    counted = texts.mapInArrow(of_batches, "lang string, phrase string, words int, count long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+        for phrases in _portions(batches):
+            counts = []
+            if passes is None or len(passes) == 1:
+                counts = [phrases.totals(), np.unique(phrases.of_length(1), return_counts=True)]
+            held = [proposals.holds(phrases.of_length(1)) for proposals in passes or []]
+            for n in range(2, min(longest, len(phrases.start)) + 1):
+                wanted = phrases.whole(n)
+                opened = [h[:-1] & h[1:] for h in held]
+                for k, both in enumerate(opened, 1):
+                    wanted &= both if k == len(opened) else ~both
+                hashes = phrases.of_length(n)
+                counts.append(np.unique(hashes[wanted], return_counts=True))
+                held = [proposals.holds(hashes) for proposals in passes or []] if n < longest else []
+            for hashes, count in counts:
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["hash", "count"])
+
+    return texts.mapInArrow(of_batches, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+
+
+def spell_phrases(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``words`` of phrases given by their ``hash``; other columns are kept."""
+    wanted = HashSet(hashes)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, _U)  # what this task has spelled already
+        for phrases in _portions(batches):
+            empty = [phrases.totals()[0], phrases.names, pa.array([""] * len(phrases.names), pa.string())]
+            found = [empty]
+            for n in range(1, min(longest, len(phrases.start)) + 1):
+                at = np.flatnonzero(phrases.whole(n))
+                at = at[wanted.holds(phrases.of_length(n)[at])]
+                each, first = np.unique(phrases.of_length(n)[at], return_index=True)
+                new = np.isin(each, known, assume_unique=True, invert=True)
+                found.append([each[new], *phrases.spelled(at[first[new]], n)])
+                known = np.concatenate([known, each[new]])
+            for each, lang, phrase in found:
+                yield pa.RecordBatch.from_arrays([pa.array(each.view(np.int64)), lang, phrase], ["hash", "lang", "phrase"])
+
+    spelled = texts.mapInArrow(of_batches, "hash long, lang string, phrase string")
+    each = spelled.groupBy("hash").agg(F.min(F.struct("lang", "phrase")).alias("is"))
+    return hashes.join(each, "hash").select(*hashes.columns, "is.*", _words().cast("int").alias("words"))
 
 
 def frequent_phrases(texts: DataFrame, support: int, longest: int, sample_share: float = SAMPLE_SHARE) -> DataFrame:
-    """Every phrase of up to ``longest`` words that occurs ``support`` times or more, with its exact count."""
+    """Every phrase of up to ``longest`` words (7 at most) that occurs ``support`` times or more, with its count.
+
+    Returns ``lang``, ``phrase``, ``words`` and ``count``. Phrases are counted by hashes of 61 bits.
+    """
     folder = shared_dir(texts.sparkSession, "phrases")
     chosen = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 20)) < round(sample_share * (1 << 20))
     lowered = max(2, int(support * sample_share / 2))
-    sampled = count_phrases(texts.where(chosen), longest - 1).where((F.col("count") >= lowered) & (F.col("words") > 0))
-    proposed = stage_table(sampled.select("lang", "phrase", "words"), f"{folder}/sample")
+    sampled = count_phrases(texts.where(chosen), longest - 1).where((F.col("count") >= lowered) & (_words() > 0))
+    proposed = stage_table(sampled.select("hash"), f"{folder}/sample")
     passes, found = [], []
     while True:
-        passes.append(_proposals(proposed))
+        passes.append(HashSet(proposed))
         counted = count_phrases(texts, longest, passes).where(F.col("count") >= support)
         found.append(stage_table(counted, f"{folder}/pass-{len(passes)}"))
         # Frequent phrases that weren't proposed may open up longer ones that no pass has counted yet.
-        missed = found[-1].where(F.col("words").between(1, longest - 1)).select("lang", "phrase", "words") \
-            .join(proposed, ["lang", "phrase"], "left_anti")
-        missed = stage_table(missed.select("lang", "phrase", "words"), f"{folder}/missed-{len(passes)}")
+        missed = found[-1].where(_words().between(1, longest - 1)).select("hash").join(proposed, "hash", "left_anti")
+        missed = stage_table(missed, f"{folder}/missed-{len(passes)}")
         if missed.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            break
         proposed = proposed.unionByName(missed)
+    frequent = spell_phrases(texts, reduce(DataFrame.unionByName, found), longest)
+    return stage_table(frequent.select("lang", "phrase", "words", "count"), f"{folder}/frequent")
 
 
 def _within(words: Column, sizes: Column) -> Column:
