@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from cellmetry.operators import quality
-from cellmetry.operators.late import classify_late_readings, update_statistics
-from cellmetry.operators.sequence import chunk_id
+from cellmetry.operators.late import add_to_statistics, classify_late_readings
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
 from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.plans.sql_fragments import clean_cte, run_text
-from cellmetry.sources.readers import broadcast_if_small
-from cellmetry.sources.sinks import shared_dir, stage_table
+from cellmetry.sources.sinks import shared_dir
 from cellmetry.streaming.jobs import read_features, update_features
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
@@ -30,34 +28,10 @@ def _read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def publish_statistics(spark: SparkSession, stats_path: str, partials_path: str, clean: DataFrame,
-                       spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """Publish run statistics together with the per-(run, chunk) partials they are combined from."""
-    touched = stage_table(clean.select("run_uuid", chunk_id(F.col("time"), spec.chunk_seconds).alias("chunk")).distinct(),
-                          f"{partials_path}_staging/{uuid.uuid4().hex[:12]}/touched")
-    update_statistics(clean, touched, partials_path, stats_path, f"{partials_path}_staging/{uuid.uuid4().hex[:12]}", spec)
-    return _read_table(spark, stats_path, STATISTICS_SCHEMA)
-
-
-def merge_late_statistics(spark: SparkSession, stats_path: str, partials_path: str, main_clean: DataFrame,
-                          late_clean: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """Merge a late batch into published statistics, recomputing only the time chunks it touches.
-
-    The partials of the (run, chunk) pairs holding late readings are rebuilt
-    from the readings of the main batch and of every late batch so far in those chunks; each touched
-    run's statistics row is then combined from its partials and replaced. Work after the scan follows the
-    touched chunks, not the length of the runs. Idempotent: applying the same batch again rebuilds the
-    same partials, as repeated readings count once.
-    """
-    late_path = f"{partials_path}_late"
-    stage_table(late_clean, f"{late_path}/batch={uuid.uuid4().hex[:12]}")
-    every_late = spark.read.schema(late_clean.schema).parquet(late_path)
-    chunk = chunk_id(F.col("time"), spec.chunk_seconds)
-    staging = f"{partials_path}_staging/{uuid.uuid4().hex[:12]}"
-    touched = stage_table(late_clean.select("run_uuid", chunk.alias("chunk")).distinct(), f"{staging}/touched")
-    mine = main_clean.unionByName(every_late.select(*main_clean.columns)).withColumn("chunk", chunk) \
-                     .join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_semi").drop("chunk")
-    update_statistics(mine, touched, partials_path, stats_path, staging, spec)
+def merge_statistics(spark: SparkSession, clean: DataFrame, state_path: str, stats_path: str,
+                     spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Publish the run statistics of a first batch of clean readings, or merge a later one into them."""
+    add_to_statistics(clean, uuid.uuid4().hex[:12], state_path, stats_path, spec)
     return _read_table(spark, stats_path, STATISTICS_SCHEMA)
 
 
@@ -75,11 +49,9 @@ def merge_late_features(spark: SparkSession, state_path: str, out_path: str, lat
 def statistics_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish run statistics of the main batch, then merge the late batch (gated on its own) into them."""
     base = shared_dir(spark, "statistics_upsert")
-    stats_path, partials_path = f"{base}/statistics", f"{base}/partials"
-    main = common.clean_internal(spark, data_dir)
-    publish_statistics(spark, stats_path, partials_path, main)
-    late = common.clean_internal(spark, data_dir, table="late_readings")
-    return merge_late_statistics(spark, stats_path, partials_path, main, late)
+    state, out = f"{base}/state", f"{base}/statistics"
+    merge_statistics(spark, common.clean_internal(spark, data_dir), state, out)
+    return merge_statistics(spark, common.clean_internal(spark, data_dir, table="late_readings"), state, out)
 
 
 def features_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:

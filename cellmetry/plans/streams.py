@@ -14,6 +14,7 @@ from cellmetry.plans.batch import ALIGNED_WIDE_SQL, CLEAN_READINGS_SQL, QUALITY_
 from cellmetry.plans.diagnostics import REJECT_QUARANTINE_SQL
 from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.plans.late import STATISTICS_UPSERT_SQL
+from cellmetry.plans.sql_fragments import CHANNELS, clean_cte, run_text
 from cellmetry.sources.readers import bounds_from_table, read_channel_bounds
 from cellmetry.sources.sinks import shared_dir
 from cellmetry.spec import DEFAULT_SPEC
@@ -56,11 +57,18 @@ def streaming_gate_monitor_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def streaming_aligned_bins_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete 10 ms bins of a reading stream, the same as the batch alignment."""
-    out, ck, _ = _folders(spark, "aligned")
-    S.start_bin_alignment(_stream(spark, data_dir), _bounds(spark, data_dir), out, ck).awaitTermination()
+    out, ck, state = _folders(spark, "aligned")
+    S.start_bin_alignment(_stream(spark, data_dir), _bounds(spark, data_dir), state, out, ck).awaitTermination()
     return S.read_aligned_bins(spark, out)
 
 
+def silent_channel_alarm_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When which channel of a run was silent although the run's other channels went on."""
+    out, ck, state = _folders(spark, "silence")
+    S.start_silent_channels(_stream(spark, data_dir), _bounds(spark, data_dir), state, out, ck).awaitTermination()
+    return S.read_silent_channels(spark, out)
+
+
 def _run_results(spark: SparkSession, data_dir: str, kind: str, tables: tuple = ("readings",)) -> DataFrame:
     out, ck, state = _folders(spark, kind)
     stream = _stream(spark, data_dir, tables[0])
@@ -104,3 +112,17 @@ STREAMING_ALIGNED_BINS_SQL = ALIGNED_WIDE_SQL
 STREAMING_RUN_FEATURES_SQL = RUN_FEATURES_SQL
 STREAMING_RUN_STATISTICS_SQL = RUN_STATISTICS_SQL
 STREAMING_LATE_MERGE_SQL = STATISTICS_UPSERT_SQL
+
+SILENT_CHANNEL_ALARM_SQL = f"""
+WITH clean AS ({clean_cte()}),
+heard AS (SELECT DISTINCT run_key, epoch_us(time) // 100000 AS slot, epoch_us(time) // 10000 AS bin, field || '_' || robot_id AS channel
+          FROM clean WHERE robot_id IN (1, 2)),
+live AS (SELECT run_key, slot, row_number() OVER (PARTITION BY run_key ORDER BY slot) AS nth
+         FROM heard GROUP BY run_key, slot HAVING count(DISTINCT bin) >= 5),
+silent AS (SELECT run_key, slot, nth, channel FROM live, (SELECT unnest({list(CHANNELS)}) AS channel)
+           WHERE (run_key, slot, channel) NOT IN (SELECT run_key, slot, channel FROM heard)),
+stretches AS (SELECT *, nth - row_number() OVER (PARTITION BY run_key, channel ORDER BY slot) AS stretch FROM silent)
+SELECT {run_text('run_key')} AS run_uuid, channel, make_timestamp(min(slot) * 100000) AS silent_from,
+  make_timestamp((max(slot) + 1) * 100000) AS silent_to, count(*) AS n_slots
+FROM stretches GROUP BY run_key, channel, stretch
+"""

@@ -70,3 +70,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if len(rows) > max_rows:
         return df
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
+def in_folders(stored: DataFrame, wanted: DataFrame, column: str, max_folders: int = 10_000) -> DataFrame:
+    """The rows of a stored table whose ``column``, after which its folders are named, occurs in ``wanted``.
+
+    The values are collected under a size check and compared as literals, since Spark leaves out
+    the other folders only then. With more values, a join finds the rows.
+    """
+    values = wanted.select(column).distinct()
+    found = [r[0] for r in values.limit(max_folders + 1).collect()]
+    return stored.where(F.col(column).isin(found)) if len(found) <= max_folders else stored.join(values, column, "left_semi")

@@ -17,11 +17,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from cellmetry.functions import floor_to_bin
 from cellmetry.operators import quality
 from cellmetry.operators.kinematics import run_features
-from cellmetry.operators.late import replace_rows, run_bucket, update_statistics
+from cellmetry.operators.late import GROUP_SECONDS, add_to_statistics, replace_rows, run_bucket, store_batch, stored_runs
 from cellmetry.operators.reshape import align_bins, sparse_wide
+from cellmetry.operators.sequence import chunk_id
+from cellmetry.operators.silence import chunk_silences, joined_silences, slot_activity
+from cellmetry.sources.readers import broadcast_if_small, in_folders
 from cellmetry.sources.sinks import path_exists, stage_table
 from cellmetry.spec import CLEAN_COLUMNS, DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpec
 
@@ -75,85 +77,59 @@ def read_gate_report(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select("check", "column", "n_bad", "n_rows", "bad_ratio", "passed")
 
 
-def start_bin_alignment(raw_stream: DataFrame, bounds: dict, out_path: str, checkpoint: str,
+def update_bins(spark: SparkSession, new_clean: DataFrame, batch_id: int, state_path: str, aligned_path: str,
+                spec: TelemetrySpec = DEFAULT_SPEC, group_seconds: float = GROUP_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Add clean readings (raw double run id) to the stored ones and align the time chunks they touch anew.
+
+    Bins never cross a chunk's border, so a chunk's bins follow from its own readings. Returns the touched chunks and their new bins.
+    """
+    if int(round(spec.chunk_seconds * 1000)) % int(spec.bin_width_ms):
+        raise ValueError("the chunk width must be a multiple of the bin width")
+    bid = int(batch_id)
+    touched, mine = store_batch(new_clean.select(*CLEAN_COLUMNS), f"{state_path}/readings", bid, spec, group_seconds)
+    fresh = align_bins(sparse_wide(mine, spec), spec) \
+        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
+        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
+    fresh = stage_table(fresh, f"{state_path}/fresh/batch_id={bid}")
+    if not touched.isEmpty():
+        replace_rows(aligned_path, f"{state_path}/aligned_staging/batch_id={bid}", fresh, touched, ["run_uuid", "chunk"], "time_group")
+    return touched, fresh
+
+
+def start_bin_alignment(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str, checkpoint: str,
                         spec: TelemetrySpec = DEFAULT_SPEC, available_now: bool = True):
-    """Per (bin, run) streaming state of each channel's earliest reading; changed bins written per batch.
+    """Keep a table of complete aligned bins current while readings stream in, in whatever order.
 
-    A channel's aligned value is the smallest reading at the earliest time the
-    channel appears in the bin, which is exactly ``min(struct(time, value))``,
-    a state that merges across batches in any order. Each batch writes its
-    updated bins to its own folder, so a replayed batch rewrites the same
-    folder; :func:`read_aligned_bins` keeps the newest version of every bin.
+    Nothing is held in streaming state: each batch goes through :func:`update_bins`, whose effort follows the time chunks touched.
     """
-    flagged = quality.flag_readings(raw_stream, spec, bounds)
-    clean = quality.clean_flagged(flagged)
-    binned = clean.withColumn("bin", floor_to_bin(F.col("time"), spec.bin_width_ms))
-    aggs = [F.min(F.when((F.col("field") == f) & (F.col("robot_id") == r), F.struct("time", "value"))).alias(ch)
-            for ch, f, r in spec.channel_parts()]
-    state = binned.groupBy("bin", "run_uuid").agg(*aggs)
+    clean = quality.clean_flagged(quality.flag_readings(raw_stream, spec, bounds))
+    spark = raw_stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)))
-              .write.mode("overwrite").parquet(f"{out_path}/batch_id={int(batch_id)}"))
+        update_bins(spark, batch, batch_id, state_path, out_path, spec)
 
-    writer = state.writeStream.outputMode("update").foreachBatch(publish)
-    return _run(writer, checkpoint, available_now).start()
+    return _run(clean.writeStream.outputMode("append").foreachBatch(publish), checkpoint, available_now).start()
 
 
 def read_aligned_bins(spark: SparkSession, out_path: str, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
-    """Newest version of every streamed bin, complete bins only, in the aligned table's columns."""
-    versions = spark.read.parquet(out_path)
-    chans = list(spec.channels)
-    latest = versions.groupBy("bin", "run_uuid").agg(
-        *[F.max_by(F.col(c), F.col("batch_id")).alias(c) for c in chans])
-    out = latest.select(F.col("bin").alias("time"), "run_uuid", *[F.col(c)["value"].alias(c) for c in chans])
-    return quality.render_ids(out.dropna(subset=chans))
+    """The streamed table of bins in the columns of the aligned table."""
+    return quality.render_ids(spark.read.parquet(out_path).select("time", "run_uuid", *spec.channels))
 
 
 def start_run_statistics_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
                                      checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
-                                     available_now: bool = True, group_seconds: float = 3600.0):
-    """Keep run statistics current, recomputing only the time chunks each batch touches.
-
-    State: the clean readings of every batch, stored in folders of
-    ``group_seconds`` of time (so a batch writes few files and a read prunes to
-    the groups it needs), and one row of partial statistics per (run, chunk). A batch recomputes the partials
-    of the (run, chunk) pairs it touches from the stored readings of those
-    chunks only, then combines each touched run's small set of partials into its
-    statistics row. Work per batch follows the chunks it touches, not the size
-    of the runs, so a long run that receives every batch stays cheap. Every
-    write is keyed by batch id or replaces whole partitions, so a replayed batch
-    gives the same state.
-    """
-    from cellmetry.operators.sequence import chunk_id
-    from cellmetry.sources.readers import broadcast_if_small
-
-    flagged = quality.flag_readings(raw_stream, spec, bounds)
-    clean = quality.clean_flagged(flagged) \
-        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
-        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
-    spark = raw_stream.sparkSession
-    readings, partials = f"{state_path}/readings", f"{state_path}/partials"
+                                     available_now: bool = True, group_seconds: float = GROUP_SECONDS):
+    """Keep run statistics current; each batch goes through :func:`add_to_statistics`."""
+    clean = quality.clean_flagged(quality.flag_readings(raw_stream, spec, bounds))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{readings}/batch_id={int(batch_id)}"
-        batch.hint("rebalance", "time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
-        # Read with the batch's schema: a batch without clean readings leaves no file to infer one from.
-        touched = spark.read.schema(batch.schema).parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
-        if touched.isEmpty():
-            return
-        groups = broadcast_if_small(touched.select("time_group").distinct())
-        touched = touched.drop("time_group")
-        stored = spark.read.schema(batch.schema).parquet(readings).join(groups, "time_group", "left_semi")
-        mine = stored.join(broadcast_if_small(touched), ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
-        update_statistics(mine, touched, partials, out_path, f"{state_path}/staging/batch_id={int(batch_id)}", spec)
+        add_to_statistics(batch, int(batch_id), state_path, out_path, spec, group_seconds)
 
-    writer = clean.writeStream.outputMode("append").foreachBatch(publish)
-    return _run(writer, checkpoint, available_now).start()
+    return _run(clean.writeStream.outputMode("append").foreachBatch(publish), checkpoint, available_now).start()
 
 
 def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, state_path: str, out_path: str,
-                    spec: TelemetrySpec = DEFAULT_SPEC, group_seconds: float = 3600.0) -> None:
+                    spec: TelemetrySpec = DEFAULT_SPEC, group_seconds: float = GROUP_SECONDS) -> None:
     """Fold new clean readings into the features state, recomputing only the chunks they touch.
 
     ``new_clean`` has the clean-reading columns (raw double run id). Bins never
@@ -167,44 +143,19 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
     every write is keyed by ``batch_id`` or replaces whole partitions, so
     repeating a call with the same id gives the same state.
     """
-    from cellmetry.operators.sequence import chunk_id
-    from cellmetry.sources.readers import broadcast_if_small
-
     chunk_us, group_us = int(round(spec.chunk_seconds * 1e6)), int(round(group_seconds * 1e6))
-    if chunk_us % (int(spec.bin_width_ms) * 1000) or group_us % chunk_us:
-        raise ValueError("chunk width must be a multiple of the bin width, and group width of the chunk width")
+    if group_us % chunk_us:
+        raise ValueError("the group width must be a multiple of the chunk width")
     per_group = group_us // chunk_us
     pos = [f"{a}_{r}" for a in ("x", "y", "z") for r in (1, 2)]
     forces = [c for c in spec.channels if c not in pos]
     tail_cols = ["time"] + pos
-    readings, aligned_path, index_path = f"{state_path}/readings", f"{state_path}/aligned", f"{state_path}/index"
+    aligned_path, index_path = f"{state_path}/aligned", f"{state_path}/index"
     by_run_chunk = Window.partitionBy("run_uuid", "chunk")
     bid = int(batch_id)
-
-    def groups_of(df: DataFrame) -> DataFrame:
-        return broadcast_if_small(df.select("time_group").distinct())
-
-    batch = new_clean.select(*CLEAN_COLUMNS) \
-        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
-        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
-    folder = f"{readings}/batch_id={bid}"
-    batch.hint("rebalance", "time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
-    # Read with the batch's schema: a batch without clean readings leaves no file to infer one from.
-    touched = spark.read.schema(batch.schema).parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
+    touched, fresh = update_bins(spark, new_clean, bid, state_path, aligned_path, spec, group_seconds)
     if touched.isEmpty():
         return
-    groups = groups_of(touched)
-    touched_rc = broadcast_if_small(touched.select("run_uuid", "chunk"))
-
-    # Bins of the touched chunks, from every stored reading of those chunks.
-    stored = spark.read.schema(batch.schema).parquet(readings).join(groups, "time_group", "left_semi")
-    mine = stored.join(touched_rc, ["run_uuid", "chunk"], "left_semi").select(*CLEAN_COLUMNS)
-    fresh = align_bins(sparse_wide(mine, spec), spec) \
-        .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
-        .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
-    fresh = stage_table(fresh, f"{state_path}/fresh/batch_id={bid}")
-    replace_rows(aligned_path, f"{state_path}/aligned_staging/batch_id={bid}", fresh, touched, ["run_uuid", "chunk"],
-                 "time_group")
 
     # Index of the touched runs: the last two bins of every non-empty chunk.
     rn = F.row_number().over(by_run_chunk.orderBy(F.col("time").desc()))
@@ -212,8 +163,7 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
     tails = fresh.select("run_uuid", "chunk", *tail_cols, rn.alias("rn"), bucket.alias("bucket")).filter(F.col("rn") <= 2)
     replace_rows(index_path, f"{state_path}/index_staging/batch_id={bid}", tails,
                  touched.withColumn("bucket", bucket), ["run_uuid", "chunk"], "bucket")
-    runs = broadcast_if_small(touched.select("run_uuid", bucket.alias("bucket")).distinct())
-    index = spark.read.schema(tails.schema).parquet(index_path).join(runs, ["run_uuid", "bucket"], "left_semi")
+    index = stored_runs(spark.read.schema(tails.schema).parquet(index_path), touched.select("run_uuid", bucket.alias("bucket")))
 
     # Affected chunks: the touched ones and, per run, the next non-empty chunk after each.
     markers = touched.select("run_uuid", "chunk", F.lit(1).alias("marker"), F.lit(None).cast("long").alias("ic"))
@@ -228,7 +178,6 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
     affected = touched.select("run_uuid", "chunk").unionByName(nxt).distinct()
     affected = stage_table(affected, f"{state_path}/affected/batch_id={bid}") \
                     .withColumn("time_group", F.floor(F.col("chunk") / F.lit(per_group)).cast("long"))
-    a_groups = groups_of(affected)
     affected_rc = broadcast_if_small(affected.select("run_uuid", "chunk"))
 
     # Two carried bins before each affected chunk: the latest index rows of earlier chunks.
@@ -248,9 +197,9 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
                    .select("run_uuid", "seg", "t.*", *[F.lit(None).cast("double").alias(c) for c in forces],
                            F.lit(True).alias("is_carry"))
 
-    if not path_exists(spark, aligned_path):
+    if not path_exists(spark, aligned_path):  # no chunk has had a complete bin so far
         return
-    rows = spark.read.schema(fresh.schema).parquet(aligned_path).join(a_groups, "time_group", "left_semi") \
+    rows = in_folders(spark.read.schema(fresh.schema).parquet(aligned_path), affected, "time_group") \
                 .join(affected_rc, ["run_uuid", "chunk"], "left_semi") \
                 .select("run_uuid", F.col("chunk").alias("seg"), "time", *pos, *forces,
                         F.lit(False).alias("is_carry"))
@@ -266,7 +215,7 @@ def update_features(spark: SparkSession, new_clean: DataFrame, batch_id: int, st
 
 def start_run_features_incremental(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str,
                                    checkpoint: str, spec: TelemetrySpec = DEFAULT_SPEC,
-                                   available_now: bool = True, group_seconds: float = 3600.0):
+                                   available_now: bool = True, group_seconds: float = GROUP_SECONDS):
     """Keep run features current while readings stream in; each batch goes through :func:`update_features`."""
     clean = quality.clean_flagged(quality.flag_readings(raw_stream, spec, bounds))
     spark = raw_stream.sparkSession
@@ -285,6 +234,40 @@ def read_features(spark: SparkSession, out_path: str, spec: TelemetrySpec = DEFA
     return quality.render_ids(spark.read.parquet(out_path).select(*cols))
 
 
+def start_silent_channels(raw_stream: DataFrame, bounds: dict, state_path: str, out_path: str, checkpoint: str,
+                          spec: TelemetrySpec = DEFAULT_SPEC, available_now: bool = True):
+    """Keep a table of the times at which channels are silent current while readings stream in, in whatever order.
+
+    A reading may arrive far later than its time and end an alarm, or tell two apart, so no alarm can ever be closed for
+    good. Each batch therefore works out the alarms of the time chunks it touches anew, from two bit masks stored per
+    tenth of a second, and joins them with those of the same runs' other chunks.
+    """
+    clean = quality.clean_flagged(quality.flag_readings(raw_stream, spec, bounds))
+    spark = raw_stream.sparkSession
+    bucket = run_bucket(F.col("run_uuid"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        touched, slots = store_batch(slot_activity(batch, spec), f"{state_path}/slots", int(batch_id), spec)
+        if touched.isEmpty():
+            return
+        staging = f"{state_path}/staging/batch_id={int(batch_id)}"
+        runs = stage_table(touched.select("run_uuid", "chunk").withColumn("bucket", bucket), f"{staging}/touched")
+        fresh = chunk_silences(slots, spec).withColumn("bucket", bucket)
+        replace_rows(f"{state_path}/chunks", f"{staging}/chunks", fresh, runs, ["run_uuid", "chunk"], "bucket")
+        mine = stored_runs(spark.read.schema(fresh.schema).parquet(f"{state_path}/chunks"), runs)
+        # A row without a channel for each run, so that its folder is written even if its last alarm is gone.
+        alarms = joined_silences(mine).unionByName(runs.select("run_uuid").distinct(), allowMissingColumns=True)
+        replace_rows(out_path, f"{staging}/alarms", alarms.withColumn("bucket", bucket), runs, ["run_uuid"], "bucket")
+
+    return _run(clean.writeStream.outputMode("append").foreachBatch(publish), checkpoint, available_now).start()
+
+
+def read_silent_channels(spark: SparkSession, out_path: str) -> DataFrame:
+    """The alarms of a stream: ``run_uuid``, ``channel``, ``silent_from``, ``silent_to`` and ``n_slots``."""
+    alarms = "run_uuid double, channel string, silent_from timestamp, silent_to timestamp, n_slots bigint"
+    return quality.render_ids(spark.read.schema(alarms).parquet(out_path).where("channel IS NOT NULL").drop("bucket"))
+
+
 def start_watermarked_alignment(raw_stream: DataFrame, bounds: dict, out_path: str, checkpoint: str,
                                 watermark: str = "10 seconds", spec: TelemetrySpec = DEFAULT_SPEC,
                                 available_now: bool = True):

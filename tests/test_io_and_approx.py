@@ -56,13 +56,13 @@ def test_etl_rerun_is_stable(spark, small_dir, scratch):
 
 
 def test_statistics_merge_is_idempotent(spark, small_dir, scratch):
-    from cellmetry.plans.late import merge_late_statistics, publish_statistics
-    stats, partials = f"{scratch}/stats", f"{scratch}/partials"
+    from cellmetry.plans.late import merge_statistics
+    state, stats = f"{scratch}/state", f"{scratch}/stats"
     main = common.clean_internal(spark, small_dir, enforce=False)
     late = common.clean_internal(spark, small_dir, table="late_readings", enforce=False)
-    publish_statistics(spark, stats, partials, main)
-    once = sorted(merge_late_statistics(spark, stats, partials, main, late).collect())
-    twice = sorted(merge_late_statistics(spark, stats, partials, main, late).collect())
+    merge_statistics(spark, main, state, stats)
+    once = sorted(merge_statistics(spark, late, state, stats).collect())
+    twice = sorted(merge_statistics(spark, late, state, stats).collect())
     together = sorted(quality.render_ids(run_statistics(sparse_wide(main.unionByName(late)))).collect())
     assert len(once) == len(together) > 0
     for a, b, c in zip(once, twice, together):

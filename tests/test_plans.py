@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cellmetry.operators import quality
+from cellmetry.operators.late import run_bucket, store_batch, stored_runs
 from cellmetry.plans import batch, common, diagnostics, profiling
 
 
@@ -57,3 +58,15 @@ def test_jobs_scan_the_readings_once(spark, small_dir, module, job):
     df.collect()
     executed = physical(df).split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[[^\]]*\bfield#", executed)) == 1
+
+
+def test_stored_tables_are_read_by_folder(spark, scratch):
+    """Updates of stored results open only the folders of the times or runs that a batch touches."""
+    rows = spark.range(5).selectExpr("cast(id % 2 AS double) AS run_uuid", "timestamp_seconds(id * 7200) AS time")
+    store_batch(rows, f"{scratch}/stored", 0)
+    touched, mine = store_batch(rows.where("id = 3"), f"{scratch}/stored", 1)
+    assert re.search(r"PartitionFilters: \[[^\]]*time_group#\d+L? = 6", physical(mine)) and mine.count() == 2
+    runs = touched.select("run_uuid", run_bucket(touched.run_uuid).alias("bucket"))
+    runs.write.partitionBy("bucket").parquet(f"{scratch}/runs")
+    stored = spark.read.schema("run_uuid double, bucket int").parquet(f"{scratch}/runs")
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = ", physical(stored_runs(stored, runs)))

@@ -61,9 +61,8 @@ def test_stream_goes_on_after_a_file_without_clean_rows(spark, scratch):
 def test_late_batches_add_up(spark, scratch):
     clean = lambda df: quality.clean_readings(df, render=False)
     main, one, two = (readings(spark, p) for p in ([(1, 600), (5, 700)], [(2, 690)], [(3, 600)]))
-    late.publish_statistics(spark, f"{scratch}/s", f"{scratch}/p", clean(main))
-    for batch in (one, two, one):
-        got = late.merge_late_statistics(spark, f"{scratch}/s", f"{scratch}/p", clean(main), clean(batch))
+    for batch in (main, one, two, one):
+        got = late.merge_statistics(spark, clean(batch), f"{scratch}/p", f"{scratch}/s")
     whole = run_statistics(sparse_wide(clean(main.unionByName(one).unionByName(two)))).first()
     assert got.first().total_distance_robot_1 == whole.total_distance_robot_1 == 280
 

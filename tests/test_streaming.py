@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmetry.operators import quality
-from cellmetry.plans import common
+from cellmetry.plans import common, streams
 from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.sources.readers import bounds_from_table, read_channel_bounds
 from cellmetry.spec import DEFAULT_SPEC
 from cellmetry.streaming import jobs as S
-from tests.reference import same_rows, spark_rows
+from tests.reference import duckdb_rows, same_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +64,21 @@ def test_statistics_stream_survives_restart(spark, small_dir, landing, bounds, s
 
 
 def test_aligned_stream_matches_batch(spark, small_dir, landing, bounds, scratch):
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    run_with_restart(spark, landing, lambda s, now: S.start_bin_alignment(s, bounds, out, ck, available_now=now))
+    out, ck, state = f"{scratch}/out", f"{scratch}/ck", f"{scratch}/state"
+    run_with_restart(spark, landing, lambda s, now: S.start_bin_alignment(s, bounds, state, out, ck, available_now=now))
     _, got = spark_rows(S.read_aligned_bins(spark, out))
     _, expected = spark_rows(quality.render_ids(common.aligned_internal(spark, small_dir, enforce=False)))
     assert len(got) > 0 and same_rows(got, expected)
 
 
+def test_silent_channels_survive_restart(spark, small_dir, landing, bounds, scratch):
+    out, ck, state = f"{scratch}/out", f"{scratch}/ck", f"{scratch}/state"
+    run_with_restart(spark, landing, lambda s, now: S.start_silent_channels(s, bounds, state, out, ck, available_now=now))
+    _, got = spark_rows(S.read_silent_channels(spark, out))
+    _, expected = duckdb_rows(streams.SILENT_CHANNEL_ALARM_SQL, small_dir)
+    assert len(got) > 0 and same_rows(got, expected)
+
+
 def test_gate_monitor_matches_report(spark, small_dir, landing, bounds, scratch):
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     run_with_restart(spark, landing, lambda s, now: S.start_gate_monitor(s, bounds, out, ck, available_now=now))
@@ -86,7 +94,7 @@ def test_watermark_drops_only_late_bins(spark, small_dir, landing, bounds, scrat
     got = {(r.time, r.run_uuid) for r in spark.read.parquet(out).collect()}
     batch = {(r.time, r.run_uuid) for r in
              quality.render_ids(common.aligned_internal(spark, small_dir, enforce=False)).collect()}
-    assert got <= batch
+    assert got and got <= batch
     assert all(r.time is not None for r in spark.read.parquet(out).select(F.col("time")).collect())
 
 
