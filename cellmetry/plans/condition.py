@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import quality
+from cellmetry.operators.fatigue import force_load_cycles
 from cellmetry.operators.interpolation import force_vibration, interpolate_grid
 from cellmetry.operators.load import force_motion_model, workspace_load_map
 from cellmetry.operators.recovery import recover_readings
@@ -34,6 +35,11 @@ def force_vibration_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.with_run_text(spark, data_dir, lambda clean: force_vibration(_grid(clean)))
 
 
+def force_load_cycles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many load cycles of each size every force channel of a run goes through."""
+    return common.with_run_text(spark, data_dir, lambda clean: force_load_cycles(sparse_wide(clean)))
+
+
 def force_motion_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each robot's force depends on its speed and acceleration in every run."""
     return render(force_motion_model(common.features_internal(spark, data_dir)))

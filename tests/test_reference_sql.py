@@ -6,7 +6,7 @@ import pytest
 
 from tests.reference import duckdb_rows, same_rows, spark_rows
 
-MODULES = ("batch", "etl", "profiling", "diagnostics", "late", "streams", "condition")
+MODULES = ("batch", "etl", "profiling", "diagnostics", "late", "streams", "condition", "context")
 
 
 def cases():
