@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cellmetry.functions import parse_time
 from cellmetry.operators import context, quality, smoothing
 from cellmetry.operators.reshape import sparse_wide
+from cellmetry.operators.runs import run_statistics
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
 from cellmetry.plans.diagnostics import REJECT_QUARANTINE_SQL
 from cellmetry.plans.sql_fragments import CHANNELS, clean_cte, parsed_time, run_text, sparse_cte
 from cellmetry.sources.readers import read_channel_bounds
+from cellmetry.sources.sinks import shared_dir, stage_table
 from cellmetry.spec import DEFAULT_SPEC
 
 
 def overlapping_runs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs were recorded at the same time, and for how long."""
-    return context.overlapping_runs(quality.render_ids(common.statistics_internal(spark, data_dir)))
+    statistics = common.with_run_text(spark, data_dir, lambda clean: run_statistics(sparse_wide(clean)))
+    return context.overlapping_runs(stage_table(statistics, shared_dir(spark, "overlaps")))  # it is read three times
 
 
 def channel_rollups_query(spark: SparkSession, data_dir: str) -> DataFrame:
