@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from cellmetry.llm.textarrays import SPACE, Texts, mix, span_hashes
+from cellmetry.llm.textarrays import SPACE, Texts, mix
+from cellmetry.llm.xxh64 import xxh64_spans
 
 #: Characters that rarely belong to prose.
 SYMBOLS = b"#*$%&|<>"
@@ -67,7 +68,7 @@ def duplicate_lines(texts: Texts) -> np.ndarray:
     filled = np.searchsorted(words, end) > np.searchsorted(words, start)
     start, end = start[filled], end[filled]
     text = np.searchsorted(texts.offsets, start, "right") - 1
-    again = seen_before(text, span_hashes(texts.data, start, end))
+    again = seen_before(text, xxh64_spans(texts.data, start, end))
     return np.bincount(text[again], minlength=texts.n)
 
 

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cellmetry.llm.xxh64 import xxh64_spans
+
 CHUNK_BYTES = 1 << 20
 
 _U = np.uint64
@@ -35,9 +37,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=_U) * _BASE)
-
-
 @functools.lru_cache(maxsize=2)
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = _U(pow(int(_BASE), -1, 1 << 64))
@@ -61,12 +60,6 @@ def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span, whatever its place in ``data``."""
-    sums = _prefix_sums(_BYTE_VALUES[data])
-    return mix((sums[end] - sums[start]) * _powers(len(data) + 1)[1][start])
-
-
 def sequence_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive values, one per start."""
     n = len(values) - length + 1
@@ -119,7 +112,7 @@ class Texts:
 
     @functools.cached_property
     def word_hashes(self) -> np.ndarray:
-        return span_hashes(self.data, *self.spans)
+        return xxh64_spans(self.data, *self.spans)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every window of ``length`` words, and whether it lies within one text."""
