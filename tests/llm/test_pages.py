@@ -39,6 +39,21 @@ def test_verdicts_equal_a_plain_loop(spark, small_dir):
     assert [tuple(r)[1:] for r in got] == [slow_verdict(u, urlfilter.SITE_RULES) for u in urls]
 
 
+def test_a_list_in_parts_gives_the_same_verdicts(spark):
+    rules = [(f"{'a.' * (i % 3)}site{i}.com/{'x/' * (i % 2)}", ("allow", "block")[i % 5 > 1]) for i in range(200)] + [("com/", "block")]
+    urls = [f"http://{'a.' * (i % 4)}site{i % 230}.{('com', 'org')[i % 7 == 0]}/{'x/' * (i % 3)}" for i in range(900)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = urlfilter.judge_urls(pages, spark.createDataFrame(rules, "rule string, action string"), max_filter_bytes=20).orderBy("page_id")
+    assert [tuple(r)[1:] for r in got.collect()] == [slow_verdict(u, rules) for u in urls]
+
+
+def test_long_urls_are_judged(spark):
+    urls = ["http://" + "a." * 500_000 + "net/es/", "http://" + "b" * 1_000_000 + ".com/" + "c/" * 100_000, "http://" + "." * 1_000_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = urlfilter.judge_urls(pages, spark.createDataFrame(urlfilter.SITE_RULES, "rule string, action string")).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in got] == [("net/es/", "block"), ("com/", "allow"), (None, "allow")]
+
+
 def test_no_rules_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
     rules = spark.createDataFrame([], "rule string, action string")
