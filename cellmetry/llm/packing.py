@@ -1,16 +1,16 @@
 """Packing tokenised documents into training sequences of a fixed capacity, by harmonic packing.
 
-Lengths are sorted into classes of capacity / k tokens, and a sequence of class k is filled with
-exactly k pieces of that length. Because a sequence only needs to know its own class and how many
-pieces it has, every task packs its rows alone: nothing is shuffled and nothing is searched.
-Documents are cut so that each piece fits its class exactly, which leaves under 2 % padding.
+Class k holds the documents of which k fit a sequence but not k + 1, and a sequence of class k is made of
+exactly k of them. Because a sequence only needs to know its own class and how many documents it has,
+every task packs its rows alone: nothing is shuffled and nothing is searched. What the documents leave of a
+sequence is filled by cutting others, first those that are longer than a sequence and are cut anyway.
 """
 
 from __future__ import annotations
 
 import os
 import unicodedata
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,6 +25,12 @@ from cellmetry.llm.textarrays import Texts, text_chunks
 #: A worker that knows more words than this starts afresh, which bounds its memory (about 40 bytes each).
 MAX_KNOWN_WORDS = 2_000_000
 
+#: Documents aren't cut into pieces shorter than this part of the capacity; so much may stay padding instead.
+SHORTEST_SHARE = 64
+
+#: Ends of long documents wait to fill up sequences until they would fill so many; further ones are packed like documents.
+MAX_STOCK = 64
+
 #: How the vocabulary marks a token that ends a word.
 WORD_END = "</w>"
 
@@ -137,34 +143,53 @@ class WordTokenizer:
 _TOKENIZERS: dict[tuple, WordTokenizer] = {}
 
 
-def cut_lengths(length: int, capacity: int) -> list[int]:
-    """The lengths into which a document of ``length`` tokens is cut, each floor(capacity / k) for some k."""
-    lengths = [capacity] * (length // capacity)
-    left = length % capacity
-    while left:
-        piece = capacity // -(-capacity // left)
-        lengths.append(piece)
-        left -= piece
-    return lengths
-
-
 class _Packer:
     """Fills the sequences of one task. A piece is (document id, start, ids as bytes, document tokens)."""
 
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.sequence = capacity, first_sequence
+        self.shortest = max(1, capacity // SHORTEST_SHARE)
         self.open: dict[int, list[tuple]] = defaultdict(list)
+        self.filler: deque[tuple] = deque()
+        self.stock = 0  # tokens in filler
         self.out: list[tuple] = []
 
     def add(self, doc_id, ids: bytes) -> None:
         tokens, start = len(ids) // 4, 0
-        for length in cut_lengths(tokens, self.capacity):
-            waiting = self.open[length]
-            waiting.append((doc_id, start, ids[4 * start:4 * (start + length)], tokens))
-            start += length
-            if len(waiting) == self.capacity // length:
-                self._close(waiting)
-                self.open[length] = []
+        while tokens - start > self.capacity:
+            self._close([(doc_id, start, ids[4 * start:4 * (start + self.capacity)], tokens)])
+            start += self.capacity
+        piece = (doc_id, start, ids[4 * start:], tokens)
+        # The ends of long documents are cut already, so they fill up sequences before others are cut for it.
+        if self.stock < (MAX_STOCK if start else 1) * self.capacity:
+            self.filler.append(piece)
+            self.stock += tokens - start
+            return
+        fits = self.capacity // (tokens - start)
+        waiting = self.open[fits]
+        waiting.append(piece)
+        if len(waiting) == fits:
+            self.open[fits] = []
+            self._fill(waiting)
+
+    def _fill(self, pieces: list[tuple]) -> None:
+        """Fill what the pieces of a class leave of a sequence; a rest that only crumbs would fill becomes padding."""
+        room = self.capacity - sum(len(p[2]) for p in pieces) // 4
+        skipped = 0
+        while room >= self.shortest and skipped < min(8, len(self.filler)):
+            doc_id, start, ids, tokens = self.filler.popleft()
+            taken = length = len(ids) // 4
+            if length > room:
+                taken = min(room, max(length - self.shortest, 0))
+                if taken < self.shortest:  # too short to be cut
+                    self.filler.append((doc_id, start, ids, tokens))
+                    skipped += 1
+                    continue
+                self.filler.appendleft((doc_id, start + taken, ids[4 * taken:], tokens))
+            pieces.append((doc_id, start, ids[:4 * taken], tokens))
+            room -= taken
+            self.stock -= taken
+        self._close(pieces)
 
     def _close(self, pieces: list[tuple]) -> None:
         offset = 0
@@ -175,7 +200,7 @@ class _Packer:
 
     def finish(self) -> None:
         """Pack what waits in sequences that never filled: in a row, the last ones at powers of two."""
-        pieces = [p for length in sorted(self.open, reverse=True) for p in self.open[length]]
+        pieces = [*(p for fits in sorted(self.open) for p in self.open[fits]), *self.filler]
         left = sum(len(p[2]) for p in pieces) // 4
         row, room = [], 0
         for doc_id, start, ids, tokens in pieces:

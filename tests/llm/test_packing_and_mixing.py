@@ -17,12 +17,37 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_cut_lengths_fill_their_class():
-    for capacity in (7, 2048):
-        for length in range(1, 3 * capacity):
-            cut = packing.cut_lengths(length, capacity)
-            assert sum(cut) == length and max(cut) <= capacity
-            assert all(n * (capacity // n) > capacity - min(n, capacity // n) for n in cut)
+def test_documents_stay_whole():
+    """Of made-up lengths, most documents that fit a sequence aren't cut, and crumbs are rare."""
+    rng = np.random.default_rng(2)
+    lengths = np.minimum(rng.lognormal(5.5, 1.2, 20_000).astype(int) + 1, 30_000)
+    packer = packing._Packer(2048, 0)
+    for i, n in enumerate(lengths.tolist()):
+        packer.add(i, bytes(4 * n))
+    packer.finish()
+    pieces, size = Counter(p[0] for p in packer.out), Counter()
+    for p in packer.out:
+        size[p[5]] += p[2]
+    fits = np.flatnonzero(lengths <= 2048)
+    assert sum(pieces[i] == 1 for i in fits.tolist()) > 0.85 * len(fits)
+    assert sum(size.values()) == lengths.sum() > 0.985 * 2048 * len(size)
+    assert sum(p[2] < 16 and lengths[p[0]] > p[2] for p in packer.out) < 0.003 * len(packer.out)
+
+
+def test_equal_hashes_of_long_words_are_told_apart(spark, vocabulary):
+    """Words of two letters in an order for which sums of powers collide."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    frame = spark.createDataFrame([(1, word), (2, other)], "doc_id long, text string").coalesce(1)
+    found = defaultdict(list)
+    for r in packing.pack_documents(frame, vocabulary).collect():
+        found[r.doc_id].append((r.start, r.ids))
+    tokenizer = Tokenizer.from_file(vocabulary)
+    for i, text in ((1, word), (2, other)):
+        ids = np.frombuffer(b"".join(x for _, x in sorted(found[i])), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
 @pytest.mark.parametrize("capacity", [16, 2048])
