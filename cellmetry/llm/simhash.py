@@ -26,6 +26,9 @@ from cellmetry.sources.sinks import shared_dir, stage_table
 SEGMENTS = 2
 SEED = 42
 
+#: A segment value that more fingerprints share is looked up together with a part of the other bits.
+OFTEN = 1000
+
 #: For each byte, its eight bits as eight counters of one byte each.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8").ravel()
 #: So many one-byte counters can be added before they overflow.
@@ -116,9 +119,29 @@ def near_links(values: DataFrame, max_distance: int, segments: int = SEGMENTS) -
     queries = table.select(F.col("fingerprint").alias("other"), "segment", F.col("value").alias("own"),
                            F.explode(flips).alias("flip"))
     queries = queries.select("other", "segment", "flip", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
+    often = table.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > OFTEN)
+    often = stage_table(often.select("segment", "value"), shared_dir(values.sparkSession, "frequent-segments"))
+    key = ["segment", "value"]
+    if often.isEmpty():
+        return _verified(queries.join(table, key), max_distance)
+    links = _verified(queries.join(table.join(often, key, "left_anti"), key), max_distance)
+    # Close fingerprints have one of max_distance + 1 parts of their bits in common, so these split a frequent value.
+    hot = [_with_parts(side.join(often, key, "left_semi"), name, max_distance + 1) for side, name in ((queries, "other"), (table, "fingerprint"))]
+    return links.unionByName(_verified(hot[0].join(hot[1], [*key, "part", "bits"]), max_distance).distinct())
+
+
+def _with_parts(side: DataFrame, fingerprint: str, parts: int) -> DataFrame:
+    """Each row once per part of its fingerprint, with the bits of that part; these lie apart, so that no part is a segment."""
+    masks = [sum(1 << i for i in range(k, 64, parts)) for k in range(parts)]
+    bits = F.array(*[F.col(fingerprint).bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in masks])
+    return side.select("*", F.posexplode(bits).alias("part", "bits"))
+
+
+def _verified(matches: DataFrame, max_distance: int) -> DataFrame:
+    """The matches whose fingerprints are close on all 64 bits, once per pair where no bit of the segment was changed."""
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_distance
     once = (F.col("flip") != 0) | (F.col("fingerprint") < F.col("other"))
-    return (queries.join(table, ["segment", "value"]).where(close & once & (F.col("fingerprint") != F.col("other")))
+    return (matches.where(close & once & (F.col("fingerprint") != F.col("other")))
             .select(F.col("other").alias("a"), F.col("fingerprint").alias("b")))
 
 

@@ -84,6 +84,17 @@ def test_one_row_stays_of_each_group(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(3, a), (5, b), (None, c), (7, d)], key=str)
 
 
+def test_frequent_segments_are_split(spark, monkeypatch):
+    """Fingerprints that share half their bits: the same links, whether their segment counts as frequent or not."""
+    rng = random.Random(6)
+    values = {(rng.getrandbits(12) << 40 | 77) for _ in range(400)} | {rng.getrandbits(64) >> 1 for _ in range(50)}
+    expected = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3}
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    for often in (1000, 5):
+        monkeypatch.setattr(simhash, "OFTEN", often)
+        assert {tuple(sorted((r.a, r.b))) for r in simhash.near_links(frame, 3).collect()} == expected
+
+
 def test_links_of_close_random_fingerprints(spark):
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(60)]
