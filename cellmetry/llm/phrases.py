@@ -24,8 +24,8 @@ from cellmetry.sources.sinks import shared_dir, stage_table
 #: Share of the documents from which phrases are proposed. It changes the number of passes, not the result.
 SAMPLE_SHARE = 1 / 8
 
-#: Texts are counted in portions of about so many bytes.
-PORTION_BYTES = 2 << 20
+#: Texts are taken up so many at a time, as copying whole batches takes memory, and counted in smaller portions.
+TEXTS_AT_ONCE = 500
 
 #: Proposals go to every worker as a filter of at most 64 MB. If they outgrow it, more phrases than needed are counted.
 MAX_FILTER_BITS = 1 << 29
@@ -86,8 +86,10 @@ class Phrases:
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     for batch in batches:
-        for texts in text_chunks(batch.column(1), PORTION_BYTES):
-            yield Phrases(texts, batch.column(0).slice(texts.first, texts.n))
+        for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            langs, column = batch.slice(first, TEXTS_AT_ONCE).columns
+            for texts in text_chunks(column):
+                yield Phrases(texts, langs.slice(texts.first, texts.n))
 
 
 class HashSet:
