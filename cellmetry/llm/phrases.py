@@ -24,6 +24,9 @@ from cellmetry.sources.sinks import shared_dir, stage_table
 #: Share of the documents from which phrases are proposed. It changes the number of passes, not the result.
 SAMPLE_SHARE = 1 / 8
 
+#: Share of the documents that most phrases are spelled out from.
+SPELLING_SHARE = 1 / 16
+
 #: Texts are taken up so many at a time, as copying whole batches takes memory, and counted in smaller portions.
 TEXTS_AT_ONCE = 500
 
@@ -150,8 +153,25 @@ def count_phrases(texts: DataFrame, longest: int, passes: list[HashSet] | None =
     return texts.mapInArrow(of_batches, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def spell_phrases(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``words`` of phrases given by their ``hash``; other columns are kept."""
+def _some(share: float, seed: int) -> Column:
+    """Whether a text belongs to a sample of about this share of all."""
+    return F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < round(share * (1 << 20))
+
+
+def spell_phrases(texts: DataFrame, hashes: DataFrame, longest: int, folder: str) -> DataFrame:
+    """``lang``, ``phrase`` and ``words`` of phrases given by their ``hash``; other columns are kept.
+
+    A few texts spell out most phrases. Only for the others are all texts gone through, since
+    every task would otherwise spell out nearly every phrase.
+    """
+    first = stage_table(_spelled(texts.where(_some(SPELLING_SHARE, 12)), hashes, longest), f"{folder}/spelled")
+    rest = stage_table(hashes.join(first, "hash", "left_anti"), f"{folder}/unspelled")
+    each = first.unionByName(_spelled(texts, rest, longest))
+    return hashes.join(each, "hash").select(*hashes.columns, "is.*", _words().cast("int").alias("words"))
+
+
+def _spelled(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
+    """Language and phrase (``is``) of those hashes that occur in some texts, and of few others."""
     wanted = HashSet(hashes)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +191,7 @@ def spell_phrases(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFram
 
     spelled = texts.mapInArrow(of_batches, "hash long, lang string, phrase string")
     each = spelled.groupBy("hash").agg(F.min(F.struct("lang", "phrase")).alias("is"))
-    return hashes.join(each, "hash").select(*hashes.columns, "is.*", _words().cast("int").alias("words"))
+    return each.join(hashes.select("hash"), "hash", "left_semi")
 
 
 def frequent_phrases(texts: DataFrame, support: int, longest: int, sample_share: float = SAMPLE_SHARE) -> DataFrame:
@@ -180,9 +200,8 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int, sample_share:
     Returns ``lang``, ``phrase``, ``words`` and ``count``. Phrases are counted by hashes of 61 bits.
     """
     folder = shared_dir(texts.sparkSession, "phrases")
-    chosen = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 20)) < round(sample_share * (1 << 20))
     lowered = max(2, int(support * sample_share / 2))
-    sampled = count_phrases(texts.where(chosen), longest - 1).where((F.col("count") >= lowered) & (_words() > 0))
+    sampled = count_phrases(texts.where(_some(sample_share, 11)), longest - 1).where((F.col("count") >= lowered) & (_words() > 0))
     proposed = stage_table(sampled.select("hash"), f"{folder}/sample")
     passes, found = [], []
     while True:
@@ -195,7 +214,7 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int, sample_share:
         if missed.isEmpty():
             break
         proposed = proposed.unionByName(missed)
-    frequent = spell_phrases(texts, reduce(DataFrame.unionByName, found), longest)
+    frequent = spell_phrases(texts, reduce(DataFrame.unionByName, found), longest, folder)
     return stage_table(frequent.select("lang", "phrase", "words", "count"), f"{folder}/frequent")
 
 
