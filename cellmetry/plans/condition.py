@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmetry.operators import quality
+from cellmetry.operators.clocks import sensor_clock_offsets
 from cellmetry.operators.fatigue import force_load_cycles
 from cellmetry.operators.interpolation import force_vibration, interpolate_grid
 from cellmetry.operators.load import force_motion_model, workspace_load_map
@@ -35,6 +36,11 @@ def force_vibration_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.with_run_text(spark, data_dir, lambda clean: force_vibration(_grid(clean)))
 
 
+def sensor_clock_offsets_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each robot's load cell reports late or early in every run."""
+    return common.with_run_text(spark, data_dir, lambda clean: sensor_clock_offsets(_grid(clean)))
+
+
 def force_load_cycles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many load cycles of each size every force channel of a run goes through."""
     return common.with_run_text(spark, data_dir, lambda clean: force_load_cycles(sparse_wide(clean)))
@@ -120,3 +126,19 @@ SELECT r.time, r.value, r.field, CAST(r.robot_id AS INTEGER) AS robot_id, {run_t
 FROM reread r JOIN channel_bounds b ON r.field = b.field JOIN runs ON r.run_uuid = runs.run_key
 WHERE r.value BETWEEN b.min_value AND b.max_value AND r.robot_id IS NOT NULL AND r.time BETWEEN t0 AND t1
 """
+
+SENSOR_CLOCK_OFFSETS_SQL = f"""
+WITH grid AS ({INTERPOLATED_ALIGNMENT_SQL}),
+robots AS ({" UNION ALL ".join(f"SELECT run_uuid, {r} AS robot_id, epoch_ms(time) AS t, x_{r} AS x, y_{r} AS y, z_{r} AS z, "
+                               f"sqrt(fx_{r} ** 2 + fy_{r} ** 2 + fz_{r} ** 2) AS load FROM grid" for r in (1, 2))}),
+motions AS (SELECT run_uuid, robot_id, b.t,
+              sqrt((a.x - 2 * b.x + c.x) ** 2 + (a.y - 2 * b.y + c.y) ** 2 + (a.z - 2 * b.z + c.z) ** 2) AS motion
+            FROM robots b JOIN (SELECT * REPLACE (t + 50 AS t) FROM robots) a USING (run_uuid, robot_id, t)
+            JOIN (SELECT * REPLACE (t - 50 AS t) FROM robots) c USING (run_uuid, robot_id, t)),
+shifted AS (SELECT run_uuid, robot_id, t + d AS t, d, motion FROM motions, range(-500, 501, 10) AS offsets(d)),
+fits AS (SELECT run_uuid, robot_id, d, corr(motion, load) AS correlation, count(*) AS n_points
+         FROM shifted JOIN robots USING (run_uuid, robot_id, t) GROUP BY ALL
+         HAVING count(*) >= 100 AND min(motion) < max(motion) AND min(load) < max(load))
+SELECT run_uuid, CAST(robot_id AS INTEGER) AS robot_id, CAST(d AS INTEGER) AS offset_ms, correlation, n_points
+FROM fits QUALIFY row_number() OVER (PARTITION BY run_uuid, robot_id ORDER BY correlation DESC, abs(d), d) = 1
+"""

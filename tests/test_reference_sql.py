@@ -8,6 +8,9 @@ from tests.reference import duckdb_rows, same_rows, spark_rows
 
 MODULES = ("batch", "etl", "profiling", "diagnostics", "late", "streams", "condition", "context")
 
+#: The smallest tables hold no runs long enough for these.
+LONG_RUNS = ("sensor_clock_offsets",)
+
 
 def cases():
     out = []
@@ -21,8 +24,10 @@ def cases():
 
 
 @pytest.mark.parametrize("module,name", cases())
-def test_job_matches_reference_sql(spark, small_dir, module, name):
+def test_job_matches_reference_sql(spark, small_dir, data_root, module, name):
     mod = importlib.import_module(f"cellmetry.plans.{module}")
+    if name in LONG_RUNS:
+        small_dir = f"{data_root.rstrip('/')}/sf0.01"
     cols, got = spark_rows(getattr(mod, f"{name}_query")(spark, small_dir))
     ecols, expected = duckdb_rows(getattr(mod, f"{name.upper()}_SQL"), small_dir)
     assert cols == ecols
