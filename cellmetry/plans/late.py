@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from cellmetry.operators import quality
+from cellmetry.operators.history import read_versions, record_versions
 from cellmetry.operators.late import add_to_statistics, classify_late_readings
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
@@ -54,6 +55,15 @@ def statistics_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_statistics(spark, common.clean_internal(spark, data_dir, table="late_readings"), state, out)
 
 
+def statistics_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each run's statistics, as published after the main batch and after the late batch."""
+    base = shared_dir(spark, "statistics_history")
+    for delivery, table in enumerate(("readings", "late_readings"), 1):
+        clean = common.clean_internal(spark, data_dir, table=table)
+        record_versions(merge_statistics(spark, clean, f"{base}/state", f"{base}/statistics"), delivery, f"{base}/versions")
+    return read_versions(spark, f"{base}/versions", STATISTICS_SCHEMA)
+
+
 def features_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish features of the main batch, then merge the late batch (gated on its own) into them."""
     base = shared_dir(spark, "features_upsert")
@@ -89,3 +99,16 @@ def _union_readings_sql(sql: str) -> str:
 
 STATISTICS_UPSERT_SQL = _union_readings_sql(RUN_STATISTICS_SQL)
 FEATURES_UPSERT_SQL = _union_readings_sql(RUN_FEATURES_SQL)
+
+_DISTANCES = ("total_distance_robot_1", "total_distance_robot_2")
+
+STATISTICS_HISTORY_SQL = f"""
+WITH first AS ({RUN_STATISTICS_SQL}), second AS ({STATISTICS_UPSERT_SQL}),
+later AS (SELECT s.*, f.run_uuid IS NOT NULL AS known FROM second s LEFT JOIN first f ON s.run_uuid = f.run_uuid
+          WHERE f.run_uuid IS NULL OR s.run_start_time <> f.run_start_time OR s.run_stop_time <> f.run_stop_time
+            OR {" OR ".join(f"(s.{d} IS NULL) <> (f.{d} IS NULL) OR abs(s.{d} - f.{d}) > 1e-9 * greatest(s.{d}, f.{d})" for d in _DISTANCES)})
+SELECT run_uuid, 1 AS version, 1 AS delivery, run_uuid NOT IN (SELECT run_uuid FROM later) AS is_current,
+  run_start_time, run_stop_time, total_runtime_seconds, {", ".join(_DISTANCES)} FROM first
+UNION ALL SELECT run_uuid, if(known, 2, 1), 2, true,
+  run_start_time, run_stop_time, total_runtime_seconds, {", ".join(_DISTANCES)} FROM later
+"""
