@@ -10,6 +10,7 @@ from cellmetry.operators.fatigue import force_load_cycles
 from cellmetry.operators.interpolation import force_vibration, interpolate_grid
 from cellmetry.operators.load import force_motion_model, workspace_load_map
 from cellmetry.operators.recovery import recover_readings
+from cellmetry.operators.regimes import regime_segments
 from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import run_bounds
 from cellmetry.plans import common
@@ -46,6 +47,11 @@ def force_load_cycles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.with_run_text(spark, data_dir, lambda clean: force_load_cycles(sparse_wide(clean)))
 
 
+def regime_segments_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run split where the force on a robot changes its level."""
+    return common.with_run_text(spark, data_dir, lambda clean: regime_segments(common.features_of(clean)))
+
+
 def force_motion_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each robot's force depends on its speed and acceleration in every run."""
     return render(force_motion_model(common.features_internal(spark, data_dir)))
