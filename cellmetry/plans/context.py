@@ -8,6 +8,7 @@ from cellmetry.functions import parse_time
 from cellmetry.operators import context, quality, smoothing
 from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import run_statistics
+from cellmetry.operators.similarity import run_outlines, run_similarity
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
 from cellmetry.plans.diagnostics import REJECT_QUARANTINE_SQL
@@ -23,6 +24,11 @@ def overlapping_runs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.overlapping_runs(stage_table(statistics, shared_dir(spark, "overlaps")))  # it is read three times
 
 
+def run_similarity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every run the three runs whose motion has the most similar shape."""
+    return run_similarity(quality.render_ids(run_outlines(common.aligned_internal(spark, data_dir))))
+
+
 def channel_rollups_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel of every run by second, minute and hour."""
     return common.with_run_text(spark, data_dir, lambda clean: context.channel_rollups(sparse_wide(clean)))
