@@ -8,11 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from cellmetry.operators.sequence import chunk_id
-from cellmetry.operators.series import map_series
-from cellmetry.sources.sinks import shared_dir, stage_table
+from cellmetry.operators.series import map_series, microseconds
+from cellmetry.operators.stretches import KEYS, arrow_schema, search_stretches
+from cellmetry.sources.sinks import shared_dir
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 #: What a further segment costs, in squared force.
@@ -21,9 +21,6 @@ PENALTY = 10_000.0
 #: Runs are first cut into stretches of this length, each searched alone.
 STRETCH_SECONDS = 300.0
 
-#: Stretches that depend on those before them are searched again, so many together, then so many times more.
-JOINED = 4
-
 #: Costs that differ by less count as equal; the fewest segments then win.
 TIE = 1e-6
 
@@ -111,21 +108,20 @@ class LevelSearch:
         return [float(x) for x in flat]
 
 
-def _mark(state: list | None) -> int:
+def _mark(state: list) -> int:
     """A number that tells states apart by their candidate starts and costs, from which all else follows."""
-    if not state:
-        return 0
     n = int(state[1])
     kept = sorted((str(state[2 + 6 * i]), state[3 + 6 * i], state[7 + 6 * i]) for i in range(n))
     return int.from_bytes(hashlib.blake2b(repr((state[0], kept)).encode(), digest_size=8).digest(), "little", signed=True)
 
 
-_FOUND = ("chunk long, mark_in long, mark_out long, state array<double>, n long, total double, last_time long, "
-          "starts array<long>, parents array<long>, n_before array<long>, total_before array<double>, time_before array<long>")
+_FOUND = ("n long, total double, last_time long, starts array<long>, parents array<long>, n_before array<long>, "
+          "total_before array<double>, time_before array<long>")
 
 
-def _search(times: list, values: list, state: list | None, penalty: float) -> tuple:
-    """Search one stretch on from ``state``: what comes after it, and the starts within it that may still matter."""
+def _search(stretch: pa.Table, state: list | None, penalty: float) -> tuple[list, tuple]:
+    """Search one stretch on from ``state``: the state after it, and the starts within it that may still matter."""
+    times, values = microseconds(stretch["time"]).tolist(), stretch["force"].to_pylist()
     search = LevelSearch(penalty, state)
     parents = [search.add(t, v) for t, v in zip(times, values)]
     place = {t: i for i, t in enumerate(times)}
@@ -138,31 +134,11 @@ def _search(times: list, values: list, state: list | None, penalty: float) -> tu
     kept = sorted(kept)
     totals = np.append(0.0, np.cumsum(values))
     after = search.state()
-    return after, (_mark(state), _mark(after), after, len(times), float(totals[-1]), times[-1], [times[i] for i in kept],
+    return after, (len(times), float(totals[-1]), times[-1], [times[i] for i in kept],
                    [None if parents[i] is None else int(parents[i]) for i in kept], kept, totals[kept].tolist(),
                    [times[i - 1] if i else None for i in kept])
 
 
-def _searched(table: pa.Table, starts: np.ndarray, penalty: float, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Each group of stretches in order; a row without a time brings the state to start from."""
-    us, chunk = table["time"].cast(pa.int64()).fill_null(0).to_numpy(), table["chunk"].to_numpy()
-    values, states = table["force"].to_numpy(), table["state"]
-    runs, robots = table["run_uuid"].to_numpy(), table["robot_id"].to_numpy()
-    for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-        state = None
-        if not table["time"][a].is_valid:
-            state = states[a].as_py()
-            a += 1
-        borders = [a, *(np.flatnonzero(np.diff(chunk[a:b])) + a + 1).tolist(), b]
-        rows = []
-        for i, j in zip(borders[:-1], borders[1:]):
-            if i < j:
-                state, found = _search(us[i:j].tolist(), values[i:j].tolist(), state, penalty)
-                rows.append((runs[i], robots[i], chunk[i], *found))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-
 def _divided(table: pa.Table, starts: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The segments of each series, from its last stretch back to its first."""
     rows = []
@@ -191,53 +167,17 @@ def regime_segments(features: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, pen
     The cost is the sum of squared differences between each row's force (``f1``, ``f2``) and its segment's mean, plus ``penalty``
     for every segment; of equal costs the fewest segments win. Rows whose force is null are left out.
 
-    Each stretch of a run is first searched as if the run began there. Then it is searched from where the stretch before
-    it ended; mostly it ends in the same state, as a change of level makes what lies before it irrelevant. Only where
-    it doesn't are the stretches after it searched again, ever more of them together, so the result is that of one search
-    through the whole run. A task holds a few stretches, and more only of a run whose level hardly changes.
+    Stretches of a run are searched side by side, as a change of level makes what lies before it irrelevant; see
+    :func:`search_stretches`. The result is that of one search through the whole run.
     """
-    spark, kind = features.sparkSession, features.schema["run_uuid"].dataType.simpleString()
-    folder = shared_dir(spark, "regimes")
-    keys = ["run_uuid", "robot_id"]
+    kind = features.schema["run_uuid"].dataType.simpleString()
     forces = F.explode(F.array(*[F.struct(F.lit(r).alias("robot_id"), F.col(f"f{r}").alias("force")) for r in spec.robots]))
     rows = features.select("run_uuid", "time", forces.alias("_")).select("run_uuid", "_.*", "time").where("force IS NOT NULL")
-    rows = stage_table(rows.withColumn("chunk", chunk_id(F.col("time"), stretch_seconds)), f"{folder}/rows")
-    no_state = F.lit(None).cast("array<double>")
-    schema = f"run_uuid {kind}, robot_id int, {_FOUND}"
-    arrow = _arrow_schema(spark, schema)
-
-    def search(some: DataFrame, width: int, name: str) -> DataFrame:
-        grouped = some.withColumn("part", F.floor(F.col("chunk") / width))
-        found = map_series(grouped, [*keys, "part"], ["time"], lambda t, s: _searched(t, s, penalty, arrow), schema)
-        return stage_table(found, f"{folder}/{name}")
-
-    found = search(rows.withColumn("state", no_state), 1, "0")
-    width, turn = 1, 0
-    by_time = Window.partitionBy(*keys).orderBy("chunk")
-    while True:
-        linked = found.select(*keys, "chunk", "mark_in", F.lag("mark_out", 1, 0).over(by_time).alias("mark"),
-                              F.lag("state").over(by_time).alias("state"))
-        part = F.floor(F.col("chunk") / width).alias("part")
-        stale = linked.where("mark_in <> mark").select(*keys, part).distinct()
-        turn += 1
-        stale = stage_table(stale, f"{folder}/stale-{turn}")
-        if stale.isEmpty():
-            break
-        # The first stretch of each such group brings the state that the one before it ended in.
-        first = linked.withColumn("part", part).groupBy(*keys, "part").agg(F.min_by(F.struct("chunk", "state"), "chunk").alias("_")) \
-            .select(*keys, "part", "_.*").where("state IS NOT NULL")
-        entry = first.select(*keys, F.lit(None).cast("double").alias("force"), F.lit(None).cast("timestamp").alias("time"), "chunk", "state", "part")
-        again = rows.withColumns({"state": no_state, "part": part}).unionByName(entry).join(stale, [*keys, "part"], "left_semi")
-        new = search(again.drop("part"), width, str(turn))
-        kept = found.withColumn("part", part).join(stale, [*keys, "part"], "left_anti").drop("part")
-        found = stage_table(kept.unionByName(new), f"{folder}/found-{turn}")
-        width *= JOINED
+    found = search_stretches(rows, lambda t, state: _search(t, state, penalty), _mark, _FOUND, stretch_seconds,
+                             shared_dir(features.sparkSession, "regimes"))
     result = f"run_uuid {kind}, robot_id int, start_time long, end_time long, n_bins long, mean_force double"
-    segments_schema = _arrow_schema(spark, result)
+    schema = arrow_schema(features.sparkSession, result)
     back = found.withColumn("back", -F.col("chunk"))
-    segments = map_series(back, keys, ["back"], lambda t, s: _divided(t, s, segments_schema), result)
+    segments = map_series(back, KEYS, ["back"], lambda t, s: _divided(t, s, schema), result)
     return segments.withColumns({c: F.timestamp_micros(c) for c in ("start_time", "end_time")})
 
-
-def _arrow_schema(spark, schema: str) -> pa.Schema:
-    return spark.createDataFrame([], schema).toArrow().schema

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellmetry.functions import parse_time
 from cellmetry.operators import context, quality, smoothing
+from cellmetry.operators.paths import simplified_paths
 from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import run_statistics
 from cellmetry.operators.similarity import run_outlines, run_similarity
@@ -39,6 +40,11 @@ def smoothed_kinematics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.with_run_text(spark, data_dir, lambda clean: smoothing.smoothed_kinematics(sparse_wide(clean)))
 
 
+def simplified_paths_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each robot's path reduced to few points, from which no other point is further off than 1."""
+    return common.with_run_text(spark, data_dir, lambda clean: simplified_paths(sparse_wide(clean)))
+
+
 def spike_context_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the robot was doing whenever a sensor reported an impossible value."""
     bounds = read_channel_bounds(spark, data_dir)
