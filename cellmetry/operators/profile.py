@@ -132,19 +132,27 @@ def mean_row_gap(raw: DataFrame) -> DataFrame:
     return agg.select("n_rows", gap.alias("mean_gap_seconds"), (gap * 1000).alias("mean_gap_ms"))
 
 
+def _n_distinct(c: F.Column) -> F.Column:
+    """Number of distinct non-null values of a small group, without a copy of each row per counted column.
+
+    Sets tell -0.0 from 0.0, so floating-point columns come with 0.0 added.
+    """
+    return F.size(F.collect_set(c)).cast("long")
+
+
 def distinct_per_time(raw: DataFrame, by_run: bool = False) -> DataFrame:
     """Distinct values of the other raw columns per parsed time (or per run and time)."""
     p = with_parsed_time(raw).filter(F.col("parsed").isNotNull())
     keys = [F.col("parsed").alias("time")]
-    counts = [F.count_distinct(_clean_value()).alias("n_value"),
-              F.count_distinct("field").alias("n_field"),
-              F.count_distinct("robot_id").alias("n_robot_id")]
+    counts = [_n_distinct(_clean_value() + 0.0).alias("n_value"),
+              _n_distinct(F.col("field")).alias("n_field"),
+              _n_distinct(F.col("robot_id")).alias("n_robot_id")]
     if by_run:
         p = p.filter(F.col("run_uuid").isNotNull())
         keys = [F.col("run_uuid"), F.col("parsed").alias("time")]
     else:
-        counts.append(F.count_distinct("run_uuid").alias("n_run_uuid"))
-    counts.append(F.count_distinct("sensor_type").alias("n_sensor_type"))
+        counts.append(_n_distinct(F.col("run_uuid") + 0.0).alias("n_run_uuid"))
+    counts.append(_n_distinct(F.col("sensor_type")).alias("n_sensor_type"))
     out = p.groupBy(*keys).agg(*counts)
     return render_run_id_frame(out) if by_run else out
 
