@@ -55,7 +55,8 @@ class Phrases:
         self.names, self.lang = langs.dictionary, np.asarray(langs.indices)[words.word_text]
         names = [n.encode() for n in self.names.to_pylist()]
         ends = np.cumsum([len(n) for n in names], dtype=np.int64)
-        self.salt = xxh64_spans(np.frombuffer(b"".join(names), np.uint8), ends - [len(n) for n in names], ends)
+        # With the words' seed, the word "es" in "en" and the word "en" in "es" would share a hash.
+        self.salt = xxh64_spans(np.frombuffer(b"".join(names), np.uint8), ends - [len(n) for n in names], ends, seed=43)
         self.hashes = [mix(xxh64_spans(data, self.start, self.end) ^ self.salt[self.lang])]
 
     def of_length(self, n: int) -> np.ndarray:

@@ -52,6 +52,14 @@ def test_phrases_equal_a_plain_count(spark, support, longest, top, share):
     assert sorted(map(tuple, got.collect())) == slow_collocations(rows, support, longest, top, 80)
 
 
+def test_words_that_are_names_of_languages(spark):
+    # Made-up texts: each language's name also occurs as a word, in its own texts and in the other's.
+    rows = [("en", "en es here")] * 5 + [("es", "en es en aqui")] * 7 + [("en", "es there")] * 6
+    frame = spark.createDataFrame(rows, "lang string, text string")
+    got = phrases.collocations(frame, 5, 4, 2000)
+    assert sorted(map(tuple, got.collect())) == slow_collocations(rows, 5, 4, 2000, 80)
+
+
 def test_counts_beyond_64_bits(spark):
     # The score's product passes 64 bits from a count of 4.6e12 on.
     frame = spark.createDataFrame([(9 * 10**18,)], "a long").selectExpr("cast(cast(a AS decimal(20,0)) * 2000000 div (a + 0) AS long) AS s")
