@@ -26,7 +26,8 @@ def _bounds(spark: SparkSession, data_dir: str) -> dict:
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str = "readings") -> DataFrame:
-    return S.read_reading_stream(spark, data_dir, f"{table}.parquet")
+    # A pattern, since a stream takes a single file only by one; it finds a folder of files as well.
+    return S.read_reading_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def _folders(spark: SparkSession, name: str) -> tuple:

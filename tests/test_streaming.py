@@ -105,3 +105,21 @@ def test_features_stream_survives_restart(spark, small_dir, landing, bounds, scr
     _, got_rows = spark_rows(S.read_features(spark, out))
     _, expected = spark_rows(quality.render_ids(common.features_internal(spark, small_dir, enforce=False)))
     assert len(got_rows) > 0 and same_rows(got_rows, expected)
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark, small_dir):
+    """The tables stored as folders of several files each, as larger tables are."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("readings", "late_readings", "channel_bounds"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    "silent_channel_alarm",
+])
+def test_stream_of_a_folder(spark, small_dir, in_folders, job):
+    _, got = spark_rows(getattr(streams, f"{job}_query")(spark, in_folders))
+    _, expected = duckdb_rows(getattr(streams, f"{job.upper()}_SQL"), small_dir)
+    assert len(got) > 0 and same_rows(got, expected)
