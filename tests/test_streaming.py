@@ -120,6 +120,7 @@ def in_folders(spark, small_dir):
     "silent_channel_alarm",
     "streaming_aligned_bins",
     "streaming_clean_readings",
+    "streaming_gate_monitor",
 ])
 def test_stream_of_a_folder(spark, small_dir, in_folders, job):
     _, got = spark_rows(getattr(streams, f"{job}_query")(spark, in_folders))
