@@ -123,6 +123,7 @@ def in_folders(spark, small_dir):
     "streaming_gate_monitor",
     "streaming_run_features",
     "streaming_quarantine",
+    "streaming_run_statistics",
 ])
 def test_stream_of_a_folder(spark, small_dir, in_folders, job):
     _, got = spark_rows(getattr(streams, f"{job}_query")(spark, in_folders))
