@@ -129,3 +129,9 @@ def test_stream_of_a_folder(spark, small_dir, in_folders, job):
     _, got = spark_rows(getattr(streams, f"{job}_query")(spark, in_folders))
     _, expected = duckdb_rows(getattr(streams, f"{job.upper()}_SQL"), small_dir)
     assert len(got) > 0 and same_rows(got, expected)
+
+
+def test_watermarked_stream_of_a_folder(spark, small_dir, in_folders):
+    _, got = spark_rows(streams.watermarked_bin_alignment_query(spark, in_folders))
+    _, expected = spark_rows(streams.watermarked_bin_alignment_query(spark, small_dir))
+    assert len(got) > 0 and same_rows(got, expected)
