@@ -121,6 +121,7 @@ def in_folders(spark, small_dir):
     "streaming_aligned_bins",
     "streaming_clean_readings",
     "streaming_gate_monitor",
+    "streaming_late_merge",
     "streaming_run_features",
     "streaming_quarantine",
     "streaming_run_statistics",
