@@ -30,7 +30,7 @@ from cellmetry.spec import CLEAN_COLUMNS, DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpe
 
 def read_reading_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw readings arriving as Parquet files in ``source_dir``, read with the declared schema."""
+    """Raw readings arriving as Parquet files in ``source_dir`` (a folder or a pattern), read with the declared schema."""
     r = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
