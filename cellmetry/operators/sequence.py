@@ -30,8 +30,11 @@ def chunk_id(ts: Column, chunk_seconds: float) -> Column:
     return ((us - F.pmod(us, width)) / width).cast("long")
 
 
-def _chunk_key(chunk: Column) -> Column:
-    return F.concat_ws(":", F.col("run_uuid").cast("string"), chunk.cast("string"))
+def chunk_key(chunk: Column) -> Column:
+    """One text that names a row's run and time chunk."""
+    run = F.col("run_uuid").cast("string")
+    # Both floating-point zeros are one id.
+    return F.concat_ws(":", F.when(run == "-0.0", "0.0").otherwise(run), chunk.cast("string"))
 
 
 def deal_by_chunk(df: DataFrame, chunk_seconds: float) -> DataFrame:
@@ -40,7 +43,7 @@ def deal_by_chunk(df: DataFrame, chunk_seconds: float) -> DataFrame:
     One text column names both. A floating-point run id among the keys would make
     Spark shuffle again at each step, as it compares such keys in a normalised form.
     """
-    return df.withColumn(CHUNK_KEY, _chunk_key(chunk_id(F.col("time"), chunk_seconds))).repartition(CHUNK_KEY)
+    return df.withColumn(CHUNK_KEY, chunk_key(chunk_id(F.col("time"), chunk_seconds))).repartition(CHUNK_KEY)
 
 
 def dealt_keys(df: DataFrame) -> list:
@@ -100,7 +103,7 @@ def with_lags(df: DataFrame, keys: list, order: str, cols: list, n: int = 1,
                  .filter((F.col("__from_end") == 1) & F.col(_CHUNK).isNotNull()) \
                  .drop("__from_end")
     if dealt_keys(df):
-        carry = carry.withColumn(CHUNK_KEY, _chunk_key(F.col(_CHUNK))).drop(*keys, _CHUNK)
+        carry = carry.withColumn(CHUNK_KEY, chunk_key(F.col(_CHUNK))).drop(*keys, _CHUNK)
     joined = inner.join(carry, part, "left")
     pos = F.col("__pos")
     out_cols = []

@@ -6,7 +6,9 @@ import pytest
 
 from cellmetry.operators import quality
 from cellmetry.operators.late import run_bucket, store_batch, stored_runs
+from cellmetry.operators.sequence import CHUNK_KEY, deal_by_chunk
 from cellmetry.plans import batch, common, diagnostics, profiling
+from cellmetry.sources.sinks import stage_table
 
 
 def physical(df) -> str:
@@ -50,6 +52,21 @@ def test_features_shuffle_readings_once(spark, small_dir):
     assert "ReusedExchange" in physical(df)  # the lags' second look at the dealt readings
 
 
+def test_features_shuffle_a_written_table_once(spark, small_dir, scratch):
+    sparse = stage_table(common.sparse_internal(spark, small_dir, enforce=False), f"{scratch}/sparse")
+    df = common.features_of_sparse(sparse)
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^\n]*)", physical(df))
+    others = [x for x in shuffles if "REPARTITION_BY_COL" not in x]
+    assert len(shuffles) - len(others) == 2 and len(others) <= 2
+    assert sorted(df.collect()) == sorted(common.features_internal(spark, small_dir, enforce=False).collect())
+    assert "ReusedExchange" in physical(df)
+
+
+def test_both_zeros_are_dealt_out_as_one_run(spark):
+    rows = spark.sql("SELECT timestamp'2024-01-01' AS time, explode(array(0.0D, -0.0D)) AS run_uuid")
+    assert deal_by_chunk(rows, 60.0).select(CHUNK_KEY).distinct().count() == 1
+
+
 @pytest.mark.parametrize("module,job", [(batch, "clean_readings"), (batch, "sparse_wide"), (batch, "run_features"),
                                         (batch, "run_statistics"), (batch, "robot_path_steps"),
                                         (diagnostics, "run_peak_kinematics"), (diagnostics, "domain_violations")])
