@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cellmetry.functions import distance3, seconds_between, utc_date
-from cellmetry.operators.sequence import chunk_id, with_lags
+from cellmetry.operators.sequence import CHUNK_KEY, chunk_id, chunk_key, with_lags
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 
@@ -95,15 +95,18 @@ def chunk_partials(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
                           F.struct("time", *[F.col(f"{c}_{r}").alias(c) for c in "xyz"])) for r in robots}
     rows = sparse.select("run_uuid", chunk_id(F.col("time"), cs).alias("chunk"), "time",
                          *[point.alias(f"at{r}") for r, point in complete.items()])
-    earlier = Window.partitionBy("run_uuid", "chunk").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    # By one text key, rows stay in the window's order for the sums; a floating-point run id would have them sorted again.
+    rows = rows.withColumn(CHUNK_KEY, chunk_key(F.col("chunk")))
+    earlier = Window.partitionBy(CHUNK_KEY).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select("*", *[F.last(f"at{r}", ignorenulls=True).over(earlier).alias(f"from{r}") for r in robots])
     per_robot = []
     for r in robots:
         at, step = F.col(f"at{r}"), distance3(*[F.col(f"{p}{r}")[c] for p in ("from", "at") for c in "xyz"])
         per_robot += [F.count(at).alias(f"r{r}_n"), F.min_by(at, at["time"]).alias(f"r{r}_first"),
                       F.max_by(at, at["time"]).alias(f"r{r}_last"), F.coalesce(F.sum(step), F.lit(0.0)).alias(f"r{r}_inner")]
-    return rows.groupBy("run_uuid", "chunk").agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
-                                                 *per_robot)
+    return rows.groupBy(CHUNK_KEY).agg(F.first("run_uuid").alias("run_uuid"), F.first("chunk").alias("chunk"),
+                                       F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+                                       *per_robot).drop(CHUNK_KEY)
 
 
 def statistics_from_partials(partials: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:

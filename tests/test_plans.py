@@ -6,6 +6,7 @@ import pytest
 
 from cellmetry.operators import quality
 from cellmetry.operators.late import run_bucket, store_batch, stored_runs
+from cellmetry.operators.runs import chunk_partials
 from cellmetry.operators.sequence import CHUNK_KEY, deal_by_chunk
 from cellmetry.plans import batch, common, diagnostics, profiling
 from cellmetry.sources.sinks import stage_table
@@ -67,6 +68,11 @@ def test_both_zeros_are_dealt_out_as_one_run(spark):
     assert deal_by_chunk(rows, 60.0).select(CHUNK_KEY).distinct().count() == 1
 
 
+def test_statistics_sort_rows_once(spark, small_dir, scratch):
+    sparse = stage_table(common.sparse_internal(spark, small_dir, enforce=False), f"{scratch}/sparse")
+    assert len(re.findall(r"\bSort \[", physical(chunk_partials(sparse)))) == 1
+
+
 @pytest.mark.parametrize("module,job", [(batch, "clean_readings"), (batch, "sparse_wide"), (batch, "run_features"),
                                         (batch, "run_statistics"), (batch, "robot_path_steps"),
                                         (diagnostics, "run_peak_kinematics"), (diagnostics, "domain_violations")])
