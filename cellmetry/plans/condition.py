@@ -9,11 +9,10 @@ from cellmetry.operators.clocks import sensor_clock_offsets
 from cellmetry.operators.fatigue import force_load_cycles
 from cellmetry.operators.health import run_health_report, run_measures
 from cellmetry.operators.interpolation import force_vibration, interpolate_grid
-from cellmetry.operators.kinematics import run_features
 from cellmetry.operators.load import force_motion_model, workspace_load_map
 from cellmetry.operators.recovery import recover_readings
 from cellmetry.operators.regimes import regime_segments
-from cellmetry.operators.reshape import align_bins, sparse_wide
+from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import run_bounds, run_peak_kinematics
 from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL
@@ -58,7 +57,7 @@ def run_health_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's motion, load and vibration next to those of the runs before it, with the runs that depart flagged."""
     def report(clean: DataFrame) -> DataFrame:
         sparse = stage_table(sparse_wide(clean), shared_dir(spark, "sparse"))  # it is read several times
-        measures = run_measures(run_peak_kinematics(run_features(align_bins(sparse))), force_vibration(interpolate_grid(sparse)))
+        measures = run_measures(run_peak_kinematics(common.features_of_sparse(sparse)), force_vibration(interpolate_grid(sparse)))
         return run_health_report(measures, sparse.groupBy("run_uuid").agg(F.min("time").alias("run_start_time")))
 
     return common.with_run_text(spark, data_dir, report)
