@@ -3,14 +3,13 @@
 A phrase can only be frequent if the phrases one word shorter within it are. A sample of the
 documents proposes frequent phrases. One full pass then counts exactly every phrase whose shorter parts
 are all proposed: the proposals themselves and their negative border, the phrases just beyond them. If
-no phrase of the border turns out frequent, nothing was missed. Otherwise the frequent ones join the
-proposals and a further pass counts what they open up, until none is left.
+no phrase of the border turns out frequent, nothing was missed. Otherwise a second pass counts what the frequent
+ones open up, and also what these phrases open up in turn, so that no third pass is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,9 @@ TEXTS_AT_ONCE = 500
 #: Proposals go to every worker as a filter of at most 64 MB. If they outgrow it, more phrases than needed are counted.
 MAX_FILTER_BITS = 1 << 29
 
+#: A filter has this many bits at least (2 MB), so that a small one claims hardly any other phrase.
+MIN_FILTER_BITS = 1 << 24
+
 #: The best phrases of a language are first chosen within so many parts of them.
 PARTS = 64
 
@@ -97,10 +99,10 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
 
 
 class HashSet:
-    """A set of phrases given by their hashes, as two bits each. It claims one in seventy others too."""
+    """A set of phrases given by their hashes, as two bits each. It claims at most one in seventy others too, unless it is full."""
 
     def __init__(self, hashes: DataFrame):
-        size = min(MAX_FILTER_BITS, 1 << max(10, (16 * hashes.count()).bit_length()))
+        size = min(MAX_FILTER_BITS, max(MIN_FILTER_BITS, 1 << (16 * hashes.count()).bit_length()))
         self.shift = _U(65 - size.bit_length())
         place = F.explode(F.array(*[F.shiftrightunsigned(h, int(self.shift)) for h in _halves(F.col("hash"))]))
         found = (hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
@@ -126,28 +128,32 @@ def _words(hash_col: str = "hash") -> Column:
     return F.col(hash_col).bitwiseAND(F.lit(7))
 
 
-def count_phrases(texts: DataFrame, longest: int, passes: list[HashSet] | None = None) -> DataFrame:
+def count_phrases(texts: DataFrame, longest: int, proposed: HashSet | None = None, missed: HashSet | None = None) -> DataFrame:
     """How often phrases occur in ``texts`` (``lang``, ``text``): ``hash`` and ``count``.
 
-    Without ``passes`` these are all phrases of up to ``longest`` words. Otherwise they are those whose shorter
-    parts the last of ``passes`` proposes, without those that an earlier one let count already. The first
-    pass also counts all words, and their total as that of the empty phrase.
+    Without ``proposed`` these are all phrases of up to ``longest`` words. With it they are those whose shorter parts are
+    all proposed, all words, and their total as count of the empty phrase. With ``missed``, frequent phrases that weren't
+    proposed, they are all others that could be frequent: each shorter part is proposed, missed or itself counted now.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases in _portions(batches):
             counts = []
-            if passes is None or len(passes) == 1:
+            if missed is None:
                 counts = [phrases.totals(), np.unique(phrases.of_length(1), return_counts=True)]
-            held = [proposals.holds(phrases.of_length(1)) for proposals in passes or []]
+            wanted = np.zeros(len(phrases.start), bool)
             for n in range(2, min(longest, len(phrases.start)) + 1):
+                shorter, counted = phrases.of_length(n - 1), wanted
                 wanted = phrases.whole(n)
-                opened = [h[:-1] & h[1:] for h in held]
-                for k, both in enumerate(opened, 1):
-                    wanted &= both if k == len(opened) else ~both
-                hashes = phrases.of_length(n)
-                counts.append(np.unique(hashes[wanted], return_counts=True))
-                held = [proposals.holds(hashes) for proposals in passes or []] if n < longest else []
+                if proposed is not None:
+                    held = proposed.holds(shorter)
+                    before = held[:-1] & held[1:]
+                    if missed is None:
+                        wanted &= before
+                    else:
+                        held |= missed.holds(shorter) | counted
+                        wanted &= held[:-1] & held[1:] & ~before
+                counts.append(np.unique(phrases.of_length(n)[wanted], return_counts=True))
             for hashes, count in counts:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["hash", "count"])
 
@@ -204,18 +210,15 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int, sample_share:
     lowered = max(2, int(support * sample_share / 2))
     sampled = count_phrases(texts.where(_some(sample_share, 11)), longest - 1).where((F.col("count") >= lowered) & (_words() > 0))
     proposed = stage_table(sampled.select("hash"), f"{folder}/sample")
-    passes, found = [], []
-    while True:
-        passes.append(HashSet(proposed))
-        counted = count_phrases(texts, longest, passes).where(F.col("count") >= support)
-        found.append(stage_table(counted, f"{folder}/pass-{len(passes)}"))
-        # Frequent phrases that weren't proposed may open up longer ones that no pass has counted yet.
-        missed = found[-1].where(_words().between(1, longest - 1)).select("hash").join(proposed, "hash", "left_anti")
-        missed = stage_table(missed, f"{folder}/missed-{len(passes)}")
-        if missed.isEmpty():
-            break
-        proposed = proposed.unionByName(missed)
-    frequent = spell_phrases(texts, reduce(DataFrame.unionByName, found), longest, folder)
+    proposals = HashSet(proposed)
+    found = stage_table(count_phrases(texts, longest, proposals).where(F.col("count") >= support), f"{folder}/found")
+    # Frequent phrases that weren't proposed may open up longer ones that aren't counted yet.
+    missed = found.where(_words().between(1, longest - 1)).select("hash").join(proposed, "hash", "left_anti")
+    missed = stage_table(missed, f"{folder}/missed")
+    if not missed.isEmpty():
+        opened = count_phrases(texts, longest, proposals, HashSet(missed)).where(F.col("count") >= support)
+        found = found.unionByName(stage_table(opened, f"{folder}/opened"))
+    frequent = spell_phrases(texts, found, longest, folder)
     return stage_table(frequent.select("lang", "phrase", "words", "count"), f"{folder}/frequent")
 
 

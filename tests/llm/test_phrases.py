@@ -60,6 +60,16 @@ def test_words_that_are_names_of_languages(spark):
     assert sorted(map(tuple, got.collect())) == slow_collocations(rows, 5, 4, 2000, 80)
 
 
+def test_texts_are_counted_twice_at_most_beside_the_sample(spark, monkeypatch):
+    # Made-up texts. Without a sample, nothing is proposed, so each longer phrase is opened up by shorter ones.
+    rows = [("en", "one two three four")] * 6 + [("en", "two three"), ("en", "four one two")]
+    count, calls = phrases.count_phrases, []
+    monkeypatch.setattr(phrases, "count_phrases", lambda *a, **b: calls.append(a) or count(*a, **b))
+    got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), 5, 4, 2000, 101, sample_share=0.0)
+    assert sorted(map(tuple, got.collect())) == slow_collocations(rows, 5, 4, 2000, 101)
+    assert len(calls) == 3
+
+
 def test_counts_beyond_64_bits(spark):
     # The score's product passes 64 bits from a count of 4.6e12 on.
     frame = spark.createDataFrame([(9 * 10**18,)], "a long").selectExpr("cast(cast(a AS decimal(20,0)) * 2000000 div (a + 0) AS long) AS s")
