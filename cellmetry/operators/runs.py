@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cellmetry.functions import distance3, seconds_between, utc_date
-from cellmetry.operators.sequence import CHUNK_KEY, chunk_id, chunk_key, with_lags
+from cellmetry.operators.sequence import CHUNK_KEY, chunk_id, chunk_key, dealt_keys, with_lags
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 
@@ -93,10 +93,11 @@ def chunk_partials(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC,
     robots = [str(r) for r in spec.robots]
     complete = {r: F.when(F.col(f"x_{r}").isNotNull() & F.col(f"y_{r}").isNotNull() & F.col(f"z_{r}").isNotNull(),
                           F.struct("time", *[F.col(f"{c}_{r}").alias(c) for c in "xyz"])) for r in robots}
-    rows = sparse.select("run_uuid", chunk_id(F.col("time"), cs).alias("chunk"), "time",
+    dealt = dealt_keys(sparse) if cs == spec.chunk_seconds else []
+    rows = sparse.select("run_uuid", chunk_id(F.col("time"), cs).alias("chunk"), "time", *dealt,
                          *[point.alias(f"at{r}") for r, point in complete.items()])
     # By one text key, rows stay in the window's order for the sums; a floating-point run id would have them sorted again.
-    rows = rows.withColumn(CHUNK_KEY, chunk_key(F.col("chunk")))
+    rows = rows if dealt else rows.withColumn(CHUNK_KEY, chunk_key(F.col("chunk")))
     earlier = Window.partitionBy(CHUNK_KEY).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select("*", *[F.last(f"at{r}", ignorenulls=True).over(earlier).alias(f"from{r}") for r in robots])
     per_robot = []

@@ -43,15 +43,16 @@ def aligned_internal(spark, data_dir, enforce=True, spec=DEFAULT_SPEC):
 
 def features_of(clean: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Features from clean readings, which are dealt out once by run and time chunk."""
-    return run_features(align_bins(sparse_wide(_dealt_for_bins(clean, spec), spec), spec), spec).drop(CHUNK_KEY)
+    return run_features(align_bins(sparse_wide(dealt_for_bins(clean, spec), spec), spec), spec).drop(CHUNK_KEY)
 
 
 def features_of_sparse(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """Features from a written sparse wide table, whose rows are dealt out once by run and time chunk."""
-    return run_features(align_bins(_dealt_for_bins(sparse, spec), spec), spec).drop(CHUNK_KEY)
+    return run_features(align_bins(dealt_for_bins(sparse, spec), spec), spec).drop(CHUNK_KEY)
 
 
-def _dealt_for_bins(rows: DataFrame, spec: TelemetrySpec) -> DataFrame:
+def dealt_for_bins(rows: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
+    """Rows dealt out by run and time chunk, if no bin crosses the border of a chunk."""
     bins_stay = int(spec.chunk_seconds * 1000) % spec.bin_width_ms == 0  # else they cross chunks
     return deal_by_chunk(rows, spec.chunk_seconds) if bins_stay else rows
 

@@ -6,6 +6,7 @@ import pytest
 
 from cellmetry.operators import quality
 from cellmetry.operators.late import run_bucket, store_batch, stored_runs
+from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import chunk_partials
 from cellmetry.operators.sequence import CHUNK_KEY, deal_by_chunk
 from cellmetry.plans import batch, common, diagnostics, profiling
@@ -73,6 +74,11 @@ def test_statistics_sort_rows_once(spark, small_dir, scratch):
     assert len(re.findall(r"\bSort \[", physical(chunk_partials(sparse)))) == 1
 
 
+def test_statistics_of_dealt_rows_need_no_other_shuffle(spark, small_dir):
+    sparse = sparse_wide(common.dealt_for_bins(common.clean_internal(spark, small_dir, enforce=False)))
+    assert physical(chunk_partials(sparse)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("module,job", [(batch, "clean_readings"), (batch, "sparse_wide"), (batch, "run_features"),
                                         (batch, "run_statistics"), (batch, "robot_path_steps"),
                                         (diagnostics, "run_peak_kinematics"), (diagnostics, "domain_violations")])
