@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cellmetry.operators.sequence import with_neighbors
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 GRID_MS = 10
@@ -23,13 +22,20 @@ def _second(time: Column) -> Column:
     return F.timestamp_seconds(F.unix_seconds(time))
 
 
-def _at(time: Column, earlier: Column, later: Column, max_gap_us: int) -> Column:
-    """Value at ``time`` on the line between two (time, value) points, or that of a point at exactly this time."""
-    t, t0, t1 = (F.unix_micros(x) for x in (time, earlier["time"], later["time"]))
-    v0, v1 = earlier["value"], later["value"]
-    line = v0 + (v1 - v0) * ((t - t0) / (t1 - t0))
-    between = F.least(F.greatest(line, F.least(v0, v1)), F.greatest(v0, v1))
-    return F.when(t0 == t, v0).when(t1 - t0 <= F.lit(max_gap_us), between)
+def values_between(points: np.ndarray, times: np.ndarray, values: np.ndarray, max_gap_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values at ``points`` on the lines between measured ones, which are in time order, and whether each point has one.
+
+    A point at exactly the time of a measured value takes that. All times are in microseconds.
+    """
+    if not len(times):
+        return np.zeros(len(points)), np.zeros(len(points), dtype=bool)
+    before = np.searchsorted(times, points, side="right") - 1
+    after = np.minimum(before + 1, len(times) - 1)
+    t0, t1, v0, v1 = times[before], times[after], values[before], values[after]
+    line = v0 + (v1 - v0) * ((points - t0) / np.maximum(t1 - t0, 1))
+    measured = (before >= 0) & (t0 == points)
+    known = measured | ((before >= 0) & (after > before) & (t1 - t0 <= max_gap_us))
+    return np.where(measured, v0, np.clip(line, np.minimum(v0, v1), np.maximum(v0, v1))), known
 
 
 def interpolate_grid(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, max_gap_seconds: float = 1.0) -> DataFrame:
@@ -38,27 +44,32 @@ def interpolate_grid(sparse: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC, max_
     A channel is interpolated between its nearest values before and after the
     point if they are at most ``max_gap_seconds`` (up to 1) apart. Such values lie in
     the same second or in adjacent ones, so the grid covers just the seconds in
-    which a run has readings. ``sparse`` is read twice; pass a written table.
+    which a run has readings. For the same reason each stretch of a run is worked out
+    alone, from its own rows and those up to a second away, and rows are dealt out once.
     """
     if max_gap_seconds > 1:
         raise ValueError("breaks of over a second are not bridged")
-    chans = list(spec.channels)
-    readings = sparse.select("run_uuid", "time", F.lit(False).alias("on_grid"), *[
-        F.when(F.col(c).isNotNull(), F.struct("time", F.col(c).alias("value"))).alias(c) for c in chans])
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(1000 - GRID_MS), F.lit(GRID_MS)))
-    # Readings have whole milliseconds, so a grid point one microsecond late comes right after those of its time.
-    grid = (sparse.select("run_uuid", _second(F.col("time")).alias("second")).distinct()
-            .select("run_uuid", "second", offsets.alias("ms"))
-            .select("run_uuid", F.timestamp_micros(F.unix_micros("second") + F.col("ms") * 1000 + 1).alias("time"),
-                    F.lit(True).alias("on_grid"),
-                    *[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in chans]))
-    found = with_neighbors(readings.unionByName(grid), ["run_uuid"], "time", chans, spec.chunk_seconds) \
-        .filter("on_grid").withColumn("time", F.timestamp_micros(F.unix_micros("time") - 1))
-    gap = int(max_gap_seconds * 1_000_000)
-    values = found.select("time", "run_uuid", *[
-        _at(F.col("time"), F.col(f"{c}__prev"), F.col(f"{c}__next"), gap).alias(c) for c in chans])
-    # One condition per channel: Spark takes very long to plan a single one over all these expressions.
-    return values.filter(" AND ".join(f"{c} IS NOT NULL" for c in chans))
+    chans, gap = list(spec.channels), int(max_gap_seconds * 1_000_000)
+    at, length = F.unix_micros("time"), max(1, int(spec.chunk_seconds)) * 1_000_000
+    stretch = F.floor(at / length)
+    near = F.array_distinct(F.array(stretch, *[F.floor((at + F.lit(d)) / length) for d in (-1_000_000, 1_000_000)]))
+    rows = sparse.select("run_uuid", at.alias("time"), *chans, F.explode(near).alias("stretch"))
+
+    def fill(table: pa.Table) -> pa.Table:
+        table = table.sort_by("time")
+        times, number = table["time"].to_numpy(), table["stretch"][0].as_py()
+        seconds = np.unique(times[times // length == number] // 1_000_000)
+        points = (seconds[:, None] * 1_000_000 + np.arange(0, 1_000_000, GRID_MS * 1000)).ravel()
+        complete, columns = np.ones(len(points), dtype=bool), {}
+        for c in chans:
+            there = table[c].is_valid().to_numpy()
+            columns[c], known = values_between(points, times[there], table[c].to_numpy()[there], gap)
+            complete &= known
+        run = pa.repeat(table["run_uuid"][0], int(complete.sum()))
+        return pa.table({"time": points[complete], "run_uuid": run, **{c: v[complete] for c, v in columns.items()}})
+
+    schema = f"time long, run_uuid {sparse.schema['run_uuid'].dataType.simpleString()}, " + ", ".join(f"{c} double" for c in chans)
+    return rows.groupBy("run_uuid", "stretch").applyInArrow(fill, schema).withColumn("time", F.timestamp_micros("time"))
 
 
 def strongest_vibration(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

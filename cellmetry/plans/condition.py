@@ -25,7 +25,7 @@ render = quality.render_ids
 
 
 def _grid(clean: DataFrame) -> DataFrame:
-    return interpolate_grid(stage_table(sparse_wide(clean), shared_dir(clean.sparkSession, "sparse")))
+    return interpolate_grid(sparse_wide(clean))
 
 
 def interpolated_alignment_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellmetry.operators.interpolation import FORCE_CHANNELS, force_vibration, strongest_vibration
+from cellmetry.operators.interpolation import FORCE_CHANNELS, force_vibration, interpolate_grid, strongest_vibration
 from cellmetry.operators.load import force_motion_model
 from cellmetry.operators.recovery import parse_lenient_time
+from cellmetry.spec import CHANNELS
 
 
 def test_vibration_matches_the_plain_sums():
@@ -26,6 +27,18 @@ def test_vibration_matches_the_plain_sums():
             assert (rms[i], hz[i], amplitude[i]) == (0, 0, 0)
 
 
+def test_grid_takes_values_across_stretches(spark):
+    """Gaps of up to a second are bridged, also where a run is split to be worked on side by side; rows are dealt out once."""
+    start = dt.datetime(2030, 6, 18, 10)
+    at = [58_995, 59_500, 60_400, 61_401]  # the last gap is a millisecond too long
+    rows = [(start + dt.timedelta(milliseconds=ms), 5.0, *[float(ms)] * len(CHANNELS)) for ms in at]
+    sparse = spark.createDataFrame(rows, f"time timestamp, run_uuid double, {', '.join(f'{c} double' for c in CHANNELS)}")
+    grid = interpolate_grid(sparse)
+    got = {round((r.time - start).total_seconds() * 1000): r.x_1 for r in grid.collect()}
+    assert sorted(got) == list(range(59_000, 60_401, 10)) and all(abs(ms - x) < 1e-6 for ms, x in got.items())
+    assert grid._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_vibration_needs_a_whole_second(spark):
     start = dt.datetime(2030, 6, 18, 10)
     rows = [(start + dt.timedelta(milliseconds=10 * i), 5.0, *[float(i % 4 + k) for k in range(6)]) for i in range(150)]
