@@ -14,7 +14,7 @@ from cellmetry.plans import common
 from cellmetry.plans.batch import RUN_FEATURES_SQL, RUN_STATISTICS_SQL
 from cellmetry.plans.diagnostics import REJECT_QUARANTINE_SQL
 from cellmetry.plans.sql_fragments import CHANNELS, clean_cte, parsed_time, run_text, sparse_cte
-from cellmetry.sources.readers import read_channel_bounds
+from cellmetry.sources.readers import bounds_from_table, read_channel_bounds
 from cellmetry.sources.sinks import shared_dir, stage_table
 from cellmetry.spec import DEFAULT_SPEC
 
@@ -48,9 +48,12 @@ def simplified_paths_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_context_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the robot was doing whenever a sensor reported an impossible value."""
     bounds = read_channel_bounds(spark, data_dir)
-    out_of_range = quality.quarantine(common.raw_readings(spark, data_dir), bounds).where("reason = 'out_of_range'")
+    # A look at the values alone leaves few rows whose other columns have to be checked.
+    within = quality.range_flag(F.col("value"), F.col("field"), bounds_from_table(bounds, DEFAULT_SPEC.bounds))
+    out_of_range = quality.quarantine(common.raw_readings(spark, data_dir).where(~within), bounds).where("reason = 'out_of_range'")
     spikes = out_of_range.join(bounds.select("field").distinct(), "field", "left_semi").where(F.col("robot_id").isin(*DEFAULT_SPEC.robots))
     spikes = spikes.select("run_uuid", parse_time(F.col("time")).alias("time"), "field", F.col("robot_id").cast("int").alias("robot_id"), "value")
+    spikes = stage_table(spikes, shared_dir(spark, "spikes"))  # they are read twice
     return quality.render_ids(context.spike_context(spikes, common.features_internal(spark, data_dir)))
 
 

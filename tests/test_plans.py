@@ -9,7 +9,7 @@ from cellmetry.operators.late import run_bucket, store_batch, stored_runs
 from cellmetry.operators.reshape import sparse_wide
 from cellmetry.operators.runs import chunk_partials
 from cellmetry.operators.sequence import CHUNK_KEY, deal_by_chunk
-from cellmetry.plans import batch, common, diagnostics, profiling
+from cellmetry.plans import batch, common, context, diagnostics, profiling
 from cellmetry.sources.sinks import stage_table
 
 
@@ -79,6 +79,14 @@ def test_statistics_of_dealt_rows_need_no_other_shuffle(spark, small_dir):
     assert physical(chunk_partials(sparse)).count("Exchange hashpartitioning") == 1
 
 
+def test_spikes_are_looked_for_once(spark, small_dir):
+    """Only the features around the spikes still read the readings when the job returns."""
+    def scans(df):
+        return physical(df).count("/readings.parquet")
+
+    assert scans(context.spike_context_query(spark, small_dir)) == scans(common.features_internal(spark, small_dir)) > 0
+
+
 @pytest.mark.parametrize("module,job", [(batch, "clean_readings"), (batch, "sparse_wide"), (batch, "run_features"),
                                         (batch, "run_statistics"), (batch, "robot_path_steps"),
                                         (diagnostics, "run_peak_kinematics"), (diagnostics, "domain_violations")])
