streaming_run_features: go through each batch's readings once to find its chunks

Symptom: A streamed batch was read again for nearly every step that needed to know which runs and time chunks it touches.
Evidence: The event log of the profiler over 11.8 million readings had 84.1 million rows read when the run was stopped for its disk use; five column scans of the stored readings only listed the same few hundred chunks.
Fix: The touched chunks are written once as a small table. A result table that doesn't exist yet is written directly, without a staged copy first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 1058 s, shuffle 7.76 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 5.21 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 6830 -> 4494 s, shuffle 48.07 -> 45.84 GB, spill 0.00 -> 0.00 GB, read 43.17 -> 32.08 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1425 -> 1005 s, shuffle 7.76 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 5.21 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 805 -> 705 MB.

@@ -60,6 +60,8 @@ def store_batch(rows: DataFrame, path: str, batch: object, spec: TelemetrySpec =
     rows.hint("rebalance", "time_group").write.mode("overwrite").partitionBy("time_group").parquet(folder)
     # Read with the batch's schema: a batch without rows leaves no file to infer one from.
     touched = spark.read.schema(rows.schema).parquet(folder).select("run_uuid", "chunk", "time_group").distinct()
+    # Written, as it is small and each further step needs it: else every one would go through the batch again.
+    touched = stage_table(touched, f"{path}_touched/batch_id={batch}")
     stored = in_folders(spark.read.schema(rows.schema).parquet(path), touched, "time_group")
     mine = stored.join(broadcast_if_small(touched.drop("time_group")), ["run_uuid", "chunk"], "left_semi")
     return touched, mine.select(*columns)
@@ -69,17 +71,17 @@ def replace_rows(path: str, staging: str, fresh: DataFrame, replaced: DataFrame,
     """Replace the rows of a stored table whose ``keys`` are in ``replaced`` by ``fresh``; other rows stay.
 
     The table has one folder per value of ``group``, a column of both frames, and only
-    the folders that ``replaced`` names are read and rewritten. The new
-    content is staged first, since a folder can't be overwritten while it is read. A folder for which
+    the folders that ``replaced`` names are read and rewritten. Their new
+    content is staged first, since a folder can't be overwritten while it is read; a new table needs no such copy. A folder for which
     no row is left keeps its old ones, so ``fresh`` must have a row for each that it replaces.
     """
     spark = fresh.sparkSession
     if path_exists(spark, path):
         old = in_folders(spark.read.schema(fresh.schema).parquet(path), replaced, group) \
             .join(broadcast_if_small(replaced.select(*keys).distinct()), keys, "left_anti")
-        fresh = fresh.unionByName(old.select(*fresh.columns))
+        fresh = stage_table(fresh.unionByName(old.select(*fresh.columns)), staging)
     # Few files per folder, while Spark still splits a large folder among tasks.
-    (stage_table(fresh, staging).hint("rebalance", group).write.mode("overwrite")
+    (fresh.hint("rebalance", group).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(group).parquet(path))
 
 

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmetry.operators import quality
+from cellmetry.operators.late import replace_rows, store_batch
 from cellmetry.plans import common, streams
 from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.sources.readers import bounds_from_table, read_channel_bounds
+from cellmetry.sources.sinks import path_exists
 from cellmetry.spec import DEFAULT_SPEC
 from cellmetry.streaming import jobs as S
 from tests.reference import duckdb_rows, same_rows, spark_rows
@@ -107,6 +109,22 @@ def test_features_stream_survives_restart(spark, small_dir, landing, bounds, scr
     assert len(got_rows) > 0 and same_rows(got_rows, expected)
 
 
+def test_touched_chunks_are_found_once(spark, small_dir, scratch):
+    clean = common.clean_internal(spark, small_dir, enforce=False)
+    touched, mine = store_batch(clean, f"{scratch}/readings", 0)
+    assert touched.count() > 0 and mine.count() == clean.count()
+    assert not any("/readings/" in f for f in touched.inputFiles())
+    assert store_batch(clean.limit(0), f"{scratch}/readings", 1)[0].isEmpty()
+
+
+def test_new_table_is_written_without_a_copy(spark, scratch):
+    rows = [spark.createDataFrame(r, "k int, v int, g int") for r in ([(1, 1, 0), (2, 1, 0), (3, 1, 1)], [(1, 2, 0)])]
+    replace_rows(f"{scratch}/table", f"{scratch}/first", rows[0], rows[0], ["k"], "g")
+    assert not path_exists(spark, f"{scratch}/first")
+    replace_rows(f"{scratch}/table", f"{scratch}/second", rows[1], rows[1], ["k"], "g")
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/table").select("k", "v").collect())) == [(1, 2), (2, 1), (3, 1)]
+
+
 @pytest.fixture(scope="module")
 def in_folders(spark, small_dir):
     """The tables stored as folders of several files each, as larger tables are."""
