@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cellmetry.operators.quality import render_ids
-from cellmetry.operators.reshape import sparse_wide
+from cellmetry.operators.reshape import PIVOTED_COLUMNS, sparse_wide
 from cellmetry.operators.runs import chunk_partials, statistics_from_partials
 from cellmetry.operators.sequence import chunk_id
 from cellmetry.sources.readers import broadcast_if_small, in_folders
 from cellmetry.sources.sinks import path_exists, stage_table
-from cellmetry.spec import CLEAN_COLUMNS, DEFAULT_SPEC, TelemetrySpec
+from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 #: Folders of a table of per-run results.
 RUN_BUCKETS = 64
@@ -117,6 +117,6 @@ def add_to_statistics(clean: DataFrame, batch: object, state_path: str, stats_pa
     touches are worked out anew, from the stored readings of these chunks, so the effort follows the batch and not the runs.
     Adding a batch again, under its own or another name, changes nothing.
     """
-    touched, mine = store_batch(clean.select(*CLEAN_COLUMNS), f"{state_path}/readings", batch, spec, group_seconds)
+    touched, mine = store_batch(clean.select(*PIVOTED_COLUMNS), f"{state_path}/readings", batch, spec, group_seconds)
     if not touched.isEmpty():
         update_statistics(mine, touched, f"{state_path}/partials", stats_path, f"{state_path}/staging/batch_id={batch}", spec)

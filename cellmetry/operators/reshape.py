@@ -10,6 +10,10 @@ from cellmetry.sources.readers import with_bin_width
 from cellmetry.spec import DEFAULT_SPEC, TelemetrySpec
 
 
+#: The columns of clean readings that the wide table is made from.
+PIVOTED_COLUMNS = ("time", "run_uuid", "field", "robot_id", "value")
+
+
 def sparse_wide(clean: DataFrame, spec: TelemetrySpec = DEFAULT_SPEC) -> DataFrame:
     """One row per (time, run), one column per declared channel holding the smallest reading.
 

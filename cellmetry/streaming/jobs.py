@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from cellmetry.operators import quality
 from cellmetry.operators.kinematics import run_features
 from cellmetry.operators.late import GROUP_SECONDS, add_to_statistics, replace_rows, run_bucket, store_batch, stored_runs
-from cellmetry.operators.reshape import align_bins, sparse_wide
-from cellmetry.operators.sequence import chunk_id
+from cellmetry.operators.reshape import PIVOTED_COLUMNS, align_bins, sparse_wide
+from cellmetry.operators.sequence import CHUNK_KEY, chunk_id, deal_by_chunk
 from cellmetry.operators.silence import chunk_silences, joined_silences, slot_activity
 from cellmetry.sources.readers import broadcast_if_small, in_folders
 from cellmetry.sources.sinks import path_exists, stage_table
-from cellmetry.spec import CLEAN_COLUMNS, DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpec
+from cellmetry.spec import DEFAULT_SPEC, RAW_SCHEMA, TelemetrySpec
 
 
 def read_reading_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -86,8 +86,9 @@ def update_bins(spark: SparkSession, new_clean: DataFrame, batch_id: int, state_
     if int(round(spec.chunk_seconds * 1000)) % int(spec.bin_width_ms):
         raise ValueError("the chunk width must be a multiple of the bin width")
     bid = int(batch_id)
-    touched, mine = store_batch(new_clean.select(*CLEAN_COLUMNS), f"{state_path}/readings", bid, spec, group_seconds)
-    fresh = align_bins(sparse_wide(mine, spec), spec) \
+    touched, mine = store_batch(new_clean.select(*PIVOTED_COLUMNS), f"{state_path}/readings", bid, spec, group_seconds)
+    # Dealt out by chunk, all rows of a bin meet in one task, which then holds a row per bin and not one per reading time.
+    fresh = align_bins(deal_by_chunk(sparse_wide(mine, spec), spec.chunk_seconds), spec).drop(CHUNK_KEY) \
         .withColumn("chunk", chunk_id(F.col("time"), spec.chunk_seconds)) \
         .withColumn("time_group", chunk_id(F.col("time"), group_seconds))
     fresh = stage_table(fresh, f"{state_path}/fresh/batch_id={bid}")

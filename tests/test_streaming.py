@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmetry.operators import quality
 from cellmetry.operators.late import replace_rows, store_batch
+from cellmetry.operators.reshape import align_bins, sparse_wide
 from cellmetry.plans import common, streams
 from cellmetry.plans.etl import STATISTICS_SCHEMA
 from cellmetry.sources.readers import bounds_from_table, read_channel_bounds
@@ -109,6 +110,19 @@ def test_features_stream_survives_restart(spark, small_dir, landing, bounds, scr
     assert len(got_rows) > 0 and same_rows(got_rows, expected)
 
 
+def test_stored_readings_hold_what_bins_need(spark, small_dir, scratch):
+    clean = common.clean_internal(spark, small_dir, enforce=False)
+    # Made up for the test: each reading comes twice, in a run whose id is one zero or the other.
+    zeros = [clean.withColumn("run_uuid", F.lit(z) * F.pmod("robot_id", F.lit(2))) for z in (0.0, -0.0)]
+    clean = clean.unionByName(zeros[0]).unionByName(zeros[1])
+    _, bins = S.update_bins(spark, clean, 0, f"{scratch}/state", f"{scratch}/bins")
+    got, expected = (sorted(map(tuple, b.select("time", "run_uuid", *DEFAULT_SPEC.channels).collect()))
+                     for b in (bins, align_bins(sparse_wide(clean))))
+    assert len(got) > 0 and got == expected
+    stored = spark.read.parquet(f"{scratch}/state/readings")
+    assert {*stored.columns} == {"time", "run_uuid", "field", "robot_id", "value", "chunk", "time_group", "batch_id"}
+
+
 def test_touched_chunks_are_found_once(spark, small_dir, scratch):
     clean = common.clean_internal(spark, small_dir, enforce=False)
     touched, mine = store_batch(clean, f"{scratch}/readings", 0)
