streaming_clean_readings: work out run id digits in compiled steps

Symptom: Cleaning a stream took far more CPU than reading, checking and writing its rows needs.
Evidence: Under the profiler one stage took 283 of about 300 task seconds over 11.8 million readings. The method Spark generated for it had 12,176 bytes, and Java interprets methods of over 8,000.
Fix: Run ids of whole tables are worked out as numbers, in steps that use the columns of the one before, instead of nested text operations. The method now has 6,175 bytes. The texts are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3231 -> 890 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 156 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 19326 -> 4597 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.11 -> 15.11 GB, longest task 160 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 3206 -> 796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 146 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,22 +28,31 @@ def _text_digits(d: Column) -> Column:
     return F.concat(whole, frac, F.repeat(F.lit("0"), exp - F.length(frac)))
 
 
-def _long_text(d: Column) -> Column:
-    """Ids below 2**63: the exact value, its last one or two digits rounded away where a double can't tell them."""
-    a = F.round(F.abs(d)).cast("long")
+def _told_apart(a: Column) -> Column:
+    """A whole id below 2**63, its last one or two digits rounded away where a double can't tell them."""
     unit = F.when(a >= F.lit(1 << 61), F.lit(100)).when(a >= F.lit(1 << 58), F.lit(10)).otherwise(F.lit(1))
     unit = unit.cast("long")
     rest = F.pmod(a, unit)
-    return (a - rest + F.when(rest * 2 > unit, unit).otherwise(F.lit(0).cast("long"))).cast("string")
+    return a - rest + F.when(rest * 2 > unit, unit).otherwise(F.lit(0).cast("long"))
+
+
+def _long_text(d: Column) -> Column:
+    """Ids below 2**63: the exact value, as far as a double can tell its digits."""
+    return _told_apart(F.round(F.abs(d)).cast("long")).cast("string")
 
 
 def _id_text(d: Column, digits: Column) -> Column:
     """Text of an id, given its exact digits for ids between 2**63 and 3.8e25; null for null, NaN and infinity."""
     size = F.abs(d)
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
     text = (F.when(size < F.lit(_LONG_BELOW), _long_text(d))
             .when(size < F.lit(_EXACT_BELOW), shortest_from_digits(d, digits)).otherwise(_text_digits(d)))
-    return F.when(d.isNotNull() & ~F.isnan(d) & (size != F.lit(float("inf"))), F.concat(sign, text))
+    return _signed(d, text)
+
+
+def _signed(d: Column, text: Column) -> Column:
+    """The text of an id's size with its sign; null for null, NaN and infinity."""
+    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), F.concat(sign, text))
 
 
 def render_run_id(d: Column) -> Column:
@@ -92,13 +101,37 @@ def shortest_from_digits(d: Column, digits: Column) -> Column:
 
 
 def render_run_id_frame(df, column: str = "run_uuid"):
-    """Replace a double id column of a DataFrame by its text, in two projections.
+    """Replace a double id column of a DataFrame by its text, the same as :func:`render_run_id` gives.
 
-    Materialising the exact digits first keeps each row at one digit
-    conversion, since Spark does not share subexpressions across the
-    branches of a conditional.
+    For whole tables: the digits are worked out as numbers, in steps that each
+    use the columns of the one before. As one expression the steps would be
+    repeated within each other, and the method that Spark generates would be
+    too long for the JVM to compile, which then interprets it for every row.
     """
     d = F.col(column)
-    large = (F.abs(d) >= F.lit(_LONG_BELOW)) & (F.abs(d) < F.lit(_EXACT_BELOW))
-    staged = df.withColumn("__id_digits", F.when(large, exact_digits(d)))
-    return staged.withColumn(column, _id_text(d, F.col("__id_digits"))).drop("__id_digits")
+    whole, low, high, zeros, unit = (F.col(f"__id_{c}") for c in ("whole", "low", "high", "zeros", "unit"))
+    trillion = F.lit(1e12)
+    large = (whole >= F.lit(_LONG_BELOW)) & (whole < F.lit(_EXACT_BELOW))
+    steps = {
+        # From 2**52 on a double has no fraction to round.
+        "__id_whole": F.when(F.abs(d) < F.lit(2.0 ** 52), F.round(F.abs(d))).otherwise(F.abs(d)),
+        "__id_long": F.floor(whole),
+        # A large id is high * 1e12 + low. It ends in zeros after 17 digits, the last of which counts units.
+        "__id_low": F.when(large, whole % trillion),
+        "__id_high": F.floor((whole - low) / trillion + 0.5),
+        "__id_zeros": F.length(high.cast("string")) - 5,
+        "__id_unit": F.pow(F.lit(10.0), zeros),
+    }
+    # The units in low with 17, 16 and 15 digits of the id kept; the fewest that read back to the same double count.
+    units = F.floor(low / unit + 0.5)
+    for k in (10, 100):
+        steps[f"__id_units_{k}"] = F.floor(low / (unit * k) + 0.5) * k
+        fewer = F.col(f"__id_units_{k}")
+        units = F.when(whole + (fewer * unit - low) == whole, fewer).otherwise(units)
+    number = F.when(low.isNull(), _told_apart(F.col("__id_long"))).otherwise(high * F.floor(trillion / unit + 0.5) + units)
+    text = F.concat(number.cast("string"), F.repeat(F.lit("0"), F.coalesce(zeros, F.lit(0))))
+    text = F.when(whole < F.lit(_EXACT_BELOW), text).otherwise(_text_digits(d))
+    staged = df
+    for name, value in steps.items():
+        staged = staged.withColumn(name, value)
+    return staged.withColumn(column, _signed(d, text)).drop(*steps)

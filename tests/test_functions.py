@@ -5,6 +5,8 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cellmetry.functions import floor_to_bin, parse_time, render_run_id
+from cellmetry.functions.ids import render_run_id_frame
+from cellmetry.plans import common
 
 
 def id_digits(d: float) -> str:
@@ -36,6 +38,24 @@ def test_render_matches_exact_integers(spark, ints):
     assert len(texts) == len({r.d for r in rows})
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.floats() | st.floats(min_value=2.0**50, max_value=1e26), min_size=300, max_size=500))
+def test_frame_renders_ids_like_the_expression(spark, floats):
+    odd = [None, 0.0, -0.0, 0.49999999999999994, 2.5, -1.5, 2.0**52 - 0.5, 2.0**58, 2.0**61, 2.0**63, -2.0**64, 1e19, 1e22, 1e23, 9.999999999999999e22, 3.8e25, 1.5e300]
+    df = spark.createDataFrame([(v,) for v in odd + floats], "run_uuid double")
+    want = [r[0] for r in df.select(render_run_id(F.col("run_uuid"))).collect()]
+    assert [r[0] for r in render_run_id_frame(df).collect()] == want
+
+
+def test_rendered_readings_run_compiled(spark, small_dir):
+    """Java interprets methods of over 8000 bytes, so what Spark generates for a row must stay below."""
+    rendered = common.clean_internal(spark, small_dir, enforce=False).transform(render_run_id_frame)
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(rendered._jdf.queryExecution().executedPlan())
+    assert stages.size() > 0
+    assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
+
+
 def test_parse_time_shapes(spark):
     cases = {
         "2030-06-18T10:15:01Z": dt.datetime(2030, 6, 18, 10, 15, 1),
